@@ -7,10 +7,16 @@ the caller acts on it.  These are the functions a scheduler or notebook calls.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from adlake.operators import classify, families, labels, latest, scorecards, trend
-from adlake.sources.tables import snapshot_rows
+from adlake.plans import importer
+from adlake.session import work_dir
+from adlake.sources import history, queue, sheets
+from adlake.sources.tables import queue_files, sheet_rows, snapshot_rows, table_path
 
 
 # History views -----------------------------------------------------------------
@@ -166,20 +172,20 @@ def clean_campaign_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Keyword detail and scorecards ---------------------------------------------------------
 
 def backfill_campaign_name(spark: SparkSession, tables_dir: str) -> DataFrame:
-    history = snapshot_rows(spark, tables_dir)
-    return (scorecards.backfill_campaign_name(latest.latest_keyword_state(history), history)
+    rows = snapshot_rows(spark, tables_dir)
+    return (scorecards.backfill_campaign_name(latest.latest_keyword_state(rows), rows)
             .select("campaign_id", "ad_group_id", "keyword_id", "campaign_name"))
 
 
 def backfill_ad_group_name(spark: SparkSession, tables_dir: str) -> DataFrame:
-    history = snapshot_rows(spark, tables_dir)
-    return (scorecards.backfill_ad_group_name(latest.latest_keyword_state(history), history)
+    rows = snapshot_rows(spark, tables_dir)
+    return (scorecards.backfill_ad_group_name(latest.latest_keyword_state(rows), rows)
             .select("campaign_id", "ad_group_id", "keyword_id", "ad_group_name"))
 
 
 def keyword_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
-    history = snapshot_rows(spark, tables_dir)
-    return scorecards.keyword_detail(latest.latest_keyword_state(history), history)
+    rows = snapshot_rows(spark, tables_dir)
+    return scorecards.keyword_detail(latest.latest_keyword_state(rows), rows)
 
 
 def campaign_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -200,3 +206,83 @@ def good_campaigns(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def weak_campaigns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scorecards.weak_campaigns(campaign_scorecard(spark, tables_dir))
+
+
+# Import folder and workbook sheets --------------------------------------------------------
+
+def discover_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return queue.discover_reports(queue_files(spark, tables_dir))
+
+
+def report_date_from_name(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return queue.report_dates(queue.discover_reports(queue_files(spark, tables_dir)))
+
+
+def _report_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sheets.report_sheet_rows(sheet_rows(spark, tables_dir), queue_files(spark, tables_dir))
+
+
+def normalize_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sheets.normalize_headers(_report_rows(spark, tables_dir))
+
+
+def pad_missing_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sheets.pad_missing_columns(_report_rows(spark, tables_dir))
+
+
+def repair_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sheets.repair_ids(sheet_rows(spark, tables_dir), queue_files(spark, tables_dir))
+
+
+def coerce_metrics_null(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sheets.coerce_metrics(sheet_rows(spark, tables_dir), queue_files(spark, tables_dir))
+
+
+def coerce_metrics_zero(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sheets.coerce_metrics(sheet_rows(spark, tables_dir), queue_files(spark, tables_dir),
+                                 missing_as_zero=True)
+
+
+def scan_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sheets.scan_workbooks(sheet_rows(spark, tables_dir), queue_files(spark, tables_dir))
+
+
+def file_schema_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sheets.file_schema_report(sheet_rows(spark, tables_dir), queue_files(spark, tables_dir))
+
+
+def stamp_report_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return importer.stamp_report_date(queue_files(spark, tables_dir), sheet_rows(spark, tables_dir))
+
+
+# History store and imports ----------------------------------------------------------------
+
+def scan_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.scan_history(spark, table_path(tables_dir, "snapshot_rows"))
+
+
+def import_into_new_store(spark: SparkSession, tables_dir: str) -> tuple[str, DataFrame]:
+    """Seed a fresh history store with the stored snapshots, then import the queue.
+
+    Returns the store's path and the import manifest.
+    """
+    work = work_dir(spark, "import")
+    history_path = os.path.join(work, "history")
+    history.write_history(snapshot_rows(spark, tables_dir), history_path)
+    manifest = importer.bulk_import(spark, queue_files(spark, tables_dir), sheet_rows(spark, tables_dir),
+                                    history_path, os.path.join(work, "manifest"))
+    return history_path, manifest
+
+
+def bulk_import(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return import_into_new_store(spark, tables_dir)[1]
+
+
+def write_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    history_path, _ = import_into_new_store(spark, tables_dir)
+    return history.scan_history(spark, history_path).groupBy("report_date").agg(
+        F.count(F.lit(1)).alias("n_rows"))
+
+
+def select_current_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return importer.select_current_report(import_into_new_store(spark, tables_dir)[1])
