@@ -28,13 +28,16 @@ def daily_trend(history: DataFrame) -> DataFrame:
     cents per row and NaN or null counts as 0.  Oldest date first.
     """
     campaigns = history.filter(F.col("entity") == "Campaign")
+    return campaigns.groupBy("report_date").agg(*trend_aggregates()).orderBy("report_date")
+
+
+def trend_aggregates() -> list:
+    """total_spend, total_sales, total_clicks, total_orders of a group of rows."""
     zero = F.lit(0)
-    return (campaigns.groupBy("report_date")
-            .agg(F.sum(F.coalesce(cents("spend"), zero)).cast("double").alias("total_spend"),
-                 F.sum(F.coalesce(cents("sales"), zero)).cast("double").alias("total_sales"),
-                 F.sum(F.coalesce(F.col("clicks"), zero)).cast("long").alias("total_clicks"),
-                 F.sum(F.coalesce(F.col("orders"), zero)).cast("long").alias("total_orders"))
-            .orderBy("report_date"))
+    return [F.sum(F.coalesce(cents("spend"), zero)).cast("double").alias("total_spend"),
+            F.sum(F.coalesce(cents("sales"), zero)).cast("double").alias("total_sales"),
+            F.sum(F.coalesce(F.col("clicks"), zero)).cast("long").alias("total_clicks"),
+            F.sum(F.coalesce(F.col("orders"), zero)).cast("long").alias("total_orders")]
 
 
 def history_freshness(trend: DataFrame) -> DataFrame:

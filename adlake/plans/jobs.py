@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlake.operators import classify, families, labels, latest, scorecards, trend
-from adlake.plans import importer
+from adlake.plans import importer, report
 from adlake.session import work_dir
 from adlake.sources import history, queue, sheets
 from adlake.sources.tables import queue_files, sheet_rows, snapshot_rows, table_path
+from adlake.streaming import history as stream
 
 
 # History views -----------------------------------------------------------------
@@ -286,3 +287,37 @@ def write_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def select_current_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return importer.select_current_report(import_into_new_store(spark, tables_dir)[1])
+
+
+# Daily report -----------------------------------------------------------------------------
+
+def publish_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out_dir = os.path.join(work_dir(spark, "publish"), "tables")
+    return report.publish_report(spark, snapshot_rows(spark, tables_dir), out_dir)
+
+
+def run_daily_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    work = work_dir(spark, "daily")
+    history_path = os.path.join(work, "history")
+    history.write_history(snapshot_rows(spark, tables_dir), history_path)
+    return report.run_daily_report(spark, queue_files(spark, tables_dir), sheet_rows(spark, tables_dir),
+                                   history_path, os.path.join(work, "manifest"),
+                                   os.path.join(work, "tables"))
+
+
+# Streaming ---------------------------------------------------------------------------------
+
+def streaming_daily_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    work = work_dir(spark, "stream-trend")
+    sink = os.path.join(work, "trend")
+    rows = stream.snapshot_stream(spark, tables_dir, "snapshot_rows.parquet")
+    stream.run_to_completion(stream.start_daily_trend(rows, sink, os.path.join(work, "checkpoint")))
+    return stream.read_daily_trend(spark, sink)
+
+
+def streaming_latest_entity_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    work = work_dir(spark, "stream-latest")
+    sink = os.path.join(work, "latest")
+    rows = stream.snapshot_stream(spark, tables_dir, "snapshot_rows.parquet")
+    stream.run_to_completion(stream.start_latest_entity_state(rows, sink, os.path.join(work, "checkpoint")))
+    return stream.read_latest_entity_state(spark, sink)
