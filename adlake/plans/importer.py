@@ -98,24 +98,35 @@ def imported_rows(queue: DataFrame, sheets: DataFrame, entries: DataFrame) -> Da
 
 
 def bulk_import(spark: SparkSession, queue: DataFrame, sheets: DataFrame, history_path: str,
-                manifest_path: str) -> DataFrame:
+                manifest_path: str, run_id: int | None = None) -> DataFrame:
     """Import every queued report into the history at ``history_path``.
 
     Imported rows replace their date as a whole; other dates are untouched.  This
-    run's entries are appended to the manifest dataset at ``manifest_path``, and
-    the newest entry of every file in the queue is returned.
+    run's entries are stored in the manifest dataset at ``manifest_path`` under
+    ``run_id`` (default: the current time in milliseconds; runs must use
+    increasing IDs).  Re-running the same ``run_id`` recomputes the same decisions
+    and rewrites the same output, so a retried run is harmless.  Returns the
+    newest entry of every file in the queue.
     """
+    run_id = int(time.time() * 1000) if run_id is None else run_id
     earlier = _read_manifest(spark, manifest_path)
-    run_id = int(time.time() * 1000)
-    entries = import_manifest(queue, sheets, earlier).withColumn("run_id", F.lit(run_id))
+    if earlier is not None:
+        earlier = earlier.filter(F.col("run_id") < run_id)
+    entries = import_manifest(queue, sheets, earlier)
     # Materialise the decisions once: they drive both the history write and the manifest.
     staged = os.path.join(manifest_path, f"run_id={run_id}")
-    entries.drop("run_id").write.mode("error").parquet(staged)
+    entries.write.mode("overwrite").parquet(staged)
     decided = spark.read.parquet(staged)
     store.write_history(imported_rows(queue, sheets, decided), history_path)
-    files = discover_reports(queue).select("path")
-    return (_newest_entries(spark.read.parquet(manifest_path))
-            .join(files, "path", "left_semi").select(*MANIFEST_COLUMNS))
+    return read_manifest(spark, manifest_path, discover_reports(queue).select("path"))
+
+
+def read_manifest(spark: SparkSession, manifest_path: str, files: DataFrame | None = None) -> DataFrame:
+    """The newest manifest entry per file path (optionally only for ``files``' paths)."""
+    newest = _newest_entries(spark.read.parquet(manifest_path))
+    if files is not None:
+        newest = newest.join(files, "path", "left_semi")
+    return newest.select(*MANIFEST_COLUMNS)
 
 
 def _newest_entries(entries: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from adlake.session import work_dir
 from adlake.sources import history, queue, sheets
 from adlake.sources.tables import queue_files, sheet_rows, snapshot_rows, table_path
 from adlake.streaming import history as stream
+from adlake.streaming import importer as incremental
 
 
 # History views -----------------------------------------------------------------
@@ -321,3 +322,14 @@ def streaming_latest_entity_state(spark: SparkSession, tables_dir: str) -> DataF
     rows = stream.snapshot_stream(spark, tables_dir, "snapshot_rows.parquet")
     stream.run_to_completion(stream.start_latest_entity_state(rows, sink, os.path.join(work, "checkpoint")))
     return stream.read_latest_entity_state(spark, sink)
+
+
+def incremental_import(spark: SparkSession, tables_dir: str) -> DataFrame:
+    work = work_dir(spark, "incremental")
+    history_path, manifest_path = os.path.join(work, "history"), os.path.join(work, "manifest")
+    history.write_history(snapshot_rows(spark, tables_dir), history_path)
+    listing = incremental.listing_stream(spark, tables_dir, "queue_files.parquet")
+    stream.run_to_completion(incremental.start_incremental_import(
+        listing, sheet_rows(spark, tables_dir), history_path, manifest_path,
+        os.path.join(work, "checkpoint")))
+    return incremental.history_sources(spark, history_path, manifest_path)
