@@ -20,9 +20,9 @@ import time
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from adlake.schema import REPORT_SHEET
+from adlake.session import path_exists
 from adlake.sources import history as store
 from adlake.sources.queue import (BAD_DATE, NO_DATE, REPORT_DATE_FROM_NAME_SQL, discover_reports,
                                   report_dates)
@@ -136,10 +136,9 @@ def _newest_entries(entries: DataFrame) -> DataFrame:
 
 
 def _read_manifest(spark: SparkSession, manifest_path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(manifest_path)
-    except AnalysisException:
+    if not path_exists(spark, manifest_path):
         return None
+    return spark.read.parquet(manifest_path)
 
 
 def select_current_report(manifest: DataFrame, fallback_path: str | None = None,

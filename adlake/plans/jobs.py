@@ -263,31 +263,32 @@ def scan_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.scan_history(spark, table_path(tables_dir, "snapshot_rows"))
 
 
-def import_into_new_store(spark: SparkSession, tables_dir: str) -> tuple[str, DataFrame]:
-    """Seed a fresh history store with the stored snapshots, then import the queue.
+def import_over_stored_history(spark: SparkSession, tables_dir: str) -> tuple[str, DataFrame]:
+    """Import the queue into a fresh store layered over the stored snapshots.
 
-    Returns the store's path and the import manifest.
+    The stored snapshots stay read-only underneath (see ``history.scan_history``);
+    the store receives only the dates the import replaces.  Returns the store's
+    path and the import manifest.
     """
     work = work_dir(spark, "import")
     history_path = os.path.join(work, "history")
-    history.write_history(snapshot_rows(spark, tables_dir), history_path)
     manifest = importer.bulk_import(spark, queue_files(spark, tables_dir), sheet_rows(spark, tables_dir),
                                     history_path, os.path.join(work, "manifest"))
     return history_path, manifest
 
 
 def bulk_import(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return import_into_new_store(spark, tables_dir)[1]
+    return import_over_stored_history(spark, tables_dir)[1]
 
 
 def write_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    history_path, _ = import_into_new_store(spark, tables_dir)
-    return history.scan_history(spark, history_path).groupBy("report_date").agg(
-        F.count(F.lit(1)).alias("n_rows"))
+    history_path, _ = import_over_stored_history(spark, tables_dir)
+    stored = history.scan_history(spark, history_path, base=snapshot_rows(spark, tables_dir))
+    return stored.groupBy("report_date").agg(F.count(F.lit(1)).alias("n_rows"))
 
 
 def select_current_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return importer.select_current_report(import_into_new_store(spark, tables_dir)[1])
+    return importer.select_current_report(import_over_stored_history(spark, tables_dir)[1])
 
 
 # Daily report -----------------------------------------------------------------------------
@@ -299,11 +300,9 @@ def publish_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_daily_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = work_dir(spark, "daily")
-    history_path = os.path.join(work, "history")
-    history.write_history(snapshot_rows(spark, tables_dir), history_path)
     return report.run_daily_report(spark, queue_files(spark, tables_dir), sheet_rows(spark, tables_dir),
-                                   history_path, os.path.join(work, "manifest"),
-                                   os.path.join(work, "tables"))
+                                   os.path.join(work, "history"), os.path.join(work, "manifest"),
+                                   os.path.join(work, "tables"), base=snapshot_rows(spark, tables_dir))
 
 
 # Streaming ---------------------------------------------------------------------------------
@@ -327,9 +326,9 @@ def streaming_latest_entity_state(spark: SparkSession, tables_dir: str) -> DataF
 def incremental_import(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = work_dir(spark, "incremental")
     history_path, manifest_path = os.path.join(work, "history"), os.path.join(work, "manifest")
-    history.write_history(snapshot_rows(spark, tables_dir), history_path)
     listing = incremental.listing_stream(spark, tables_dir, "queue_files.parquet")
     stream.run_to_completion(incremental.start_incremental_import(
         listing, sheet_rows(spark, tables_dir), history_path, manifest_path,
         os.path.join(work, "checkpoint")))
-    return incremental.history_sources(spark, history_path, manifest_path)
+    return incremental.history_sources(spark, history_path, manifest_path,
+                                       base=snapshot_rows(spark, tables_dir))

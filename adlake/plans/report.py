@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from adlake.operators import classify, families, labels, latest, scorecards, trend
 from adlake.plans import importer
+from adlake.session import remove_own_output
 from adlake.sources import history as store
 
 CURRENT_REPORT_TABLES = ["analysed", "failing_family", "clean_family", "superstars"]
@@ -35,18 +36,25 @@ def _write_counted(df: DataFrame, path: str) -> int:
 def publish_tables(spark: SparkSession, history: DataFrame, current: DataFrame,
                    out_dir: str) -> DataFrame:
     """Compute and publish every result table; returns (table_name, n_rows) of the
-    tables written.  ``current`` is the report the rules run on."""
+    tables written.  ``current`` is the report the rules run on.
+
+    Each table is written once; its row count comes from the write, and a table
+    that turns out empty has its just-written folder removed again.
+    """
     published: list[tuple[str, int]] = []
 
-    def publish(name: str, df: DataFrame) -> DataFrame | None:
-        if df.isEmpty():
-            return None
+    def publish(name: str, df: DataFrame) -> bool:
         path = os.path.join(out_dir, name)
-        published.append((name, _write_counted(df, path)))
-        return spark.read.parquet(path)
-
-    analysed = publish("analysed", labels.labelled(current))
-    if analysed is not None:
+        n = _write_counted(df, path)
+        if n == 0:
+            remove_own_output(spark, path)
+            return False
+        published.append((name, n))
+        return True
+
+    analysed_path = os.path.join(out_dir, "analysed")
+    if publish("analysed", labels.labelled(current)):
+        analysed = spark.read.parquet(analysed_path)
         publish("failing_family", families.failing_campaign_family(analysed))
         publish("clean_family", families.clean_campaign_family(analysed))
         publish("superstars", labels.superstar_keywords(analysed))
@@ -60,7 +68,9 @@ def publish_tables(spark: SparkSession, history: DataFrame, current: DataFrame,
     publish("good_campaigns", scorecards.good_campaigns(scorecard))
     publish("weak_campaigns", scorecards.weak_campaigns(scorecard))
     publish("trend", trend.daily_trend(history))
-    publish("class_counts", classify.class_summary_from_latest(latest.latest_keyword_state(history)))
+    # The detail rows carry each latest keyword's counters and cents, which is all
+    # the lenient classes need.
+    publish("class_counts", classify.class_summary_from_latest(detail))
     return spark.createDataFrame(published, PUBLISHED_SCHEMA)
 
 
@@ -71,14 +81,15 @@ def publish_report(spark: SparkSession, history: DataFrame, out_dir: str) -> Dat
 
 def run_daily_report(spark: SparkSession, queue: DataFrame, sheets: DataFrame, history_path: str,
                      manifest_path: str, out_dir: str, fallback: DataFrame | None = None,
-                     run_date: datetime.date | None = None) -> DataFrame:
+                     run_date: datetime.date | None = None, base: DataFrame | None = None) -> DataFrame:
     """Import the queue, then analyse and publish.
 
     The current report is the date of the newest imported file.  When nothing is
     imported, ``fallback`` (typed report rows, e.g. from
     :func:`adlake.sources.sheets.scan_workbooks` over a decoded workbook) is stored
     under the run date and analysed instead.  With neither, nothing is published
-    and the result is empty.
+    and the result is empty.  ``base`` is a read-only history under the store
+    (see :func:`adlake.sources.history.scan_history`).
     """
     manifest = importer.bulk_import(spark, queue, sheets, history_path, manifest_path)
     chosen = importer.select_current_report(manifest).select("report_date").head(1)
@@ -89,6 +100,28 @@ def run_daily_report(spark: SparkSession, queue: DataFrame, sheets: DataFrame, h
         store.write_history(fallback.withColumn("report_date", F.lit(report_date)), history_path)
     else:
         return spark.createDataFrame([], PUBLISHED_SCHEMA)
-    history = store.scan_history(spark, history_path)
+    history = store.scan_history(spark, history_path, base=base)
     current = history.filter(F.col("report_date") == F.lit(report_date))
     return publish_tables(spark, history, current, out_dir)
+
+
+# DuckDB statement of what publish_report returns --------------------------------------
+
+def _publish_report_sql() -> str:
+    from adlake.operators.classify import CLASS_SUMMARY_SQL
+    from adlake.operators.families import CLEAN_CAMPAIGN_FAMILY_SQL, FAILING_CAMPAIGN_FAMILY_SQL
+    from adlake.operators.labels import ANALYSE_CURRENT_REPORT_SQL, SUPERSTAR_KEYWORDS_SQL
+    from adlake.operators.scorecards import (GOOD_CAMPAIGNS_SQL, STRONG_KEYWORDS_SQL, WEAK_CAMPAIGNS_SQL,
+                                             WEAK_KEYWORDS_SQL)
+    from adlake.operators.trend import DAILY_TREND_SQL
+    tables = [("analysed", ANALYSE_CURRENT_REPORT_SQL), ("failing_family", FAILING_CAMPAIGN_FAMILY_SQL),
+              ("clean_family", CLEAN_CAMPAIGN_FAMILY_SQL), ("superstars", SUPERSTAR_KEYWORDS_SQL),
+              ("strong_keywords", STRONG_KEYWORDS_SQL), ("weak_keywords", WEAK_KEYWORDS_SQL),
+              ("good_campaigns", GOOD_CAMPAIGNS_SQL), ("weak_campaigns", WEAK_CAMPAIGNS_SQL),
+              ("trend", DAILY_TREND_SQL), ("class_counts", CLASS_SUMMARY_SQL)]
+    counts = " UNION ALL ".join(f"SELECT '{name}' AS table_name, (SELECT count(*) FROM ({sql})) AS n_rows"
+                                for name, sql in tables)
+    return f"SELECT table_name, n_rows FROM ({counts}) WHERE n_rows > 0"
+
+
+PUBLISH_REPORT_SQL = _publish_report_sql()

@@ -34,6 +34,8 @@ def recommended_settings(shuffle_partitions: int) -> dict[str, str]:
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.sources.partitionOverwriteMode": "dynamic",
         "spark.sql.parquet.compression.codec": "snappy",
+        # Split small inputs across all cores; large inputs still split at maxPartitionBytes.
+        "spark.sql.files.openCostInBytes": str(1 << 20),
         "spark.sql.execution.arrow.pyspark.enabled": "true",
     }
 
@@ -72,3 +74,25 @@ def shared_dir(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, uniquely named folder for one run's output inside the shared folder."""
     return os.path.join(shared_dir(spark), "adlake", f"{purpose}-{uuid.uuid4().hex}")
+
+
+def _filesystem_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), target
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on the storage Spark writes to."""
+    fs, target = _filesystem_path(spark, path)
+    return bool(fs.exists(target))
+
+
+def remove_own_output(spark: SparkSession, path: str) -> None:
+    """Delete a folder this run has just written (for example an empty result table).
+
+    Goes through Hadoop's FileSystem so it works on any storage Spark writes to.
+    Only ever call it on a path the same run created.
+    """
+    fs, target = _filesystem_path(spark, path)
+    fs.delete(target, True)

@@ -14,9 +14,9 @@ from collections import defaultdict
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from adlake.schema import HISTORY_COLUMNS, HISTORY_SCHEMA
+from adlake.session import path_exists
 
 
 def conform(df: DataFrame, schema: T.StructType = HISTORY_SCHEMA) -> DataFrame:
@@ -49,28 +49,45 @@ def write_history(rows: DataFrame, path: str) -> None:
      .parquet(path))
 
 
-def scan_history(spark: SparkSession, path: str) -> DataFrame:
+def scan_history(spark: SparkSession, path: str, base: DataFrame | None = None) -> DataFrame:
     """Every stored row once per stored copy, with canonical names and types.
 
     Snapshots are combined by column name.  When every snapshot's types agree the
     read is a single merged-schema scan; otherwise the snapshots are grouped by
     schema, each group is conformed, and the groups are unioned.  An empty or
     missing history gives zero rows with the canonical schema.
+
+    ``base`` is an optional read-only history underneath the store: its rows
+    count for every date the store at ``path`` has not written, so importing into
+    a large existing history never copies it.
     """
+    written = _scan_store(spark, path)
+    if base is None:
+        return written
+    # One row per written date (read from partition metadata); dates are few, so
+    # broadcasting them is bounded by the calendar, not by the data.
+    dates = written.select("report_date").distinct()
+    kept = conform(base).join(F.broadcast(dates), "report_date", "left_anti")
+    return kept.unionByName(written)
+
+
+def _scan_store(spark: SparkSession, path: str) -> DataFrame:
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], HISTORY_SCHEMA)
     try:
         merged = spark.read.option("mergeSchema", "true").parquet(path)
-    except AnalysisException as err:
-        if _is_missing(err):
+    except Exception as err:
+        if _is_missing(err):  # a folder without any data file yet
             return spark.createDataFrame([], HISTORY_SCHEMA)
-        merged = None
-    except Exception:  # conflicting column types across snapshot files
-        merged = None
+        if "CANNOT_MERGE" not in str(err):
+            raise
+        merged = None  # conflicting column types across snapshot files
     if merged is not None:
         return conform(merged)
     return _scan_by_schema_group(spark, path)
 
 
-def _is_missing(err: AnalysisException) -> bool:
+def _is_missing(err: Exception) -> bool:
     text = str(err)
     return "PATH_NOT_FOUND" in text or "UNABLE_TO_INFER_SCHEMA" in text
 

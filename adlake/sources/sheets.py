@@ -150,17 +150,82 @@ def sheet_layout(report_rows: DataFrame) -> DataFrame:
     return cells.groupBy("file_id").agg(pos.alias("pos"), extras.alias("extras"), ids.alias("ids"))
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Rows spread over all task slots when the input has fewer partitions than that.
+
+    Typing every cell is CPU work per row; a small input read as one Parquet row
+    group would otherwise run in one task.  Large inputs are already split by
+    the scan and are left as they are (no extra shuffle).
+    """
+    slots = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.rdd.getNumPartitions() < slots:
+        return rows.repartition(slots)
+    return rows
+
+
+# A layout row (column positions, unknown and ID headers of one file) stays well
+# under 4 KB, so this many files keep the broadcast layout table under ~80 MB.
+MAX_BROADCAST_LAYOUTS = 20_000
+
+
 def data_rows(report_rows: DataFrame) -> DataFrame:
-    """Data rows (row 2 and up) of report sheets, joined to their file's layout."""
+    """Data rows (row 2 and up) of report sheets, joined to their file's layout.
+
+    The layout table has one row per file.  It is broadcast only after counting
+    the files against MAX_BROADCAST_LAYOUTS; beyond that both sides are shuffled
+    by file ID (a file's rows are bounded by the spreadsheet row limit).  The
+    data rows themselves are never broadcast.
+    """
     layout = sheet_layout(report_rows)
-    return (report_rows.filter(F.col("row_num") >= 2).select("file_id", "row_num", "cells")
-            .join(layout, "file_id", "inner"))
+    n_files = report_rows.filter(F.col("row_num") == 1).count()
+    rows = spread(report_rows.filter(F.col("row_num") >= 2).select("file_id", "row_num", "cells"))
+    if n_files <= MAX_BROADCAST_LAYOUTS:
+        return rows.join(F.broadcast(layout), "file_id", "inner")
+    return rows.hint("merge").join(layout, "file_id", "inner")
 
 
 def _cell(column: str) -> Column:
     return F.try_element_at(F.col("cells"), F.col(f"pos.{column}").cast("int"))
 
 
+def _numeric_columns(columns: list[str]) -> list[str]:
+    return [c for c in columns if c in ID_COLUMNS or c in COUNTER_COLUMNS or c in MONEY_COLUMNS
+            or c in RATIO_COLUMNS]
+
+
+def typed_columns(rows: DataFrame, columns: list[str], keep: list[str]) -> DataFrame:
+    """Type the cells of ``columns`` (read through each row's layout) in three steps.
+
+    Step one takes each cell's text, step two matches and parses every numeric
+    cell exactly once, step three derives the typed value.  Keeping the parse in
+    its own projection stops the optimizer from repeating it for each use.
+    """
+    texts = rows.select(*keep, *[_cell(c).alias(c) for c in columns])
+    parsed = texts.select(*keep, *columns, *[
+        F.when(is_number(F.col(c)), F.trim(F.col(c)).try_cast("decimal(38,10)")).alias(f"_n_{c}")
+        for c in _numeric_columns(columns)], *[
+        (is_number(F.col(c)) & F.col(c).rlike("[.eE]")).alias(f"_f_{c}")
+        for c in columns if c in ID_COLUMNS])
+    out = []
+    for c in columns:
+        text, number = F.col(c), F.col(f"_n_{c}")
+        if c in ID_COLUMNS:
+            whole = F.when(number >= 0, F.floor(number)).otherwise(F.ceil(number))
+            value = (F.when(~F.col(f"_f_{c}"), text)
+                     .when(whole == -1, F.lit(None).cast("string"))
+                     .otherwise(F.abs(whole).cast("string")))
+        elif c in COUNTER_COLUMNS:
+            value = F.round(number, 0).try_cast("long")
+        elif c in MONEY_COLUMNS:
+            value = F.round(number, 2).try_cast(MONEY)
+        elif c in RATIO_COLUMNS:
+            value = F.when(number.isNotNull(), F.trim(text).try_cast("double"))
+        else:
+            value = text
+        out.append(value.alias(c))
+    return parsed.select(*keep, *out)
+
+
 def _extras_map() -> Column:
     extras = F.col("extras")
     return F.map_from_arrays(
@@ -175,10 +240,9 @@ def scan_workbooks(sheets: DataFrame, queue: DataFrame) -> DataFrame:
     headers go to ``extras`` (header -> cell text).  Files without the report
     sheet give no rows.
     """
-    rows = data_rows(report_sheet_rows(sheets, queue))
-    return rows.select("file_id", "row_num",
-                       *[typed_cell(c, _cell(c)).alias(c) for c in REPORT_COLUMNS],
-                       _extras_map().alias("extras"))
+    rows = data_rows(report_sheet_rows(sheets, queue)).withColumn("extras", _extras_map())
+    return typed_columns(rows, REPORT_COLUMNS, ["file_id", "row_num", "extras"]) \
+        .select("file_id", "row_num", *REPORT_COLUMNS, "extras")
 
 
 def repair_ids(sheets: DataFrame, queue: DataFrame) -> DataFrame:
@@ -195,14 +259,13 @@ CORE_METRICS = ["impressions", "clicks", "orders", "spend", "sales"]
 def coerce_metrics(sheets: DataFrame, queue: DataFrame, missing_as_zero: bool = False) -> DataFrame:
     """The five core metrics of every data row; unreadable cells are null, or 0 with
     ``missing_as_zero`` (as the trend needs)."""
-    rows = data_rows(report_sheet_rows(sheets, queue))
-    out = []
-    for c in CORE_METRICS:
-        value = typed_cell(c, _cell(c))
-        if missing_as_zero:
-            value = F.coalesce(value, F.lit(0).cast(MONEY if c in MONEY_COLUMNS else "long"))
-        out.append(value.alias(c))
-    return rows.select("file_id", "row_num", *out)
+    typed = typed_columns(data_rows(report_sheet_rows(sheets, queue)), CORE_METRICS,
+                          ["file_id", "row_num"])
+    if not missing_as_zero:
+        return typed
+    return typed.select("file_id", "row_num", *[
+        F.coalesce(F.col(c), F.lit(0).cast(MONEY if c in MONEY_COLUMNS else "long")).alias(c)
+        for c in CORE_METRICS])
 
 
 def file_schema_report(sheets: DataFrame, queue: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from adlake.plans import importer
 from adlake.schema import QUEUE_SCHEMA
+from adlake.session import path_exists
 from adlake.sources import history as store
 
 
@@ -44,16 +45,17 @@ def start_incremental_import(listing: DataFrame, sheets: DataFrame, history_path
     return writer.start()
 
 
-def history_sources(spark: SparkSession, history_path: str, manifest_path: str) -> DataFrame:
+def history_sources(spark: SparkSession, history_path: str, manifest_path: str,
+                    base: DataFrame | None = None) -> DataFrame:
     """Per report date of the history: the imported file whose rows it holds (null when
-    it keeps rows stored before any import) and its row count."""
-    counts = store.scan_history(spark, history_path).groupBy("report_date").agg(
+    it keeps rows stored before any import) and its row count.  ``base`` is a
+    read-only history under the store."""
+    counts = store.scan_history(spark, history_path, base=base).groupBy("report_date").agg(
         F.count(F.lit(1)).alias("n_rows"))
-    try:
-        imported = (importer.read_manifest(spark, manifest_path)
-                    .filter(F.col("status") == importer.IMPORTED).select("report_date", "file_id"))
-    except Exception:  # nothing imported yet
+    if not path_exists(spark, manifest_path):  # no file has arrived yet
         return counts.select("report_date", F.lit(None).cast("long").alias("file_id"), "n_rows")
+    imported = (importer.read_manifest(spark, manifest_path)
+                .filter(F.col("status") == importer.IMPORTED).select("report_date", "file_id"))
     return counts.join(imported, "report_date", "left").select("report_date", "file_id", "n_rows")
 
 

@@ -7,9 +7,10 @@ import os
 import pytest
 
 from adlake.operators import classify, families, labels, latest, scorecards, trend
-from adlake.plans import importer, jobs
+from adlake.plans import importer, jobs, report
 from adlake.sources import history, queue, sheets
 from adlake.streaming import history as stream
+from adlake.streaming import importer as incremental
 from compare import compare, duckdb_connection
 
 PAIRS = {
@@ -69,6 +70,8 @@ PAIRS = {
     "select_current_report": importer.SELECT_CURRENT_REPORT_SQL,
     "streaming_daily_trend": stream.STREAMING_DAILY_TREND_SQL,
     "streaming_latest_entity_state": stream.STREAMING_LATEST_ENTITY_STATE_SQL,
+    "publish_report": report.PUBLISH_REPORT_SQL,
+    "incremental_import": incremental.INCREMENTAL_IMPORT_SQL,
 }
 
 
