@@ -9,7 +9,7 @@ one partial row per date and input partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adlake.functions.metrics import cents, ratio
@@ -49,11 +49,12 @@ def history_freshness(trend: DataFrame) -> DataFrame:
 def trend_dashboard(history: DataFrame) -> DataFrame:
     """The trend page's data: daily totals plus the newest report date on every row.
 
-    The trend holds one row per report date, so the global window is tiny.
+    The newest date is a scalar subquery over the trend (one row per date), so no
+    window funnels the rows into a single task.
     """
     trend = daily_trend(history)
-    return (trend.withColumn("latest_report_date", F.max("report_date").over(Window.partitionBy()))
-            .orderBy("report_date"))
+    newest = trend.select(F.max("report_date")).scalar()
+    return trend.withColumn("latest_report_date", newest).orderBy("report_date")
 
 
 def approx_distinct_keywords_by_date(history: DataFrame, rsd: float = 0.01) -> DataFrame:
