@@ -1,9 +1,9 @@
 """Per-row metrics and action labels.
 
 All of these are narrow transformations (no shuffle): each output row depends
-on one input row.  The current report is the history's newest snapshot, found
-with a scalar subquery on ``report_date`` so a date-partitioned store reads
-only that partition.
+on one input row.  The current report is the history's newest snapshot; its
+date is looked up first, so a date-partitioned store reads only that partition
+and a plain Parquet table skips other dates' row groups.
 """
 
 from __future__ import annotations
@@ -17,10 +17,19 @@ from adlake.operators import oracle_sql as sql
 from adlake.schema import HISTORY_COLUMNS, IDENTITY_COLUMNS
 
 
+def newest_report_date(history: DataFrame):
+    """The greatest report date of the history (None when it is empty).
+
+    One value comes back to the driver.  On a date-partitioned store this reads
+    partition values only, and the literal it returns lets the next scan prune
+    every other date's partition (a subquery filter would not be pruned).
+    """
+    return history.agg(F.max("report_date")).first()[0]
+
+
 def current_report(history: DataFrame) -> DataFrame:
     """Every row of the newest snapshot; repeated rows stay separate."""
-    newest = history.select(F.max("report_date")).scalar()
-    return history.filter(F.col("report_date") == newest)
+    return history.filter(F.col("report_date") == F.lit(newest_report_date(history)))
 
 
 def with_ratios(df: DataFrame, strict: bool = False, money_prefix: str = "_") -> DataFrame:

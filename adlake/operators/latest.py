@@ -81,7 +81,7 @@ def stale_entities(history: DataFrame) -> DataFrame:
     """Entities whose newest row predates the newest snapshot of the history.
 
     The newest snapshot date is a scalar subquery; on a date-partitioned store
-    Spark answers it from partition metadata alone.
+    it reads partition values only.
     """
     newest = history.select(F.max("report_date")).scalar()
     return (latest_rows(history.select("report_date", *ENTITY_KEY), ENTITY_KEY)

@@ -33,3 +33,13 @@ def test_trend_scan_reads_only_needed_columns(spark, data_root):
     read_schema = plan.split("ReadSchema:")[1].split("\n")[0]
     assert "keyword_text" not in read_schema and "spend" in read_schema
     assert "PushedFilters: [IsNotNull(entity), EqualTo(entity,Campaign)]" in plan
+
+
+def test_current_report_prunes_other_dates(spark, data_root, scratch):
+    from adlake.operators import labels
+    from adlake.sources import history, tables
+    store = os.path.join(scratch, "store")
+    history.write_history(tables.snapshot_rows(spark, os.path.join(data_root, "sf0.001")), store)
+    plan = _plan(labels.current_report(history.scan_history(spark, store)))
+    scan = [line for line in plan.split("\n") if "FileScan" in line and "product" in line][0]
+    assert "PartitionFilters: [isnotnull(report_date" in scan and "(report_date#" in scan
