@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlake.operators import classify, families, labels, latest, scorecards, trend
+from adlake.operators import changes, classify, families, labels, latest, scorecards, trend
 from adlake.plans import importer, report
 from adlake.session import work_dir
 from adlake.sources import history, queue, sheets
@@ -51,6 +51,14 @@ def snapshot_key_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return latest.snapshot_key_conflicts(snapshot_rows(spark, tables_dir))
 
 
+def campaign_setting_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return changes.campaign_setting_changes(snapshot_rows(spark, tables_dir))
+
+
+def entities_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return changes.entities_by_date(snapshot_rows(spark, tables_dir))
+
+
 # Keyword and campaign classes ---------------------------------------------------
 
 def _latest_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from adlake.operators import classify, families, labels, latest, scorecards, trend
+from adlake.operators import changes, classify, families, labels, latest, scorecards, trend
 from adlake.plans import importer, jobs, report
 from adlake.sources import history, queue, sheets
 from adlake.streaming import history as stream
@@ -72,6 +72,8 @@ PAIRS = {
     "streaming_latest_entity_state": stream.STREAMING_LATEST_ENTITY_STATE_SQL,
     "publish_report": report.PUBLISH_REPORT_SQL,
     "incremental_import": incremental.INCREMENTAL_IMPORT_SQL,
+    "campaign_setting_changes": changes.CAMPAIGN_SETTING_CHANGES_SQL,
+    "entities_by_date": changes.ENTITIES_BY_DATE_SQL,
 }
 
 
