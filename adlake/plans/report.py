@@ -19,10 +19,8 @@ from adlake.operators import classify, families, labels, latest, scorecards, tre
 from adlake.plans import importer
 from adlake.session import remove_own_output
 from adlake.sources import history as store
+from adlake.sources import workbook
 
-CURRENT_REPORT_TABLES = ["analysed", "failing_family", "clean_family", "superstars"]
-HISTORY_TABLES = ["strong_keywords", "weak_keywords", "good_campaigns", "weak_campaigns", "trend",
-                  "class_counts"]
 PUBLISHED_SCHEMA = "table_name string, n_rows bigint"
 
 
@@ -80,23 +78,23 @@ def publish_report(spark: SparkSession, history: DataFrame, out_dir: str) -> Dat
 
 
 def run_daily_report(spark: SparkSession, queue: DataFrame, sheets: DataFrame, history_path: str,
-                     manifest_path: str, out_dir: str, fallback: DataFrame | None = None,
+                     manifest_path: str, out_dir: str, fallback_path: str | None = None,
                      run_date: datetime.date | None = None, base: DataFrame | None = None) -> DataFrame:
     """Import the queue, then analyse and publish.
 
     The current report is the date of the newest imported file.  When nothing is
-    imported, ``fallback`` (typed report rows, e.g. from
-    :func:`adlake.sources.sheets.scan_workbooks` over a decoded workbook) is stored
-    under the run date and analysed instead.  With neither, nothing is published
-    and the result is empty.  ``base`` is a read-only history under the store
-    (see :func:`adlake.sources.history.scan_history`).
+    imported, the workbook at ``fallback_path`` is decoded, stored under the run
+    date (default today) and analysed instead.  With neither, nothing is
+    published and the result is empty.  ``base`` is a read-only history under
+    the store (see :func:`adlake.sources.history.scan_history`).
     """
     manifest = importer.bulk_import(spark, queue, sheets, history_path, manifest_path)
     chosen = importer.select_current_report(manifest).select("report_date").head(1)
     if chosen:
         report_date = chosen[0]["report_date"]
-    elif fallback is not None:
+    elif fallback_path is not None:
         report_date = run_date or datetime.date.today()
+        fallback = workbook.report_rows_from_files(spark, fallback_path)
         store.write_history(fallback.withColumn("report_date", F.lit(report_date)), history_path)
     else:
         return spark.createDataFrame([], PUBLISHED_SCHEMA)

@@ -187,3 +187,12 @@ def sheet_rows_of(decoded: DataFrame, listing: DataFrame) -> DataFrame:
     ok = decoded.filter(F.col("error").isNull())
     return (ok.join(listing.select("file_id", "path"), "path")
             .select("file_id", "sheet_name", "row_num", "cells"))
+
+
+def report_rows_from_files(spark: SparkSession, path: str) -> DataFrame:
+    """Typed report rows (``scan_workbooks`` layout) of the workbook file(s) at ``path``."""
+    from adlake.sources.sheets import scan_workbooks
+
+    listing = list_workbooks(spark, path)
+    sheets = sheet_rows_of(read_workbooks(spark, path, file_glob="*"), listing)
+    return scan_workbooks(sheets, listing)

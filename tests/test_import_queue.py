@@ -106,3 +106,26 @@ def test_no_current_report_and_no_fallback_publishes_nothing(spark, scratch):
     out = report.run_daily_report(spark, only_bad, sheet_rows, _seeded_store(spark, scratch),
                                   os.path.join(scratch, "manifest"), os.path.join(scratch, "out"))
     assert out.count() == 0 and not os.path.exists(os.path.join(scratch, "out"))
+
+
+def test_fallback_workbook_is_stored_under_the_run_date(spark, scratch):
+    from test_workbook import _xlsx
+    header = "".join(f'<c r="{c}1" t="inlineStr"><is><t>{h}</t></is></c>'
+                     for c, h in zip("ABCD", ["Entity", "Campaign ID", "Clicks", "Orders"]))
+    data = ('<c r="A2" t="inlineStr"><is><t>Campaign</t></is></c><c r="B2"><v>1.5E+1</v></c>'
+            '<c r="C2"><v>30</v></c><c r="D2"><v>0</v></c>')
+    content = _xlsx({SHEET: f'<sheetData><row r="1">{header}</row><row r="2">{data}</row></sheetData>'}, [])
+    folder = os.path.join(scratch, "fallback")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "manual.xlsx"), "wb") as f:
+        f.write(content)
+    queue, sheet_rows = _inputs(spark)
+    day = datetime.date(2026, 5, 1)
+    store = _seeded_store(spark, scratch)
+    out = report.run_daily_report(spark, queue.filter(F.col("file_id") == 5), sheet_rows, store,
+                                  os.path.join(scratch, "manifest"), os.path.join(scratch, "out"),
+                                  fallback_path=os.path.join(folder, "manual.xlsx"), run_date=day)
+    published = {r["table_name"]: r["n_rows"] for r in out.collect()}
+    assert published["analysed"] == 1 and published["failing_family"] == 1
+    stored = history.scan_history(spark, store).filter(F.col("report_date") == day).collect()
+    assert [(r["campaign_id"], r["clicks"]) for r in stored] == [("15", 30)]
