@@ -37,6 +37,11 @@ def recommended_settings(shuffle_partitions: int) -> dict[str, str]:
         # Split small inputs across all cores; large inputs still split at maxPartitionBytes.
         "spark.sql.files.openCostInBytes": str(1 << 20),
         "spark.sql.execution.arrow.pyspark.enabled": "true",
+        # Streaming state (one row per entity for the latest-state stream) grows with
+        # the account; RocksDB keeps it off the JVM heap and checkpoints incrementally.
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     }
 
 
