@@ -173,7 +173,11 @@ def list_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     file_id is a 64-bit hash of the path; sheet_names is null for files that do
     not open as workbooks.  Only the workbook's sheet index is read.
     """
-    files = spark.read.format("binaryFile").load(folder)
+    return listing_of(spark.read.format("binaryFile").load(folder))
+
+
+def listing_of(files: DataFrame) -> DataFrame:
+    """The queue_files layout of ``binaryFile`` rows (path, modificationTime, length, content)."""
     names = F.pandas_udf(lambda s: s.map(sheet_names), "array<string>")
     return files.select(F.xxhash64("path").alias("file_id"), "path",
                         F.regexp_extract("path", r"([^/]+)$", 1).alias("file_name"),

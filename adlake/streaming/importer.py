@@ -20,6 +20,7 @@ from adlake.plans import importer
 from adlake.schema import QUEUE_SCHEMA
 from adlake.session import path_exists
 from adlake.sources import history as store
+from adlake.sources import workbook
 
 
 def listing_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
@@ -45,6 +46,37 @@ def start_incremental_import(listing: DataFrame, sheets: DataFrame, history_path
     return writer.start()
 
 
+def start_folder_import(spark: SparkSession, folder: str, history_path: str, manifest_path: str,
+                        checkpoint_path: str, max_files_per_trigger: int | None = None,
+                        available_now: bool = True) -> StreamingQuery:
+    """Import workbooks as they land in ``folder`` (Spark's ``binaryFile`` stream).
+
+    Each micro-batch lists its files (queue layout, see
+    :func:`adlake.sources.workbook.list_workbooks`), decodes them on the
+    executors and runs the batch import with the batch ID as run ID.  The batch
+    is persisted for the two uses and released afterwards; its size is bounded
+    by ``max_files_per_trigger``.
+    """
+    reader = spark.readStream.format("binaryFile").schema(
+        "path string, modificationTime timestamp, length bigint, content binary")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    files = reader.load(folder)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            listing = workbook.listing_of(batch)
+            sheets = workbook.sheet_rows_of(workbook.decode_workbooks(batch), listing)
+            importer.bulk_import(spark, listing, sheets, history_path, manifest_path, run_id=batch_id)
+        finally:
+            batch.unpersist()
+
+    writer = files.writeStream.option("checkpointLocation", checkpoint_path).foreachBatch(apply)
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
+
+
 def history_sources(spark: SparkSession, history_path: str, manifest_path: str,
                     base: DataFrame | None = None) -> DataFrame:
     """Per report date of the history: the imported file whose rows it holds (null when

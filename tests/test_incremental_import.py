@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime
 import os
 
+from adlake.plans import importer
 from adlake.sources import history
 from adlake.streaming import history as stream
 from adlake.streaming import importer as incremental
@@ -41,3 +42,36 @@ def test_files_applied_once_across_restarts(spark, scratch):
     assert got == {datetime.date(2026, 3, 29): (None, 1), datetime.date(2026, 4, 1): (1, 2),
                    datetime.date(2026, 4, 2): (3, 1), datetime.date(2026, 3, 1): (4, 1)}
     assert history.scan_history(spark, store).count() == 5
+
+
+def test_workbooks_landing_in_a_folder_are_imported_once(spark, scratch):
+    from test_workbook import _xlsx
+    sheet = "Sponsored Products Campaigns"
+
+    def book(campaign, clicks):
+        cells = [("Entity", "Campaign"), ("Campaign ID", campaign), ("Clicks", str(clicks))]
+        header = "".join(f'<c r="{chr(65 + i)}1" t="inlineStr"><is><t>{h}</t></is></c>'
+                         for i, (h, _) in enumerate(cells))
+        data = "".join(f'<c r="{chr(65 + i)}2" t="inlineStr"><is><t>{v}</t></is></c>'
+                       for i, (_, v) in enumerate(cells))
+        return _xlsx({sheet: f'<sheetData><row r="1">{header}</row><row r="2">{data}</row></sheetData>'}, [])
+
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    store, manifest, cp = (os.path.join(scratch, n) for n in ("store", "manifest", "cp"))
+    with open(os.path.join(landing, "sp_20260401.xlsx"), "wb") as f:
+        f.write(book("A", 1))
+    with open(os.path.join(landing, "broken_20260402.xlsx"), "wb") as f:
+        f.write(b"not a workbook")
+    stream.run_to_completion(incremental.start_folder_import(spark, landing, store, manifest, cp))
+    with open(os.path.join(landing, "sp_20260403.xlsx"), "wb") as f:
+        f.write(book("B", 3))
+    for _ in range(2):
+        stream.run_to_completion(incremental.start_folder_import(spark, landing, store, manifest, cp))
+    rows = sorted((r["report_date"], r["campaign_id"], r["clicks"])
+                  for r in history.scan_history(spark, store).collect())
+    assert rows == [(datetime.date(2026, 4, 1), "A", 1), (datetime.date(2026, 4, 3), "B", 3)]
+    statuses = {r["path"].rsplit("/", 1)[1]: r["status"]
+                for r in importer.read_manifest(spark, manifest).collect()}
+    assert statuses == {"sp_20260401.xlsx": "imported", "broken_20260402.xlsx": "unreadable",
+                        "sp_20260403.xlsx": "imported"}
