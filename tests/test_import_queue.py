@@ -129,3 +129,17 @@ def test_fallback_workbook_is_stored_under_the_run_date(spark, scratch):
     assert published["analysed"] == 1 and published["failing_family"] == 1
     stored = history.scan_history(spark, store).filter(F.col("report_date") == day).collect()
     assert [(r["campaign_id"], r["clicks"]) for r in stored] == [("15", 30)]
+
+
+def test_current_report_falls_back_only_without_an_import(spark, scratch):
+    queue, sheet_rows = _inputs(spark)
+    day = datetime.date(2026, 5, 1)
+    manifest = importer.bulk_import(spark, queue, sheet_rows, _seeded_store(spark, scratch),
+                                    os.path.join(scratch, "manifest"))
+    chosen = importer.select_current_report(manifest, "import_queue/manual.xlsx", day).collect()
+    assert [(r["file_id"], r["report_date"]) for r in chosen] == [(3, datetime.date(2026, 4, 2))]
+    nothing = manifest.filter(F.col("status") != "imported")
+    fallback = importer.select_current_report(nothing, "import_queue/manual.xlsx", day).collect()
+    assert [(r["file_id"], r["path"], r["report_date"]) for r in fallback] == [
+        (None, "import_queue/manual.xlsx", day)]
+    assert importer.select_current_report(nothing).count() == 0

@@ -66,3 +66,31 @@ def test_row_order_does_not_change_latest_state(spark, rows, seed):
     b = sorted(map(tuple, latest.latest_entity_state(history_rows(spark, shuffled).repartition(2)).collect()),
                key=repr)
     assert repr(a) == repr(b)
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(cells=st.lists(st.one_of(
+    st.none(),
+    st.text(alphabet="0123456789.eE+- ", max_size=12),
+    st.sampled_from(["007", "1.458999E+10", "14589990000.0", "-1", "-1.0", "nan", "--", "abc"])),
+    min_size=1, max_size=40))
+def test_id_repair_is_idempotent(spark, cells):
+    from pyspark.sql import functions as F
+    from adlake.sources.sheets import repair_id
+    df = spark.createDataFrame([(c,) for c in cells], "cell string")
+    once = df.select(repair_id(F.col("cell")).alias("once"))
+    rows = once.select("once", repair_id(F.col("once")).alias("twice")).collect()
+    assert all(r["once"] == r["twice"] for r in rows)
+
+
+def test_class_counts_sum_to_latest_keywords(spark, data_root):
+    import os
+    from adlake.operators import classify
+    from adlake.sources.tables import snapshot_rows
+    history = snapshot_rows(spark, os.path.join(data_root, "odd"))
+    lk = latest.latest_keyword_state(history)
+    counts = classify.keyword_class_counts(classify.keyword_class_lenient(lk)).collect()
+    assert sum(r["n"] for r in counts) == lk.count()
+    campaigns = classify.campaign_classes(classify.campaign_flags(classify.keyword_class_lenient(lk)))
+    by_class = classify.campaign_class_counts(campaigns).collect()
+    assert sum(r["n"] for r in by_class) == lk.select("campaign_id").distinct().count()
