@@ -79,13 +79,15 @@ def approx_acos_quantiles_by_date(history: DataFrame, accuracy: int = 10000) ->
             .select("report_date", F.col("_q")[0].alias("acos_p50"), F.col("_q")[1].alias("acos_p90")))
 
 
-def preview_rows(history: DataFrame, n: int = 20) -> DataFrame:
-    """The first ``n`` rows of the identifying columns in ascending order, nulls first.
+def preview_rows(history: DataFrame, n: int = 20, columns: list[str] | None = None) -> DataFrame:
+    """The first ``n`` rows of ``columns`` (default: the identifying columns) in
+    ascending order, nulls first, strings by code point.
 
     A top-k: each partition keeps its best ``n`` rows before one merge.
     """
-    return (history.select(*PREVIEW_COLUMNS)
-            .orderBy(*[F.col(c).asc_nulls_first() for c in PREVIEW_COLUMNS])
+    columns = columns or PREVIEW_COLUMNS
+    return (history.select(*columns)
+            .orderBy(*[F.col(c).asc_nulls_first() for c in columns])
             .limit(n))
 
 

@@ -271,7 +271,7 @@ def scan_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.scan_history(spark, table_path(tables_dir, "snapshot_rows"))
 
 
-def import_over_stored_history(spark: SparkSession, tables_dir: str) -> tuple[str, DataFrame]:
+def _import_over_stored_history(spark: SparkSession, tables_dir: str) -> tuple[str, DataFrame]:
     """Import the queue into a fresh store layered over the stored snapshots.
 
     The stored snapshots stay read-only underneath (see ``history.scan_history``);
@@ -286,17 +286,17 @@ def import_over_stored_history(spark: SparkSession, tables_dir: str) -> tuple[st
 
 
 def bulk_import(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return import_over_stored_history(spark, tables_dir)[1]
+    return _import_over_stored_history(spark, tables_dir)[1]
 
 
 def write_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    history_path, _ = import_over_stored_history(spark, tables_dir)
+    history_path, _ = _import_over_stored_history(spark, tables_dir)
     stored = history.scan_history(spark, history_path, base=snapshot_rows(spark, tables_dir))
     return stored.groupBy("report_date").agg(F.count(F.lit(1)).alias("n_rows"))
 
 
 def select_current_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return importer.select_current_report(import_over_stored_history(spark, tables_dir)[1])
+    return importer.select_current_report(_import_over_stored_history(spark, tables_dir)[1])
 
 
 # Daily report -----------------------------------------------------------------------------
