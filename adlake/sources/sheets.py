@@ -7,10 +7,10 @@ with no trimming.
 
 The header row of each file is reduced once to a *layout* (the position of
 every canonical column, the unknown headers and the ID columns).  The layout
-has one small row per file; it is joined to the data rows by file ID, which
-adaptive execution turns into a broadcast when its measured size allows (and a
-sort-merge join otherwise; a file's rows are bounded by the spreadsheet row
-limit).  Every cell is then typed with built-in expressions only.
+has one small row per file; it is broadcast to the data rows after counting
+the files against a fixed bound, and beyond that bound both sides are shuffled
+by file ID (a file's rows are bounded by the spreadsheet row limit).  Every
+cell is then typed with built-in expressions only.
 """
 
 from __future__ import annotations
@@ -26,7 +26,6 @@ from adlake.sources.queue import discover_reports
 NUMBER_PATTERN = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *$"
 
 
-
 def canonical_header(raw_header: Column) -> Column:
     """The canonical spelling of a header equal to it ignoring case, else null."""
     by_lower = F.create_map(*[x for h in CANONICAL_HEADERS for x in (F.lit(h.lower()), F.lit(h))])
@@ -40,25 +39,6 @@ def is_number(text: Column) -> Column:
     return F.coalesce(text.rlike(NUMBER_PATTERN), F.lit(False))
 
 
-def _decimal(text: Column) -> Column:
-    return F.when(is_number(text), F.trim(text).try_cast("decimal(38,10)"))
-
-
-def counter(text: Column) -> Column:
-    """Whole number rounded half away from zero ('2.7' -> 3, '12.0' -> 12); else null."""
-    return F.round(_decimal(text), 0).try_cast("long")
-
-
-def money(text: Column) -> Column:
-    """Cents rounded half away from zero, as decimal(18, 2); else null."""
-    return F.round(_decimal(text), 2).try_cast(MONEY)
-
-
-def ratio_value(text: Column) -> Column:
-    """A numeric cell as double; else null."""
-    return F.when(is_number(text), F.trim(text).try_cast("double"))
-
-
 def repair_id(text: Column) -> Column:
     """An identifier as exact digits, undoing spreadsheet number formatting.
 
@@ -76,19 +56,6 @@ def repair_id(text: Column) -> Column:
             .otherwise(digits))
 
 
-def typed_cell(column: str, text: Column) -> Column:
-    """A cell as the canonical column's type."""
-    if column in ID_COLUMNS:
-        return repair_id(text)
-    if column in COUNTER_COLUMNS:
-        return counter(text)
-    if column in MONEY_COLUMNS:
-        return money(text)
-    if column in RATIO_COLUMNS:
-        return ratio_value(text)
-    return text
-
-
 def is_id_header(header: Column) -> Column:
     """Headers equal to 'id' or ending in ' id', ignoring case (unknown ones included)."""
     low = F.lower(header)
