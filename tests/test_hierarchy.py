@@ -86,3 +86,15 @@ def test_all_null_metrics_total_zero_and_sort_first(spark):
     assert good[0]["campaign_id"] == "Z" and good[0]["acos_pct"] is None
     assert good[0]["total_impressions"] == 0 and str(good[0]["total_spend"]) == "0.00"
     assert good[1]["acos_pct"] == 10.0
+
+
+def test_failing_and_clean_families_are_disjoint_on_the_tables(spark, data_root):
+    import os
+    from adlake.sources.tables import snapshot_rows
+    for folder in ("sf0.01", "odd"):
+        analysed = labels.analyse_current_report(snapshot_rows(spark, os.path.join(data_root, folder)))
+        failing = families.failing_campaign_family(analysed).select("campaign_id").distinct()
+        clean = families.clean_campaign_family(analysed).select("campaign_id").distinct()
+        assert failing.join(clean, "campaign_id").count() == 0
+        ids = {r["campaign_id"] for r in families.clean_campaign_ids(analysed).collect()}
+        assert ids == {r["campaign_id"] for r in clean.collect()}
