@@ -58,6 +58,22 @@ def latest_keyword_state(history: DataFrame) -> DataFrame:
     return latest_rows(keyword_scope(history), KEYWORD_KEY).select(*HISTORY_COLUMNS)
 
 
+# Columns the keyword classes read, and those the keyword detail rows show.
+CLASS_COLUMNS = ["impressions", "clicks", "orders", "spend", "sales"]
+DETAIL_SOURCE_COLUMNS = ["campaign_name", "ad_group_name", "keyword_text", "match_type", "state",
+                         *CLASS_COLUMNS]
+
+
+def latest_keyword_rows(history: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The newest row of every keyword, reduced to its key, report date and ``columns``.
+
+    Rows tied on the newest date are ordered by ``columns`` only, which is enough
+    for a deterministic answer in those columns and lets the scan read just them.
+    """
+    narrow = keyword_scope(history).select(*KEYWORD_KEY, "report_date", *columns)
+    return latest_rows(narrow, KEYWORD_KEY)
+
+
 def _latest_name(history: DataFrame, id_col: str, name_col: str) -> DataFrame:
     named = (history.select("report_date", id_col, name_col)
              .filter(F.col(name_col).isNotNull() & (F.col(name_col) != "")))

@@ -22,16 +22,19 @@ KEYWORD_SCOPE = ("(SELECT * FROM snapshot_rows WHERE entity IN ('Keyword', 'Prod
                  "AND keyword_id IS NOT NULL)")
 
 
-def tiebreak(keys: list[str]) -> str:
-    """ORDER BY of the newest row per key: date first, then every other column."""
-    others = [f"{c} ASC NULLS FIRST" for c in HISTORY_COLUMNS if c != "report_date" and c not in keys]
-    return ", ".join(["report_date DESC NULLS LAST", *others])
-
-
-def latest_rows(source: str, keys: list[str]) -> str:
-    """The newest whole row per key of ``source`` (null key parts group together)."""
-    return (f"(SELECT {HISTORY_SELECT} FROM (SELECT *, row_number() OVER "
-            f"(PARTITION BY {', '.join(keys)} ORDER BY {tiebreak(keys)}) AS rn FROM {source}) "
+def tiebreak(keys: list[str], columns: list[str] | None = None) -> str:
+    """ORDER BY of the newest row per key: date first, then the other columns."""
+    rest = columns if columns is not None else [c for c in HISTORY_COLUMNS
+                                                if c != "report_date" and c not in keys]
+    return ", ".join(["report_date DESC NULLS LAST", *[f"{c} ASC NULLS FIRST" for c in rest]])
+
+
+def latest_rows(source: str, keys: list[str], columns: list[str] | None = None) -> str:
+    """The newest row per key of ``source`` (null key parts group together): the whole
+    row, or only the key, report date and ``columns`` (ties then ordered by those)."""
+    out = HISTORY_SELECT if columns is None else ", ".join([*keys, "report_date", *columns])
+    return (f"(SELECT {out} FROM (SELECT *, row_number() OVER "
+            f"(PARTITION BY {', '.join(keys)} ORDER BY {tiebreak(keys, columns)}) AS rn FROM {source}) "
             f"WHERE rn = 1)")
 
 
@@ -93,9 +96,14 @@ def labelled(source: str) -> str:
       FROM {flags(source)})"""
 
 
-def keyword_classes(strict: bool) -> str:
-    """Latest keywords with their lenient or strict class."""
-    latest = latest_rows(KEYWORD_SCOPE, ["campaign_id", "ad_group_id", "keyword_id"])
+CLASS_COLUMNS = ["impressions", "clicks", "orders", "spend", "sales"]
+
+
+def keyword_classes(strict: bool, columns: list[str] | None = None) -> str:
+    """Latest keywords (reduced to ``columns``, default the class inputs) with their
+    lenient or strict class."""
+    latest = latest_rows(KEYWORD_SCOPE, ["campaign_id", "ad_group_id", "keyword_id"],
+                         columns or CLASS_COLUMNS)
     cmp = "<>" if strict else ">"
     metrics = f"""(SELECT *,
         CASE WHEN impressions {cmp} 0 THEN clicks / impressions END AS ctr,

@@ -110,7 +110,8 @@ def weak_campaigns(scorecard: DataFrame) -> DataFrame:
 
 # DuckDB statements of what the queries above return ------------------------------
 
-_LATEST_KEYWORDS = sql.latest_rows(sql.KEYWORD_SCOPE, KEYWORD_KEY)
+_DETAIL_SOURCE = ["campaign_name", "ad_group_name", "keyword_text", "match_type", "state",
+                  "impressions", "clicks", "orders", "spend", "sales"]
 
 _NEWEST_NAME = """(SELECT {id}, {name} FROM (
   SELECT {id}, {name}, row_number() OVER (
@@ -119,13 +120,13 @@ _NEWEST_NAME = """(SELECT {id}, {name} FROM (
 
 BACKFILL_CAMPAIGN_NAME_SQL = f"""
 SELECT k.campaign_id, k.ad_group_id, k.keyword_id, coalesce(k.campaign_name, n.campaign_name) AS campaign_name
-FROM {_LATEST_KEYWORDS} k
+FROM {sql.latest_rows(sql.KEYWORD_SCOPE, KEYWORD_KEY, ["campaign_name"])} k
 LEFT JOIN {_NEWEST_NAME.format(id='campaign_id', name='campaign_name')} n ON k.campaign_id = n.campaign_id
 """
 
 BACKFILL_AD_GROUP_NAME_SQL = f"""
 SELECT k.campaign_id, k.ad_group_id, k.keyword_id, coalesce(k.ad_group_name, n.ad_group_name) AS ad_group_name
-FROM {_LATEST_KEYWORDS} k
+FROM {sql.latest_rows(sql.KEYWORD_SCOPE, KEYWORD_KEY, ["ad_group_name"])} k
 LEFT JOIN {_NEWEST_NAME.format(id='ad_group_id', name='ad_group_name')} n ON k.ad_group_id = n.ad_group_id
 """
 
@@ -140,7 +141,7 @@ SELECT coalesce(k.campaign_name, cn.campaign_name) AS campaign_name, k.campaign_
        {sql.percent_1dp('k.orders', 'k.clicks')} AS cr_pct,
        {sql.percent_1dp(_SPEND_UNITS, _SALES_UNITS)} AS acos_pct,
        k.keyword_class
-FROM {sql.keyword_classes(strict=True)} k
+FROM {sql.keyword_classes(strict=True, columns=_DETAIL_SOURCE)} k
 LEFT JOIN {_NEWEST_NAME.format(id='campaign_id', name='campaign_name')} cn ON k.campaign_id = cn.campaign_id
 LEFT JOIN {_NEWEST_NAME.format(id='ad_group_id', name='ad_group_name')} an ON k.ad_group_id = an.ad_group_id
 """

@@ -62,7 +62,7 @@ def entities_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Keyword and campaign classes ---------------------------------------------------
 
 def _latest_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return latest.latest_keyword_state(snapshot_rows(spark, tables_dir))
+    return latest.latest_keyword_rows(snapshot_rows(spark, tables_dir), latest.CLASS_COLUMNS)
 
 
 def keyword_class_lenient(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -183,19 +183,19 @@ def clean_campaign_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def backfill_campaign_name(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = snapshot_rows(spark, tables_dir)
-    return (scorecards.backfill_campaign_name(latest.latest_keyword_state(rows), rows)
+    return (scorecards.backfill_campaign_name(latest.latest_keyword_rows(rows, ["campaign_name"]), rows)
             .select("campaign_id", "ad_group_id", "keyword_id", "campaign_name"))
 
 
 def backfill_ad_group_name(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = snapshot_rows(spark, tables_dir)
-    return (scorecards.backfill_ad_group_name(latest.latest_keyword_state(rows), rows)
+    return (scorecards.backfill_ad_group_name(latest.latest_keyword_rows(rows, ["ad_group_name"]), rows)
             .select("campaign_id", "ad_group_id", "keyword_id", "ad_group_name"))
 
 
 def keyword_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = snapshot_rows(spark, tables_dir)
-    return scorecards.keyword_detail(latest.latest_keyword_state(rows), rows)
+    return scorecards.keyword_detail(latest.latest_keyword_rows(rows, latest.DETAIL_SOURCE_COLUMNS), rows)
 
 
 def campaign_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -58,7 +58,8 @@ def publish_tables(spark: SparkSession, history: DataFrame, current: DataFrame,
         publish("superstars", labels.superstar_keywords(analysed))
 
     detail_path = os.path.join(out_dir, "_work", "keyword_detail")
-    _write_counted(scorecards.keyword_detail(latest.latest_keyword_state(history), history), detail_path)
+    latest_keywords = latest.latest_keyword_rows(history, latest.DETAIL_SOURCE_COLUMNS)
+    _write_counted(scorecards.keyword_detail(latest_keywords, history), detail_path)
     detail = spark.read.parquet(detail_path)
     publish("strong_keywords", scorecards.strong_keywords(detail))
     publish("weak_keywords", scorecards.weak_keywords(detail))

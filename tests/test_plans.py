@@ -43,3 +43,16 @@ def test_current_report_prunes_other_dates(spark, data_root, scratch):
     plan = _plan(labels.current_report(history.scan_history(spark, store)))
     scan = [line for line in plan.split("\n") if "FileScan" in line and "product" in line][0]
     assert "PartitionFilters: [isnotnull(report_date" in scan and "(report_date#" in scan
+
+
+@pytest.mark.parametrize("name,absent", [("keyword_class_lenient", ["keyword_text", "campaign_name", "bid"]),
+                                         ("keyword_detail", ["bid", "sku", "placement"]),
+                                         ("backfill_campaign_name", ["keyword_text", "impressions"])])
+def test_keyword_views_read_only_needed_columns(spark, data_root, name, absent):
+    plan = _plan(getattr(jobs, name)(spark, os.path.join(data_root, "sf0.001")))
+    scans = [line for line in plan.split("\n") if "FileScan" in line and "keyword_id" in line]
+    assert scans
+    for scan in scans:
+        columns = scan.split("FileScan parquet [")[1].split("]")[0]
+        for c in absent:
+            assert f"{c}#" not in columns, (c, columns)
