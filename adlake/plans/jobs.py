@@ -323,6 +323,14 @@ def streaming_daily_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stream.read_daily_trend(spark, sink)
 
 
+def streaming_recommendation_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    work = work_dir(spark, "stream-labels")
+    sink = os.path.join(work, "counts")
+    rows = stream.snapshot_stream(spark, tables_dir, "snapshot_rows.parquet")
+    stream.run_to_completion(stream.start_recommendation_counts(rows, sink, os.path.join(work, "checkpoint")))
+    return spark.read.parquet(sink)
+
+
 def streaming_latest_entity_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = work_dir(spark, "stream-latest")
     sink = os.path.join(work, "latest")

@@ -9,6 +9,8 @@ without losing or double-counting rows.  Sinks are written with
 * :func:`start_daily_trend` keeps per-date campaign totals (state: one row per
   report date, which is a small, fixed set) and overwrites the sink with the
   complete result each batch.
+* :func:`start_recommendation_counts` keeps rows per (date, action label),
+  again a small state rewritten whole each batch.
 * :func:`start_latest_entity_state` keeps, per entity key, the metrics of its
   newest row (state: one row per entity).  Only the keys a batch changed are
   appended to the sink, one folder per batch; readers take each key's row from
@@ -23,6 +25,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from adlake.functions.rules import recommendation
+from adlake.operators.labels import RECOMMENDATION_COUNTS_BY_DATE_SQL, with_ratios
 from adlake.operators.trend import DAILY_TREND_SQL, trend_aggregates
 from adlake.schema import ENTITY_KEY, HISTORY_SCHEMA
 
@@ -58,6 +62,28 @@ def read_daily_trend(spark: SparkSession, sink_path: str) -> DataFrame:
     return spark.read.parquet(sink_path).orderBy("report_date")
 
 
+def start_recommendation_counts(rows: DataFrame, sink_path: str, checkpoint_path: str,
+                                available_now: bool = True) -> StreamingQuery:
+    """Maintain rows per (report date, action label) of a stream of snapshot rows.
+
+    The state holds one row per date and label (at most nine labels per date),
+    so the complete result is small and is rewritten each batch.
+    """
+    labelled = with_ratios(rows.select("report_date", "entity", "impressions", "clicks", "orders",
+                                       "spend", "sales"))
+    counts = (labelled.withColumn("recommendation", recommendation())
+              .groupBy("report_date", "recommendation").agg(F.count(F.lit(1)).alias("n")))
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(sink_path)
+
+    writer = (counts.writeStream.outputMode("complete")
+              .option("checkpointLocation", checkpoint_path)
+              .foreachBatch(publish))
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
+
+
 def start_latest_entity_state(rows: DataFrame, sink_path: str, checkpoint_path: str,
                               available_now: bool = True) -> StreamingQuery:
     """Maintain each entity's newest metrics; a row of an older date never replaces a
@@ -94,6 +120,8 @@ def run_to_completion(query: StreamingQuery) -> None:
 
 STREAMING_DAILY_TREND_SQL = DAILY_TREND_SQL
 
+STREAMING_RECOMMENDATION_COUNTS_SQL = RECOMMENDATION_COUNTS_BY_DATE_SQL
+
 STREAMING_LATEST_ENTITY_STATE_SQL = f"""
 SELECT {', '.join(ENTITY_KEY)}, report_date, {', '.join(LATEST_METRICS)} FROM (
   SELECT *, row_number() OVER (

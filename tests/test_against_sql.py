@@ -74,6 +74,7 @@ PAIRS = {
     "incremental_import": incremental.INCREMENTAL_IMPORT_SQL,
     "campaign_setting_changes": changes.CAMPAIGN_SETTING_CHANGES_SQL,
     "entities_by_date": changes.ENTITIES_BY_DATE_SQL,
+    "streaming_recommendation_counts": stream.STREAMING_RECOMMENDATION_COUNTS_SQL,
 }
 
 
