@@ -48,6 +48,32 @@ def campaign_setting_changes(history: DataFrame) -> DataFrame:
                     "_c.new_value"))
 
 
+BID_METRICS = ["clicks", "orders", "spend", "sales"]
+
+
+def keyword_bid_changes(history: DataFrame) -> DataFrame:
+    """Keyword and product-target bids that differ from the previous snapshot.
+
+    One row per (target, report date) whose bid differs, null-safely, from the
+    same target's bid on its previous report date, with the clicks, orders,
+    spend and sales stored on both dates, so the effect of a bid change can be
+    read off.  A target is Keyword or Product Targeting with its entity key; when
+    a date holds several rows for it, ties are broken on bid and metrics.
+    """
+    targets = (history.filter(F.col("entity").isin("Keyword", "Product Targeting"))
+               .select(*ENTITY_KEY, "report_date", "bid", *BID_METRICS))
+    one_per_date = latest_rows(targets, [*ENTITY_KEY, "report_date"], date_col="report_date")
+    by_date = Window.partitionBy(*ENTITY_KEY).orderBy("report_date")
+    previous = [F.lag(c).over(by_date).alias(f"previous_{c}") for c in ["report_date", "bid", *BID_METRICS]]
+    with_prev = one_per_date.select(*ENTITY_KEY, "report_date", "bid", *BID_METRICS, *previous)
+    return (with_prev.filter(F.col("previous_report_date").isNotNull()
+                             & ~F.col("bid").eqNullSafe(F.col("previous_bid")))
+            .select(*ENTITY_KEY, "report_date", "previous_report_date",
+                    F.col("previous_bid").alias("old_bid"), F.col("bid").alias("new_bid"),
+                    *[F.col(f"previous_{c}").alias(f"old_{c}") for c in BID_METRICS],
+                    *[F.col(c).alias(f"new_{c}") for c in BID_METRICS]))
+
+
 def entities_by_date(history: DataFrame) -> DataFrame:
     """Per report date and entity level: stored rows and distinct entity keys.
 
@@ -88,3 +114,21 @@ FROM (SELECT report_date, {', '.join(ENTITY_KEY)}, count(*) AS c FROM snapshot_r
       GROUP BY report_date, {', '.join(ENTITY_KEY)})
 GROUP BY report_date, entity
 """
+
+_KEY = ", ".join(ENTITY_KEY)
+_BID_COLUMNS = ["bid", *BID_METRICS]
+
+KEYWORD_BID_CHANGES_SQL = f"""
+WITH one AS (
+  SELECT {_KEY}, report_date, {', '.join(_BID_COLUMNS)} FROM (
+    SELECT *, row_number() OVER (PARTITION BY {_KEY}, report_date
+                                 ORDER BY {', '.join(c + ' ASC NULLS FIRST' for c in _BID_COLUMNS)}) AS rn
+    FROM snapshot_rows WHERE entity IN ('Keyword', 'Product Targeting'))
+  WHERE rn = 1),
+p AS (SELECT *, {', '.join(f"lag({c}) OVER (PARTITION BY {_KEY} ORDER BY report_date) AS previous_{c}"
+                            for c in ['report_date', *_BID_COLUMNS])} FROM one)
+SELECT {_KEY}, report_date, previous_report_date, previous_bid AS old_bid, bid AS new_bid,
+       {', '.join(f'previous_{c} AS old_{c}' for c in BID_METRICS)},
+       {', '.join(f'{c} AS new_{c}' for c in BID_METRICS)}
+FROM p WHERE previous_report_date IS NOT NULL AND bid IS DISTINCT FROM previous_bid
+"""

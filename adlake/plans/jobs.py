@@ -55,6 +55,10 @@ def campaign_setting_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return changes.campaign_setting_changes(snapshot_rows(spark, tables_dir))
 
 
+def keyword_bid_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return changes.keyword_bid_changes(snapshot_rows(spark, tables_dir))
+
+
 def entities_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     return changes.entities_by_date(snapshot_rows(spark, tables_dir))
 

@@ -75,6 +75,7 @@ PAIRS = {
     "campaign_setting_changes": changes.CAMPAIGN_SETTING_CHANGES_SQL,
     "entities_by_date": changes.ENTITIES_BY_DATE_SQL,
     "streaming_recommendation_counts": stream.STREAMING_RECOMMENDATION_COUNTS_SQL,
+    "keyword_bid_changes": changes.KEYWORD_BID_CHANGES_SQL,
 }
 
 
