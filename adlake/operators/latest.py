@@ -96,13 +96,13 @@ def latest_ad_group_name(history: DataFrame) -> DataFrame:
 def stale_entities(history: DataFrame) -> DataFrame:
     """Entities whose newest row predates the newest snapshot of the history.
 
-    The newest snapshot date is a scalar subquery; on a date-partitioned store
-    it reads partition values only.
+    Only each key's newest date is needed, so this is a hash aggregate (combined
+    map-side) rather than a sorting window.  The newest snapshot date is a
+    scalar subquery; on a date-partitioned store it reads partition values only.
     """
     newest = history.select(F.max("report_date")).scalar()
-    return (latest_rows(history.select("report_date", *ENTITY_KEY), ENTITY_KEY)
-            .filter(F.col("report_date") < newest)
-            .select(*ENTITY_KEY, F.col("report_date").alias("last_report_date")))
+    return (history.groupBy(*ENTITY_KEY).agg(F.max("report_date").alias("last_report_date"))
+            .filter(F.col("last_report_date") < newest))
 
 
 def snapshot_key_conflicts(history: DataFrame) -> DataFrame:
