@@ -295,7 +295,8 @@ def bulk_import(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def write_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     history_path, _ = _import_over_stored_history(spark, tables_dir)
-    stored = history.scan_history(spark, history_path, base=snapshot_rows(spark, tables_dir))
+    stored = history.scan_history(spark, history_path, base=snapshot_rows(spark, tables_dir),
+                                  reconcile=False)
     return stored.groupBy("report_date").agg(F.count(F.lit(1)).alias("n_rows"))
 
 

@@ -87,7 +87,8 @@ def run_daily_report(spark: SparkSession, queue: DataFrame, sheets: DataFrame, h
     imported, the workbook at ``fallback_path`` is decoded, stored under the run
     date (default today) and analysed instead.  With neither, nothing is
     published and the result is empty.  ``base`` is a read-only history under
-    the store (see :func:`adlake.sources.history.scan_history`).
+    the store (see :func:`adlake.sources.history.scan_history`); the store itself
+    is written only by this library, so it is read without reconciling schemas.
     """
     manifest = importer.bulk_import(spark, queue, sheets, history_path, manifest_path)
     chosen = importer.select_current_report(manifest).select("report_date").head(1)
@@ -99,7 +100,7 @@ def run_daily_report(spark: SparkSession, queue: DataFrame, sheets: DataFrame, h
         store.write_history(fallback.withColumn("report_date", F.lit(report_date)), history_path)
     else:
         return spark.createDataFrame([], PUBLISHED_SCHEMA)
-    history = store.scan_history(spark, history_path, base=base)
+    history = store.scan_history(spark, history_path, base=base, reconcile=False)
     current = history.filter(F.col("report_date") == F.lit(report_date))
     return publish_tables(spark, history, current, out_dir)
 

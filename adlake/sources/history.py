@@ -49,7 +49,8 @@ def write_history(rows: DataFrame, path: str) -> None:
      .parquet(path))
 
 
-def scan_history(spark: SparkSession, path: str, base: DataFrame | None = None) -> DataFrame:
+def scan_history(spark: SparkSession, path: str, base: DataFrame | None = None,
+                 reconcile: bool = True) -> DataFrame:
     """Every stored row once per stored copy, with canonical names and types.
 
     Snapshots are combined by column name.  When every snapshot's types agree the
@@ -57,11 +58,19 @@ def scan_history(spark: SparkSession, path: str, base: DataFrame | None = None)
     schema, each group is conformed, and the groups are unioned.  An empty or
     missing history gives zero rows with the canonical schema.
 
+    ``reconcile=False`` skips reading every file's footer: use it for stores
+    written only by :func:`write_history`, whose files all carry the canonical
+    schema.
+
     ``base`` is an optional read-only history underneath the store: its rows
     count for every date the store at ``path`` has not written, so importing into
     a large existing history never copies it.
     """
-    written = _scan_store(spark, path)
+    if not reconcile:
+        written = (spark.read.schema(HISTORY_SCHEMA).parquet(path) if path_exists(spark, path)
+                   else spark.createDataFrame([], HISTORY_SCHEMA))
+    else:
+        written = _scan_store(spark, path)
     if base is None:
         return written
     # One row per written date (read from partition metadata); dates are few, so

@@ -82,8 +82,8 @@ def history_sources(spark: SparkSession, history_path: str, manifest_path: str,
     """Per report date of the history: the imported file whose rows it holds (null when
     it keeps rows stored before any import) and its row count.  ``base`` is a
     read-only history under the store."""
-    counts = store.scan_history(spark, history_path, base=base).groupBy("report_date").agg(
-        F.count(F.lit(1)).alias("n_rows"))
+    stored = store.scan_history(spark, history_path, base=base, reconcile=False)
+    counts = stored.groupBy("report_date").agg(F.count(F.lit(1)).alias("n_rows"))
     if not path_exists(spark, manifest_path):  # no file has arrived yet
         return counts.select("report_date", F.lit(None).cast("long").alias("file_id"), "n_rows")
     imported = (importer.read_manifest(spark, manifest_path)
