@@ -29,6 +29,9 @@ def recommended_settings(shuffle_partitions: int) -> dict[str, str]:
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        # Shuffle partitions of about 128 MB after coalescing; scans split at 256 MB.
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 << 20),
+        "spark.sql.files.maxPartitionBytes": str(256 << 20),
         "spark.sql.adaptive.autoBroadcastJoinThreshold": "32MB",
         "spark.sql.autoBroadcastJoinThreshold": "32MB",
         "spark.sql.session.timeZone": "UTC",
