@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adlake.schema import REPORT_SHEET
-from adlake.session import path_exists
+from adlake.session import path_exists, remove_own_output
 from adlake.sources import history as store
 from adlake.sources.queue import (BAD_DATE, NO_DATE, REPORT_DATE_FROM_NAME_SQL, discover_reports,
                                   report_dates)
@@ -104,20 +104,24 @@ def bulk_import(spark: SparkSession, queue: DataFrame, sheets: DataFrame, histor
     Imported rows replace their date as a whole; other dates are untouched.  This
     run's entries are stored in the manifest dataset at ``manifest_path`` under
     ``run_id`` (default: the current time in milliseconds; runs must use
-    increasing IDs).  Re-running the same ``run_id`` recomputes the same decisions
-    and rewrites the same output, so a retried run is harmless.  Returns the
-    newest entry of every file in the queue.
+    increasing IDs) once its history write has succeeded.  Re-running the same
+    ``run_id`` recomputes the same decisions and rewrites the same output, so a
+    retried run is harmless.  Returns the newest entry of every file in the queue.
     """
     run_id = int(time.time() * 1000) if run_id is None else run_id
     earlier = _read_manifest(spark, manifest_path)
     if earlier is not None:
         earlier = earlier.filter(F.col("run_id") < run_id)
     entries = import_manifest(queue, sheets, earlier)
-    # Materialise the decisions once: they drive both the history write and the manifest.
-    staged = os.path.join(manifest_path, f"run_id={run_id}")
-    entries.write.mode("overwrite").parquet(staged)
-    decided = spark.read.parquet(staged)
+    # The decisions are materialised once, in a hidden pending folder, and drive the
+    # history write; they become manifest entries only after that write succeeded,
+    # so a run that dies in between is simply imported again by the next run.
+    pending = os.path.join(manifest_path, "_pending", f"run_id={run_id}")
+    entries.write.mode("overwrite").parquet(pending)
+    decided = spark.read.parquet(pending)
     store.write_history(imported_rows(queue, sheets, decided), history_path)
+    decided.write.mode("overwrite").parquet(os.path.join(manifest_path, f"run_id={run_id}"))
+    remove_own_output(spark, pending)
     return read_manifest(spark, manifest_path, discover_reports(queue).select("path"))
 
 
@@ -136,9 +140,20 @@ def _newest_entries(entries: DataFrame) -> DataFrame:
 
 
 def _read_manifest(spark: SparkSession, manifest_path: str) -> DataFrame | None:
+    """All committed manifest entries, or None before the first committed run."""
     if not path_exists(spark, manifest_path):
         return None
-    return spark.read.parquet(manifest_path)
+    try:
+        return spark.read.parquet(manifest_path)
+    except Exception as err:
+        if "UNABLE_TO_INFER_SCHEMA" in str(err):  # only a pending, uncommitted run so far
+            return None
+        raise
+
+
+def has_committed_runs(spark: SparkSession, manifest_path: str) -> bool:
+    """Whether any import run has committed entries to the manifest yet."""
+    return _read_manifest(spark, manifest_path) is not None
 
 
 def select_current_report(manifest: DataFrame, fallback_path: str | None = None,

@@ -18,7 +18,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from adlake.plans import importer
 from adlake.schema import QUEUE_SCHEMA
-from adlake.session import path_exists
 from adlake.sources import history as store
 from adlake.sources import workbook
 
@@ -84,7 +83,7 @@ def history_sources(spark: SparkSession, history_path: str, manifest_path: str,
     read-only history under the store."""
     stored = store.scan_history(spark, history_path, base=base, reconcile=False)
     counts = stored.groupBy("report_date").agg(F.count(F.lit(1)).alias("n_rows"))
-    if not path_exists(spark, manifest_path):  # no file has arrived yet
+    if not importer.has_committed_runs(spark, manifest_path):  # no file imported yet
         return counts.select("report_date", F.lit(None).cast("long").alias("file_id"), "n_rows")
     imported = (importer.read_manifest(spark, manifest_path)
                 .filter(F.col("status") == importer.IMPORTED).select("report_date", "file_id"))

@@ -143,3 +143,16 @@ def test_current_report_falls_back_only_without_an_import(spark, scratch):
     assert [(r["file_id"], r["path"], r["report_date"]) for r in fallback] == [
         (None, "import_queue/manual.xlsx", day)]
     assert importer.select_current_report(nothing).count() == 0
+
+
+def test_a_run_that_dies_before_its_history_write_is_imported_again(spark, scratch):
+    queue, sheet_rows = _inputs(spark)
+    store = _seeded_store(spark, scratch)
+    manifest = os.path.join(scratch, "manifest")
+    # Simulate a crash: decisions staged, history never written, manifest not committed.
+    importer.import_manifest(queue, sheet_rows).write.parquet(os.path.join(manifest, "_pending", "run_id=1"))
+    result = {r["file_id"]: r["status"] for r in
+              importer.bulk_import(spark, queue, sheet_rows, store, manifest, run_id=2).collect()}
+    assert result == EXPECTED
+    assert history.scan_history(spark, store).filter(F.col("campaign_id") == "C3").count() == 1
+    assert not os.path.exists(os.path.join(manifest, "_pending", "run_id=2"))
