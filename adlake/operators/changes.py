@@ -29,7 +29,9 @@ def campaign_setting_changes(history: DataFrame) -> DataFrame:
     is used (ties broken on the remaining columns).
     """
     campaigns = history.filter((F.col("entity") == "Campaign") & F.col("campaign_id").isNotNull())
-    one_per_date = latest_rows(campaigns, ["campaign_id", "report_date"], date_col="report_date")
+    # One shuffle by campaign serves both windows (per date, then across dates).
+    one_per_date = latest_rows(campaigns.repartition("campaign_id"), ["campaign_id", "report_date"],
+                               date_col="report_date")
     by_date = Window.partitionBy("campaign_id").orderBy("report_date")
     with_prev = one_per_date.select(
         "campaign_id", "report_date",
@@ -62,7 +64,9 @@ def keyword_bid_changes(history: DataFrame) -> DataFrame:
     """
     targets = (history.filter(F.col("entity").isin("Keyword", "Product Targeting"))
                .select(*ENTITY_KEY, "report_date", "bid", *BID_METRICS))
-    one_per_date = latest_rows(targets, [*ENTITY_KEY, "report_date"], date_col="report_date")
+    # One shuffle by target serves both windows (per date, then across dates).
+    one_per_date = latest_rows(targets.repartition(*ENTITY_KEY), [*ENTITY_KEY, "report_date"],
+                               date_col="report_date")
     by_date = Window.partitionBy(*ENTITY_KEY).orderBy("report_date")
     previous = [F.lag(c).over(by_date).alias(f"previous_{c}") for c in ["report_date", "bid", *BID_METRICS]]
     with_prev = one_per_date.select(*ENTITY_KEY, "report_date", "bid", *BID_METRICS, *previous)
