@@ -65,3 +65,21 @@ def test_latest_state_stream_never_goes_back_in_time(spark, data_root, scratch):
     for r in newest:
         assert got[tuple(r[c] for c in ["entity", "campaign_id", "ad_group_id", "keyword_id",
                                         "product_targeting_id"])][0] == r["report_date"]
+
+
+def test_label_count_stream_matches_batch_counts_after_a_restart(spark, data_root, scratch):
+    from adlake.operators import labels
+    staging, landing = os.path.join(scratch, "staging"), os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    all_rows = spark.read.parquet(os.path.join(data_root, "sf0.001", "snapshot_rows.parquet"))
+    dates = sorted({r[0] for r in all_rows.select("report_date").distinct().collect()})
+    _land(spark, data_root, staging, dates)
+    names = [f"part{i}" for i in range(len(dates))]
+    sink, cp = os.path.join(scratch, "sink"), os.path.join(scratch, "cp")
+    for chunk in (names[::2], names[1::2]):  # every other date first, the rest after a restart
+        _move_into(staging, landing, chunk)
+        stream.run_to_completion(stream.start_recommendation_counts(
+            stream.snapshot_stream(spark, landing, max_files_per_trigger=5), sink, cp))
+    got = sorted(tuple(r) for r in spark.read.parquet(sink).collect())
+    want = sorted(tuple(r) for r in labels.recommendation_counts_by_date(all_rows).collect())
+    assert got == want
