@@ -84,3 +84,16 @@ def test_only_discovered_files_are_scanned(spark):
     s = _sheet(spark, 1, ["Entity"], ["Campaign"]).unionByName(_sheet(spark, 3, ["Entity"], ["Keyword"]))
     got = [(r["file_id"], r["entity"]) for r in sheets.scan_workbooks(s, q).collect()]
     assert got == [(3, "Keyword")]
+
+
+def test_minimal_sheet_pads_every_missing_column(spark):
+    q = _queue(spark, ["sp_20260401.xlsx"])
+    s = _sheet(spark, 1, ["Product", "Entity", "Campaign ID", "Clicks"],
+               ["Sponsored Products", "Campaign", "1.458999e10", "112"])
+    row = sheets.scan_workbooks(s, q).collect()[0].asDict()
+    assert row["campaign_id"] == "14589990000" and row["clicks"] == 112
+    report_columns = {k: v for k, v in row.items() if k not in ("file_id", "row_num", "extras")}
+    assert len(report_columns) == 37
+    assert sum(v is None for v in report_columns.values()) == 33
+    missing = {r["column_name"] for r in sheets.pad_missing_columns(sheets.report_sheet_rows(s, q)).collect()}
+    assert len(missing) == 34 and "Report Date" in missing
