@@ -22,6 +22,13 @@ from adlake.operators import oracle_sql as sql
 from adlake.schema import BIDDABLE_ENTITIES, ENTITY_KEY, HISTORY_COLUMNS, KEYWORD_KEY
 
 
+# The same keys with the most selective column first.  The sort that feeds each
+# window compares its first key through a cheap prefix, and a high-cardinality
+# first key settles most comparisons there; the grouping itself is unchanged.
+ENTITY_SORT_KEYS = ["ad_group_id", "keyword_id", "product_targeting_id", "campaign_id", "entity"]
+KEYWORD_SORT_KEYS = ["keyword_id", "ad_group_id", "campaign_id"]
+
+
 def _tiebreak(columns: Sequence[str]) -> list[Column]:
     return [F.col(c).asc_nulls_first() for c in columns]
 
@@ -50,12 +57,12 @@ def latest_entity_state(history: DataFrame) -> DataFrame:
 
     Sibling product ads of one ad group share a key and collapse into one row.
     """
-    return latest_rows(history, ENTITY_KEY).select(*HISTORY_COLUMNS)
+    return latest_rows(history, ENTITY_SORT_KEYS).select(*HISTORY_COLUMNS)
 
 
 def latest_keyword_state(history: DataFrame) -> DataFrame:
     """Newest whole row of every keyword (campaign, ad group, keyword ID)."""
-    return latest_rows(keyword_scope(history), KEYWORD_KEY).select(*HISTORY_COLUMNS)
+    return latest_rows(keyword_scope(history), KEYWORD_SORT_KEYS).select(*HISTORY_COLUMNS)
 
 
 # Columns the keyword classes read, and those the keyword detail rows show.
@@ -71,7 +78,7 @@ def latest_keyword_rows(history: DataFrame, columns: Sequence[str]) -> DataFrame
     for a deterministic answer in those columns and lets the scan read just them.
     """
     narrow = keyword_scope(history).select(*KEYWORD_KEY, "report_date", *columns)
-    return latest_rows(narrow, KEYWORD_KEY)
+    return latest_rows(narrow, KEYWORD_SORT_KEYS)
 
 
 def _latest_name(history: DataFrame, id_col: str, name_col: str) -> DataFrame:
