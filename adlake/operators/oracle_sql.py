@@ -43,11 +43,14 @@ def cents(col: str) -> str:
 
 
 def with_metrics(source: str) -> str:
-    """``source`` plus spend_c, sales_c (cents) and the lenient ratios ctr, cr, acos."""
+    """``source`` plus spend_c, sales_c (cents) and the lenient ratios ctr, cr, acos.
+
+    ACoS divides whole cents, so the double is the correctly rounded exact quotient.
+    """
     return f"""(SELECT *,
         CASE WHEN impressions > 0 THEN clicks / impressions END AS ctr,
         CASE WHEN clicks > 0 THEN orders / clicks END AS cr,
-        CASE WHEN sales_c > 0 THEN spend_c::DOUBLE / sales_c::DOUBLE END AS acos
+        CASE WHEN sales_c > 0 THEN CAST(spend_c * 100 AS BIGINT) / CAST(sales_c * 100 AS BIGINT) END AS acos
       FROM (SELECT *, {cents('spend')} AS spend_c, {cents('sales')} AS sales_c FROM {source}))"""
 
 
