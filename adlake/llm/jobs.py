@@ -11,8 +11,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adlake.llm.bpe import encode_documents
+from adlake.llm.chat_template import conversation_digests, format_conversations
 from adlake.llm.exact_copies import copy_groups
+from adlake.llm.licences import find_licences
 from adlake.llm.mixture import mix
+from adlake.llm.quality_classifier import classify
 from adlake.llm.quality_rules import apply_rules
 from adlake.llm.sharding import assign_shards
 
@@ -33,6 +37,15 @@ def exact_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return copy_groups(table(spark, tables_dir, "documents"))
 
 
+def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of every document's tokens and of the text they decode to."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return (encode_documents(table(spark, tables_dir, "documents"), vocabulary)
+            .select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                    F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
+                    F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256")))
+
+
 def host_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's rule measures and whether it is kept, given its host's record."""
     return apply_rules(table(spark, tables_dir, "documents")).drop("host")
@@ -42,3 +55,18 @@ def weighted_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of every document a weighted mix of sources takes."""
     return (mix(table(spark, tables_dir, "documents"))
             .select("doc_id", "size", "source_size", "target", "taken", "source", "copies"))
+
+
+def licence_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licences that documents declare, with the best match's similarity."""
+    return find_licences(table(spark, tables_dir, "documents"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's quality, from its text and its site, and whether it is kept."""
+    return classify(table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels"))
+
+
+def formatted_conversation_digests(conversations: DataFrame) -> DataFrame:
+    """Digests of the turns and of the trained-on text, read back from formatted conversations."""
+    return conversation_digests(format_conversations(conversations))

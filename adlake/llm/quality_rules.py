@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adlake.llm.rows import saved
+from adlake.llm.rows import beta_prior, saved
 
 SYMBOLS = b"#*$%&|<>"
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -56,13 +56,9 @@ def _measure_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 def host_rates(measured: DataFrame) -> DataFrame:
     """Per host: documents, failures, and the failure rate shrunk by a beta prior over all hosts."""
-    hosts = measured.groupBy("host").agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("base_failed").cast("long")).alias("failed"))
-    rate = F.col("failed") / F.col("n")
-    m = hosts.agg(F.sum("failed") / F.sum("n"), F.var_samp(rate), F.avg(1 / F.col("n"))).first()  # one row
-    mean, spread, inverse = (float(x) if x is not None else 0.0 for x in m)
-    within = mean * (1 - mean)
-    between = max(spread - within * inverse, 1e-6)
-    strength = max(within / between - 1, 1.0)  # as many documents as the prior counts for
+    hosts = measured.groupBy("host").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.col("base_failed").cast("long")).alias("failed"))
+    mean, strength = beta_prior(hosts, "failed", "n")
     return hosts.withColumn("rate", (F.col("failed") + mean * strength) / (F.col("n") + strength))
 
 

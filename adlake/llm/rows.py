@@ -43,3 +43,16 @@ def running_total(rows: DataFrame, group: str, order: str, value: str, tie: str,
     return (ranged.join(starts, [group, "_range"])
             .withColumn("before", F.col("_start") + F.coalesce(F.sum(value).over(inside), F.lit(0)))
             .drop("_range", "_start"))
+
+
+def beta_prior(groups: DataFrame, hits: str, size: str) -> tuple[float, float]:
+    """Mean of the groups' rates, and how many rows a beta prior around it counts for.
+
+    By moments: what the rates differ more than chance explains is real spread, and the
+    wider it is, the less the prior counts.
+    """
+    rate = F.col(hits) / F.col(size)
+    found = groups.agg(F.sum(hits) / F.sum(size), F.var_samp(rate), F.avg(1 / F.col(size))).first()  # one row
+    mean, spread, inverse = (float(v) if v is not None else 0.0 for v in found)
+    within = mean * (1 - mean)
+    return mean, max(within / max(spread - within * inverse, 1e-6) - 1, 1.0)
