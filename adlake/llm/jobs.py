@@ -16,6 +16,7 @@ from adlake.llm.chat_template import conversation_digests, format_conversations
 from adlake.llm.exact_copies import copy_groups
 from adlake.llm.licences import find_licences
 from adlake.llm.mixture import mix
+from adlake.llm.near_duplicates import near_duplicate_groups
 from adlake.llm.quality_classifier import classify
 from adlake.llm.quality_rules import apply_rules
 from adlake.llm.sharding import assign_shards
@@ -70,3 +71,8 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def formatted_conversation_digests(conversations: DataFrame) -> DataFrame:
     """Digests of the turns and of the trained-on text, read back from formatted conversations."""
     return conversation_digests(format_conversations(conversations))
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with the group of near copies it belongs to."""
+    return near_duplicate_groups(table(spark, tables_dir, "documents"))
