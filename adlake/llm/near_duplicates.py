@@ -199,7 +199,8 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, width: int = 5) ->
         mixed = (lists.join(groups, "node").groupBy("token")
                  .agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high").select("token"))
         pairs = (rows.join(mixed, "token").select("token", "place", "node", "n", "lists", "component", "signature")
-                 .repartition("token").sortWithinPartitions("token")
+                 # By a hash of its own: the join's partitions may have been split where they were skewed.
+                 .repartition(F.xxhash64("token")).sortWithinPartitions("token")
                  .mapInArrow(list_pairs(percent, step), "a long, b long").distinct())
         new = saved(compare(pairs, full, percent), f"near-links-{step}")
         links = new if links is None else links.unionByName(new)
