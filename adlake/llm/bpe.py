@@ -25,13 +25,13 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Texts handed on at a time, in bytes, and words remembered by each task.
-SLICE_BYTES = 4 << 20
+from adlake.llm.rows import slices
+
+#: Words remembered by each task.
 REMEMBERED_WORDS = 1 << 18
 
 
@@ -206,20 +206,11 @@ class Decoder:
         yield state.decode(b"", final=True)
 
 
-def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Cut a batch into runs of rows of about SLICE_BYTES of text."""
-    sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False)
-    cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // SLICE_BYTES)) + 1 if len(sizes) else []
-    for start, end in zip([0, *cuts], [*cuts, len(sizes)]):
-        if end > start:
-            yield batch.slice(start, end - start)
-
-
 def _round_trip(spec_text: str, plain: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         spec = json.loads(spec_text)
         encoder, decoder = Encoder(spec), Decoder(spec, plain)
-        for part in chain.from_iterable(map(_slices, batches)):
+        for part in slices(batches):
             flat, offsets, texts = array("i"), [0], []
             for text in part.column("text"):
                 flat.extend(encoder.encode(text.as_py() or ""))

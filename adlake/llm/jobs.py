@@ -19,6 +19,7 @@ from adlake.llm.mixture import mix
 from adlake.llm.near_duplicates import near_duplicate_groups
 from adlake.llm.quality_classifier import classify
 from adlake.llm.quality_rules import apply_rules
+from adlake.llm.repeated_passages import repeat_report
 from adlake.llm.sharding import assign_shards
 
 
@@ -26,6 +27,11 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(tables_dir, f"{name}.parquet"))
 
 
+def vocabulary_file(folder: str | None = None) -> str:
+    """The BPE vocabulary in ``folder``, or in the one that TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents dealt to 40 shards of equal row counts, copies of a text together."""
     return (assign_shards(table(spark, tables_dir, "documents"), shards=40)
@@ -40,8 +46,7 @@ def exact_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of every document's tokens and of the text they decode to."""
-    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return (encode_documents(table(spark, tables_dir, "documents"), vocabulary)
+    return (encode_documents(table(spark, tables_dir, "documents"), vocabulary_file())
             .select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                     F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
                     F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256")))
@@ -76,3 +81,8 @@ def formatted_conversation_digests(conversations: DataFrame) -> DataFrame:
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with the group of near copies it belongs to."""
     return near_duplicate_groups(table(spark, tables_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document earlier documents already have, and a digest of the rest."""
+    return repeat_report(table(spark, tables_dir, "documents"))

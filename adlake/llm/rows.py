@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -56,3 +61,13 @@ def beta_prior(groups: DataFrame, hits: str, size: str) -> tuple[float, float]:
     mean, spread, inverse = (float(v) if v is not None else 0.0 for v in found)
     within = mean * (1 - mean)
     return mean, max(within / max(spread - within * inverse, 1e-6) - 1, 1.0)
+
+
+def slices(batches: Iterator[pa.RecordBatch], size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """Cut batches into runs of rows with about ``size`` bytes of text."""
+    for batch in batches:
+        lengths = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False)
+        cuts = np.flatnonzero(np.diff(np.cumsum(lengths, dtype=np.int64) // size)) + 1
+        for start, end in zip([0, *cuts], [*cuts, len(lengths)]):
+            if end > start:
+                yield batch.slice(start, end - start)
