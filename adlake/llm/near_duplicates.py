@@ -23,7 +23,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adlake.llm.components import components
@@ -151,30 +151,22 @@ def list_pairs(percent: int, step: str) -> Callable[[Batches], Batches]:
     return run
 
 
-def compare(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets reach the threshold."""
+def compare(pairs: DataFrame, texts: DataFrame, percent: int, width: int) -> DataFrame:
+    """The pairs (a, b) whose sets reach the threshold.
+
+    Texts are sent rather than their sets of hashes, which are larger.
+    """
     def run(batches: Batches) -> Batches:
+        shingler = Shingler(width)
         for batch in batches:
             keep = []
-            for x, y in zip(batch.column("set_a"), batch.column("set_b")):
-                x, y = np.frombuffer(x.as_py(), np.uint64), np.frombuffer(y.as_py(), np.uint64)
+            for x, y in zip(shingler.sets(batch.column("text_a")), shingler.sets(batch.column("text_b"))):
                 shared = len(x) + len(y) - len(np.union1d(x, y))
                 keep.append(100 * shared >= percent * (len(x) + len(y) - shared))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-    return (pairs.join(sets.select(F.col("node").alias("a"), F.col("set").alias("set_a")), "a")
-            .join(sets.select(F.col("node").alias("b"), F.col("set").alias("set_b")), "b")
-            .select("a", "b", "set_a", "set_b").mapInArrow(run, "a long, b long"))
-
-
-def shingle_sets(docs: DataFrame, width: int) -> DataFrame:
-    """One row per document: node, set (its sorted shingle hashes)."""
-    def run(batches: Batches) -> Batches:
-        shingler = Shingler(width)
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array([s.tobytes() for s in shingler.sets(batch.column("text"))], pa.binary())],
-                names=["node", "set"])
-    return _texts(docs).mapInArrow(run, "node long, set binary")
+    return (pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
+            .join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
+            .select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long"))
 
 
 def near_duplicate_groups(docs: DataFrame, percent: int = 80, width: int = 5) -> DataFrame:
@@ -184,28 +176,29 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, width: int = 5) ->
     sets = (found.filter("n_shingles > 0").groupBy(*key).agg(F.min("doc_id").alias("node")))
     members = saved(found.select("doc_id", *key).join(sets, key, "left")
                     .select("doc_id", "n_shingles", F.coalesce("node", "doc_id").alias("node")), "near-members")
-    one_each = found.join(members.filter("doc_id = node").select("doc_id").distinct(), "doc_id", "left_semi")
-    tokens = one_each.select(F.col("doc_id").alias("node"), F.posexplode("prefix").alias("place", "token")).distinct()
-    shared = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("size")).filter("size > 1").select("token")
-    lists = saved(tokens.join(shared, "token"), "near-lists")
+    one_each = (found.join(members.filter("doc_id = node").select("doc_id").distinct(), "doc_id", "left_semi")
+                .dropDuplicates(["doc_id"]).withColumnRenamed("doc_id", "node"))
+    met = F.count(F.lit(1)).over(Window.partitionBy("token"))
+    lists = saved(one_each.select("node", F.posexplode("prefix").alias("place", "token"))
+                  .withColumn("met", met).filter("met > 1"), "near-lists")
     nodes = saved(lists.groupBy("node").agg(F.count(F.lit(1)).alias("lists"))
-                  .join(one_each.select(F.col("doc_id").alias("node"), F.col("n_shingles").alias("n"), "signature")
-                        .dropDuplicates(["node"]), "node"), "near-nodes")
-    full = saved(shingle_sets(docs.join(nodes.select(F.col("node").alias("doc_id")), "doc_id", "left_semi"), width)
-                 .dropDuplicates(["node"]), "near-sets")
+                  .join(one_each.select("node", F.col("n_shingles").alias("n"), "signature"), "node"), "near-nodes")
+    texts = saved(_texts(docs).withColumnRenamed("doc_id", "node").join(nodes.select("node"), "node", "left_semi")
+                  .dropDuplicates(["node"]), "near-texts")
     links, groups = None, nodes.select("node", F.col("node").alias("component"))
     for step in ("hub", "best", "all"):
-        rows = lists.join(nodes.join(groups, "node"), "node")
-        mixed = (lists.join(groups, "node").groupBy("token")
-                 .agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high").select("token"))
-        pairs = (rows.join(mixed, "token").select("token", "place", "node", "n", "lists", "component", "signature")
+        # Two members of a list have met in the first step.
+        placed = (lists if step == "hub" else lists.filter("met > 2")).join(groups, "node")
+        mixed = (placed.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+                 .filter("low < high").select("token"))
+        pairs = (placed.join(mixed, "token").join(nodes, "node")
+                 .select("token", "place", "node", "n", "lists", "component", "signature")
                  # By a hash of its own: the join's partitions may have been split where they were skewed.
                  .repartition(F.xxhash64("token")).sortWithinPartitions("token")
                  .mapInArrow(list_pairs(percent, step), "a long, b long").distinct())
-        new = saved(compare(pairs, full, percent), f"near-links-{step}")
+        new = saved(compare(saved(pairs, f"near-pairs-{step}"), texts, percent, width), f"near-links-{step}")
         links = new if links is None else links.unionByName(new)
-        linked = components(links)
-        groups = saved(nodes.select("node").join(linked, "node", "left")
+        groups = saved(nodes.select("node").join(components(links), "node", "left")
                        .select("node", F.coalesce("component", "node").alias("component")), "near-groups")
     return (members.join(groups, "node", "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "node").alias("component_id")))

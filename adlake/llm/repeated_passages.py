@@ -79,7 +79,8 @@ def _gather(batches: Batches, handle: Callable[[int, list[dict]], Batches]) -> B
     """Hand on the rows of one part at a time; they arrive sorted by part."""
     part, rows = None, []
     for batch in batches:
-        for row in batch.to_pylist():
+        for i in range(batch.num_rows):
+            row = {name: batch.column(name)[i].as_py() for name in batch.schema.names}
             if row["part"] != part:
                 if rows:
                     yield from handle(part, rows)
@@ -121,7 +122,7 @@ def shared_anchors(batches: Batches) -> Batches:
     return _gather(batches, handle)
 
 
-def send_passages(parts: int, length: int) -> Callable[[Batches], Batches]:
+def send_passages(anchor_parts: int, parts: int, length: int) -> Callable[[Batches], Batches]:
     def run(batches: Batches) -> Batches:
         for batch in slices(batches):
             columns: list[list] = [[], [], [], []]  # part, id, start, passage
@@ -130,10 +131,10 @@ def send_passages(parts: int, length: int) -> Callable[[Batches], Batches]:
                 keys = anchors(data, length)
                 first, last = runs(keys)
                 keys = keys[first]
-                part = _part(keys, parts)
+                part, dealt = _part(keys, parts), _part(keys, anchor_parts)
                 known = np.concatenate([np.frombuffer(s["keys"], np.uint32).astype(np.int64) + (s["part"] << 32) for s in shared])
                 raw = data.tobytes()
-                for i in np.flatnonzero(np.isin(_low(keys).astype(np.int64) + (part << 32), known)):
+                for i in np.flatnonzero(np.isin(_low(keys).astype(np.int64) + (dealt << 32), known)):
                     for column, value in zip(columns, (part[i], doc, first[i], raw[first[i]:last[i] + length])):
                         column.append(value)
             rows = [(p, np.array([columns[1][j] for j in i], np.int64).tobytes(), np.array([columns[2][j] for j in i], np.int64).tobytes(),
@@ -222,23 +223,23 @@ def cut(batches: Batches) -> Batches:
             [("doc_id", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept", pa.binary()), ("kept_sha256", pa.string())]))
 
 
-def cut_repeats(docs: DataFrame, length: int = 50, part_bytes: int = 8 << 20) -> DataFrame:
+def cut_repeats(docs: DataFrame, length: int = 50, part_bytes: int = 1 << 19) -> DataFrame:
     """The documents with something to cut: doc_id, n_removed, n_spans, kept (bytes), kept_sha256."""
     if length < 2 * ANCHOR:
         raise ValueError(f"length must be at least {2 * ANCHOR}")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text")).filter(
         F.col("doc_id").isNotNull() & (F.octet_length("text") >= length))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = 1 + size // part_bytes
+    parts, anchor_parts = 1 + size // part_bytes, 1 + size // (16 * part_bytes)  # anchors take less room
 
     def by_part(rows: DataFrame) -> DataFrame:
-        return rows.repartition(parts, "part").sortWithinPartitions("part")
+        return rows.repartition("part").sortWithinPartitions("part")
 
-    shared = (by_part(texts.mapInArrow(send_anchors(parts, length), "part long, ids binary, keys binary"))
+    shared = (by_part(texts.mapInArrow(send_anchors(anchor_parts, length), "part long, ids binary, keys binary"))
               .mapInArrow(shared_anchors, "doc_id long, part long, keys binary")
               .groupBy("doc_id").agg(F.collect_list(F.struct("part", "keys")).alias("shared")))
     close = saved(texts.join(shared, "doc_id"), "repeats-shared")
-    found = (by_part(close.mapInArrow(send_passages(parts, length), "part long, ids binary, starts binary, sizes binary, text binary"))
+    found = (by_part(close.mapInArrow(send_passages(anchor_parts, parts, length), "part long, ids binary, starts binary, sizes binary, text binary"))
              .mapInArrow(find_repeats(length), "doc_id long, spans binary")
              .groupBy("doc_id").agg(F.collect_list("spans").alias("found")))
     return (close.select("doc_id", "text").join(saved(found, "repeats-found"), "doc_id")
