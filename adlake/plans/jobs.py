@@ -320,10 +320,15 @@ def run_daily_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Streaming ---------------------------------------------------------------------------------
 
+def _landed(tables_dir: str, name: str) -> str:
+    """A table as a stream's path, whether it is stored as one file or as a folder of parts."""
+    return f"{table_path(tables_dir, name)}*"
+
+
 def streaming_daily_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = work_dir(spark, "stream-trend")
     sink = os.path.join(work, "trend")
-    rows = stream.snapshot_stream(spark, tables_dir, "snapshot_rows.parquet")
+    rows = stream.snapshot_stream(spark, _landed(tables_dir, "snapshot_rows"))
     stream.run_to_completion(stream.start_daily_trend(rows, sink, os.path.join(work, "checkpoint")))
     return stream.read_daily_trend(spark, sink)
 
@@ -331,7 +336,7 @@ def streaming_daily_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
 def streaming_recommendation_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = work_dir(spark, "stream-labels")
     sink = os.path.join(work, "counts")
-    rows = stream.snapshot_stream(spark, tables_dir, "snapshot_rows.parquet")
+    rows = stream.snapshot_stream(spark, _landed(tables_dir, "snapshot_rows"))
     stream.run_to_completion(stream.start_recommendation_counts(rows, sink, os.path.join(work, "checkpoint")))
     return spark.read.parquet(sink)
 
@@ -339,7 +344,7 @@ def streaming_recommendation_counts(spark: SparkSession, tables_dir: str) -> Dat
 def streaming_latest_entity_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = work_dir(spark, "stream-latest")
     sink = os.path.join(work, "latest")
-    rows = stream.snapshot_stream(spark, tables_dir, "snapshot_rows.parquet")
+    rows = stream.snapshot_stream(spark, _landed(tables_dir, "snapshot_rows"))
     stream.run_to_completion(stream.start_latest_entity_state(rows, sink, os.path.join(work, "checkpoint")))
     return stream.read_latest_entity_state(spark, sink)
 
@@ -347,7 +352,7 @@ def streaming_latest_entity_state(spark: SparkSession, tables_dir: str) -> DataF
 def incremental_import(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = work_dir(spark, "incremental")
     history_path, manifest_path = os.path.join(work, "history"), os.path.join(work, "manifest")
-    listing = incremental.listing_stream(spark, tables_dir, "queue_files.parquet")
+    listing = incremental.listing_stream(spark, _landed(tables_dir, "queue_files"))
     stream.run_to_completion(incremental.start_incremental_import(
         listing, sheet_rows(spark, tables_dir), history_path, manifest_path,
         os.path.join(work, "checkpoint")))

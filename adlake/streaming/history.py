@@ -33,10 +33,10 @@ from adlake.schema import ENTITY_KEY, HISTORY_SCHEMA
 LATEST_METRICS = ["impressions", "clicks", "orders", "spend", "sales"]
 
 
-def snapshot_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
+def snapshot_stream(spark: SparkSession, folder: str,
                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """Snapshot rows of the Parquet files landing in ``folder`` (names matching ``file_glob``)."""
-    reader = spark.readStream.schema(HISTORY_SCHEMA).option("pathGlobFilter", file_glob)
+    """Snapshot rows of the Parquet files landing in ``folder``."""
+    reader = spark.readStream.schema(HISTORY_SCHEMA).option("pathGlobFilter", "*.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)

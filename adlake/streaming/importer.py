@@ -22,10 +22,10 @@ from adlake.sources import history as store
 from adlake.sources import workbook
 
 
-def listing_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
+def listing_stream(spark: SparkSession, folder: str,
                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Listing rows from the Parquet files landing in ``folder``, oldest files first."""
-    reader = spark.readStream.schema(QUEUE_SCHEMA).option("pathGlobFilter", file_glob)
+    reader = spark.readStream.schema(QUEUE_SCHEMA).option("pathGlobFilter", "*.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from adlake.operators import latest, trend
+from adlake.plans import jobs
 from adlake.streaming import history as stream
 
 
@@ -83,3 +85,14 @@ def test_label_count_stream_matches_batch_counts_after_a_restart(spark, data_roo
     got = sorted(tuple(r) for r in spark.read.parquet(sink).collect())
     want = sorted(tuple(r) for r in labels.recommendation_counts_by_date(all_rows).collect())
     assert got == want
+
+
+@pytest.mark.parametrize("job", ["streaming_daily_trend", "streaming_latest_entity_state",
+                                 "streaming_recommendation_counts", "incremental_import"])
+def test_streams_read_tables_stored_as_folders(spark, data_root, scratch, job):
+    """A table of several part files gives the same result as one file."""
+    given = os.path.join(data_root, "sf0.001")
+    for name in ("snapshot_rows", "queue_files", "sheet_rows"):
+        spark.read.parquet(f"{given}/{name}.parquet").repartition(3).write.parquet(f"{scratch}/{name}.parquet")
+    parts, whole = (getattr(jobs, job)(spark, folder).collect() for folder in (scratch, given))
+    assert len(whole) > 0 and sorted(map(str, parts)) == sorted(map(str, whole))
