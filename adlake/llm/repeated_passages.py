@@ -184,21 +184,31 @@ def find_repeats(length: int) -> Callable[[Batches], Batches]:
     """For each document, the stretches of a part's passages that earlier documents have."""
     def handle(part: int, rows: list[dict]) -> Batches:
         ids, starts, sizes = (_join(rows, c, np.int64) for c in ("ids", "starts", "sizes"))
-        rank = suffix_ranks(b"".join(r["text"] for r in rows), length)
-        ends = np.cumsum(sizes)
-        inside = np.arange(len(rank)) - np.repeat(ends - sizes, sizes)
-        whole = np.flatnonzero(inside <= np.repeat(sizes, sizes) - length)  # strings that end within their passage
-        owner = np.repeat(ids, sizes)[whole]
-        first = np.full(len(rank), np.iinfo(np.int64).max)
-        np.minimum.at(first, rank[whole], owner)
-        later = owner > first[rank[whole]]
-        owner, at = owner[later], (inside + np.repeat(starts, sizes))[whole][later]
-        found = []
-        for _, i in _by_group(owner):
-            places = np.sort(at[i])
-            cuts = np.flatnonzero(np.diff(places) > 1)
-            spans = np.stack([places[[0, *cuts + 1]], places[[*cuts, len(places) - 1]] + length])
-            found.append((int(owner[i[0]]), spans.tobytes()))
+        text, ends = b"".join(r["text"] for r in rows), np.cumsum(sizes)
+        rows.clear()
+        # Equal passages are ranked once: every copy after the earliest document's goes whole.
+        known: dict[bytes, int] = {}
+        which = np.array([known.setdefault(text[e - n:e], len(known)) for e, n in zip(ends.tolist(), sizes.tolist())])
+        earliest = np.full(len(known), np.iinfo(np.int64).max)
+        np.minimum.at(earliest, which, ids)
+        copy = ids > earliest[which]
+        spans = [np.stack([ids[copy], starts[copy], (starts + sizes)[copy]])]
+        lengths = np.array([len(p) for p in known])
+        rank = suffix_ranks(b"".join(known), length)
+        passage = np.repeat(np.arange(len(known)), lengths)
+        inside = np.arange(len(rank)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+        whole = np.flatnonzero(inside <= lengths[passage] - length)  # strings that end within their passage
+        passage, inside, rank = passage[whole], inside[whole], rank[whole]
+        first = np.full(len(text) + 1, np.iinfo(np.int64).max)
+        np.minimum.at(first, rank, earliest[passage])
+        later = earliest[passage] > first[rank]
+        places = {int(passage[later][i[0]]): inside[later][i] for _, i in _by_group(passage[later])}
+        for k in np.flatnonzero(~copy & np.isin(which, list(places))):
+            at = starts[k] + places[int(which[k])]
+            cuts = np.flatnonzero(np.diff(at) > 1)
+            spans.append(np.stack([np.full(len(cuts) + 1, ids[k]), at[[0, *cuts + 1]], at[[*cuts, len(at) - 1]] + length]))
+        owner, start, end = np.concatenate(spans, axis=1)
+        found = [(int(owner[i[0]]), np.stack([start[i], end[i]]).tobytes()) for _, i in _by_group(owner)]
         if found:
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*found)], names=["doc_id", "spans"])
     return lambda batches: _gather(batches, handle)
