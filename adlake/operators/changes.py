@@ -25,10 +25,10 @@ def campaign_setting_changes(history: DataFrame) -> DataFrame:
     from the same campaign's value on its previous report date: campaign_id,
     report_date, previous_report_date, setting, old_value, new_value (as text).
     A campaign's first snapshot has nothing to compare with.  When a date holds
-    several Campaign rows for one ID, the same row as in the latest-state views
-    is used (ties broken on the remaining columns).
+    several Campaign rows for one ID, ties are broken on the settings themselves.
     """
-    campaigns = history.filter((F.col("entity") == "Campaign") & F.col("campaign_id").isNotNull())
+    campaigns = (history.filter((F.col("entity") == "Campaign") & F.col("campaign_id").isNotNull())
+                 .select("campaign_id", "report_date", *TRACKED_SETTINGS))
     # One shuffle by campaign serves both windows (per date, then across dates).
     one_per_date = latest_rows(campaigns.repartition("campaign_id"), ["campaign_id", "report_date"],
                                date_col="report_date")
@@ -91,8 +91,7 @@ def entities_by_date(history: DataFrame) -> DataFrame:
 
 # DuckDB statements of what the queries above return ------------------------------
 
-_TIEBREAK = ", ".join(f"{c} ASC NULLS FIRST" for c in HISTORY_COLUMNS
-                      if c not in ("report_date", "campaign_id"))
+_TIEBREAK = ", ".join(f"{c} ASC NULLS FIRST" for c in TRACKED_SETTINGS)
 _SETTINGS_TEXT = ", ".join(f"CAST({c} AS VARCHAR) AS {c}" for c in TRACKED_SETTINGS)
 _PREVIOUS = ", ".join(f"lag({c}) OVER (PARTITION BY campaign_id ORDER BY report_date) AS prev_{c}"
                       for c in TRACKED_SETTINGS)

@@ -16,7 +16,6 @@ from __future__ import annotations
 
 import datetime
 import os
-import time
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,9 +23,10 @@ from pyspark.sql import functions as F
 from adlake.schema import REPORT_SHEET
 from adlake.session import path_exists, remove_own_output
 from adlake.sources import history as store
+from adlake.sources import workbook
 from adlake.sources.queue import (BAD_DATE, NO_DATE, REPORT_DATE_FROM_NAME_SQL, discover_reports,
                                   report_dates)
-from adlake.sources.sheets import REPORT_ROWS_SQL, scan_workbooks
+from adlake.sources.sheets import REPORT_ROWS_SQL, report_sheet_rows, scan_workbooks
 
 IMPORTED = "imported"
 SUPERSEDED = "superseded"
@@ -34,6 +34,11 @@ UNREADABLE = "unreadable"
 EMPTY = "empty"
 
 MANIFEST_COLUMNS = ["file_id", "path", "report_date", "status", "n_rows"]
+# As stored: one ``run_id=`` partition per run, numbered upwards; ``batch`` names the
+# stream's micro-batch that made the run, if any.
+ENTRY_SCHEMA = ("file_id bigint, path string, size_bytes bigint, modified_at timestamp, report_date date, "
+                "status string, n_rows bigint, batch string")
+STORED_SCHEMA = f"{ENTRY_SCHEMA}, run_id bigint"
 
 
 def _data_row_counts(sheets: DataFrame) -> DataFrame:
@@ -46,88 +51,103 @@ def import_manifest(queue: DataFrame, sheets: DataFrame,
                     earlier: DataFrame | None = None) -> DataFrame:
     """This run's manifest entries (see the module docstring).
 
-    ``earlier`` holds the entries of earlier runs.  A file already recorded with
-    the same path, size and modification time is not considered again, so a rerun
-    on the same queue imports nothing.  Earlier imported files still compete for
-    their date; one that loses to a newer file gets a new ``superseded`` entry.
+    ``earlier`` holds the entries of earlier runs.  A file whose newest entry has the
+    same path, size and modification time is not considered again, so a rerun on the
+    same queue imports nothing.  A known path with another size or time is a new
+    version: it is considered again and its old entry no longer counts.  Other files
+    imported earlier still compete for their date; one that loses to a newer file gets
+    a new ``superseded`` entry.
     """
     listing = queue.select("file_id", "path", "size_bytes", "modified_at", "sheet_names")
     discovered = discover_reports(queue).join(listing.select("file_id", "sheet_names"), "file_id")
     if earlier is not None:
-        seen = earlier.select("path", "size_bytes", "modified_at")
-        discovered = discovered.join(seen, ["path", "size_bytes", "modified_at"], "left_anti")
+        newest = _newest_entries(earlier)
+        discovered = discovered.join(newest.select("path", "size_bytes", "modified_at"),
+                                     ["path", "size_bytes", "modified_at"], "left_anti")
     dated = discovered.join(report_dates(discovered).select("file_id", "report_date",
                                                             F.col("status").alias("date_status")),
                             "file_id")
-    counted = dated.join(_data_row_counts(sheets), "file_id", "left")
+    considered = sheets.join(discovered.select("file_id"), "file_id", "left_semi")
+    counted = dated.join(_data_row_counts(considered), "file_id", "left")
     readable = F.coalesce(F.array_contains("sheet_names", REPORT_SHEET), F.lit(False))
     n = F.coalesce(F.col("data_rows"), F.lit(0)).cast("long")
     first_status = (F.when(F.col("date_status") == NO_DATE, NO_DATE)
                     .when(F.col("date_status") == BAD_DATE, BAD_DATE)
                     .when(~readable, UNREADABLE)
                     .when(n == 0, EMPTY))
-    candidates = counted.select("file_id", "path", "size_bytes", "modified_at",
-                                F.when(F.col("date_status") == "ok", F.col("report_date"))
-                                .alias("report_date"),
-                                first_status.alias("status"), n.alias("n_rows"),
-                                F.lit(False).alias("_earlier"))
+    columns = ["file_id", "path", "size_bytes", "modified_at", "report_date", "status", "n_rows"]
+    found = counted.select("file_id", "path", "size_bytes", "modified_at",
+                           F.when(F.col("date_status") == "ok", F.col("report_date")).alias("report_date"),
+                           first_status.alias("status"), n.alias("n_rows"))
+    failed = found.filter(F.col("status").isNotNull()).withColumn("n_rows", F.lit(0).cast("long"))
+    competing = found.filter(F.col("status").isNull()).withColumn("_earlier", F.lit(False))
     if earlier is not None:
-        kept = (_newest_entries(earlier).filter(F.col("status") == IMPORTED)
-                .select("file_id", "path", "size_bytes", "modified_at", "report_date",
-                        F.lit(None).cast("string").alias("status"), "n_rows",
-                        F.lit(True).alias("_earlier")))
-        candidates = candidates.unionByName(kept)
-    # Files per report date are few, so this window is small.
-    competing = F.col("status").isNull()
-    newest_first = Window.partitionBy("report_date", competing) \
-        .orderBy(F.col("modified_at").desc(), F.col("path").desc())
-    decided = candidates.withColumn(
-        "status", F.coalesce(F.col("status"),
-                             F.when(F.row_number().over(newest_first) == 1, IMPORTED)
-                             .otherwise(SUPERSEDED)))
-    entries = decided.filter(~F.col("_earlier") | (F.col("status") == SUPERSEDED))
-    return entries.select("file_id", "path", "size_bytes", "modified_at", "report_date", "status",
-                          F.when(F.col("status").isin(IMPORTED, SUPERSEDED), F.col("n_rows"))
-                          .otherwise(F.lit(0)).cast("long").alias("n_rows"))
+        kept = newest.filter(F.col("status") == IMPORTED).join(discovered.select("path"), "path", "left_anti")
+        competing = competing.unionByName(kept.select(*columns).withColumn("_earlier", F.lit(True)))
+    newest_first = Window.partitionBy("report_date").orderBy(F.col("modified_at").desc(), F.col("path").desc())
+    decided = competing.withColumn(
+        "status", F.when(F.row_number().over(newest_first) == 1, IMPORTED).otherwise(SUPERSEDED))
+    changed = decided.filter(~F.col("_earlier") | (F.col("status") == SUPERSEDED))
+    return failed.select(*columns).unionByName(changed.select(*columns))
 
 
 def imported_rows(queue: DataFrame, sheets: DataFrame, entries: DataFrame) -> DataFrame:
     """Typed report rows of the files a run imports, stamped with their report date."""
     imported = entries.filter(F.col("status") == IMPORTED).select("file_id", "report_date")
-    return scan_workbooks(sheets, queue).join(imported, "file_id").drop("file_id", "row_num", "extras")
+    rows = scan_workbooks(sheets, queue.join(imported.select("file_id"), "file_id", "left_semi"))
+    return rows.join(imported, "file_id").drop("file_id", "row_num", "extras")
 
 
 def bulk_import(spark: SparkSession, queue: DataFrame, sheets: DataFrame, history_path: str,
-                manifest_path: str, run_id: int | None = None) -> DataFrame:
+                manifest_path: str, batch: str | None = None) -> DataFrame:
     """Import every queued report into the history at ``history_path``.
 
     Imported rows replace their date as a whole; other dates are untouched.  This
-    run's entries are stored in the manifest dataset at ``manifest_path`` under
-    ``run_id`` (default: the current time in milliseconds; runs must use
-    increasing IDs) once its history write has succeeded.  Re-running the same
-    ``run_id`` recomputes the same decisions and rewrites the same output, so a
-    retried run is harmless.  Returns the newest entry of every file in the queue.
+    run's entries are stored in the manifest dataset at ``manifest_path``, under the
+    next free run number, once its history write has succeeded.  ``batch`` names a
+    stream's micro-batch; one that is already in the manifest changes nothing.  Runs on
+    one manifest must not overlap.  Returns the newest entry of every file in the queue.
     """
-    run_id = int(time.time() * 1000) if run_id is None else run_id
-    earlier = _read_manifest(spark, manifest_path)
-    if earlier is not None:
-        earlier = earlier.filter(F.col("run_id") < run_id)
-    entries = import_manifest(queue, sheets, earlier)
+    earlier = stored_entries(spark, manifest_path)
+    last, done = earlier.agg(F.max("run_id"), F.max(F.col("batch").eqNullSafe(batch))).first()
+    if batch is None or not done:
+        _run_import(spark, queue, sheets, history_path, manifest_path, batch, earlier,
+                    run_id=0 if last is None else last + 1)
+    return read_manifest(spark, manifest_path, discover_reports(queue).select("path"))
+
+
+def read_folder(spark: SparkSession, folder: str, manifest_path: str) -> tuple[DataFrame, DataFrame]:
+    """Queue and sheet rows of a folder of workbooks, for the import that ``manifest_path``
+    records.  Only new and changed workbooks are decoded."""
+    known = _newest_entries(stored_entries(spark, manifest_path)).select(
+        "path", F.col("size_bytes").alias("length"), F.col("modified_at").alias("modificationTime"))
+    return workbook.unpack(spark.read.format("binaryFile").load(folder), known)
+
+
+def import_folder(spark: SparkSession, folder: str, history_path: str, manifest_path: str) -> DataFrame:
+    """:func:`bulk_import` of the workbooks in ``folder``."""
+    return bulk_import(spark, *read_folder(spark, folder, manifest_path), history_path, manifest_path)
+
+
+def _run_import(spark: SparkSession, queue: DataFrame, sheets: DataFrame, history_path: str,
+                manifest_path: str, batch: str | None, earlier: DataFrame, run_id: int) -> None:
     # The decisions are materialised once, in a hidden pending folder, and drive the
     # history write; they become manifest entries only after that write succeeded,
     # so a run that dies in between is simply imported again by the next run.
     pending = os.path.join(manifest_path, "_pending", f"run_id={run_id}")
-    entries.write.mode("overwrite").parquet(pending)
-    decided = spark.read.parquet(pending)
-    store.write_history(imported_rows(queue, sheets, decided), history_path)
-    decided.write.mode("overwrite").parquet(os.path.join(manifest_path, f"run_id={run_id}"))
+    entries = import_manifest(queue, sheets, earlier if run_id else None)
+    entries.withColumn("batch", F.lit(batch).cast("string")).coalesce(1).write.mode("overwrite").parquet(pending)
+    decided = spark.read.schema(ENTRY_SCHEMA).parquet(pending)
+    if not decided.filter(F.col("status") == IMPORTED).isEmpty():
+        store.write_history(imported_rows(queue, sheets, decided), history_path)
+    if not decided.isEmpty():
+        decided.write.mode("overwrite").parquet(os.path.join(manifest_path, f"run_id={run_id}"))
     remove_own_output(spark, pending)
-    return read_manifest(spark, manifest_path, discover_reports(queue).select("path"))
 
 
 def read_manifest(spark: SparkSession, manifest_path: str, files: DataFrame | None = None) -> DataFrame:
     """The newest manifest entry per file path (optionally only for ``files``' paths)."""
-    newest = _newest_entries(spark.read.parquet(manifest_path))
+    newest = _newest_entries(stored_entries(spark, manifest_path))
     if files is not None:
         newest = newest.join(files, "path", "left_semi")
     return newest.select(*MANIFEST_COLUMNS)
@@ -139,21 +159,11 @@ def _newest_entries(entries: DataFrame) -> DataFrame:
     return entries.withColumn("_r", F.row_number().over(newest)).filter("_r = 1").drop("_r")
 
 
-def _read_manifest(spark: SparkSession, manifest_path: str) -> DataFrame | None:
-    """All committed manifest entries, or None before the first committed run."""
+def stored_entries(spark: SparkSession, manifest_path: str) -> DataFrame:
+    """All committed manifest entries; none before the first committed run."""
     if not path_exists(spark, manifest_path):
-        return None
-    try:
-        return spark.read.parquet(manifest_path)
-    except Exception as err:
-        if "UNABLE_TO_INFER_SCHEMA" in str(err):  # only a pending, uncommitted run so far
-            return None
-        raise
-
-
-def has_committed_runs(spark: SparkSession, manifest_path: str) -> bool:
-    """Whether any import run has committed entries to the manifest yet."""
-    return _read_manifest(spark, manifest_path) is not None
+        return spark.createDataFrame([], STORED_SCHEMA)
+    return spark.read.schema(STORED_SCHEMA).parquet(manifest_path)
 
 
 def select_current_report(manifest: DataFrame, fallback_path: str | None = None,
@@ -179,8 +189,9 @@ def stamp_report_date(queue: DataFrame, sheets: DataFrame,
     valid, else the run date (default today), replacing any date in the row."""
     dates = report_dates(discover_reports(queue)).select("file_id", "report_date", "status")
     fallback = F.lit(run_date) if run_date is not None else F.current_date()
-    rows = scan_workbooks(sheets, queue).select("file_id", "row_num")
-    return (rows.join(dates, "file_id", "left")
+    rows = report_sheet_rows(sheets, queue).select("file_id", "row_num")
+    with_header = rows.filter("row_num = 1").select("file_id")
+    return (rows.filter("row_num >= 2").join(with_header, "file_id", "left_semi").join(dates, "file_id", "left")
             .select("file_id", "row_num",
                     F.when(F.col("status") == "ok", F.col("report_date")).otherwise(fallback)
                     .alias("report_date")))

@@ -275,33 +275,25 @@ def scan_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.scan_history(spark, table_path(tables_dir, "snapshot_rows"))
 
 
-def _import_over_stored_history(spark: SparkSession, tables_dir: str) -> tuple[str, DataFrame]:
-    """Import the queue into a fresh store layered over the stored snapshots.
-
-    The stored snapshots stay read-only underneath (see ``history.scan_history``);
-    the store receives only the dates the import replaces.  Returns the store's
-    path and the import manifest.
-    """
-    work = work_dir(spark, "import")
-    history_path = os.path.join(work, "history")
-    manifest = importer.bulk_import(spark, queue_files(spark, tables_dir), sheet_rows(spark, tables_dir),
-                                    history_path, os.path.join(work, "manifest"))
-    return history_path, manifest
-
-
 def bulk_import(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _import_over_stored_history(spark, tables_dir)[1]
+    work = work_dir(spark, "import")
+    return importer.bulk_import(spark, queue_files(spark, tables_dir), sheet_rows(spark, tables_dir),
+                                os.path.join(work, "history"), os.path.join(work, "manifest"))
 
 
 def write_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    history_path, _ = _import_over_stored_history(spark, tables_dir)
-    stored = history.scan_history(spark, history_path, base=snapshot_rows(spark, tables_dir),
-                                  reconcile=False)
+    work = work_dir(spark, "snapshots")
+    history_path = os.path.join(work, "history")
+    history.write_history(snapshot_rows(spark, tables_dir), history_path)
+    importer.bulk_import(spark, queue_files(spark, tables_dir), sheet_rows(spark, tables_dir),
+                         history_path, os.path.join(work, "manifest"))
+    stored = history.scan_history(spark, history_path, reconcile=False)
     return stored.groupBy("report_date").agg(F.count(F.lit(1)).alias("n_rows"))
 
 
 def select_current_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return importer.select_current_report(_import_over_stored_history(spark, tables_dir)[1])
+    return importer.select_current_report(
+        importer.import_manifest(queue_files(spark, tables_dir), sheet_rows(spark, tables_dir)))
 
 
 # Daily report -----------------------------------------------------------------------------

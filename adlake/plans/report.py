@@ -70,6 +70,7 @@ def publish_tables(spark: SparkSession, history: DataFrame, current: DataFrame,
     # The detail rows carry each latest keyword's counters and cents, which is all
     # the lenient classes need.
     publish("class_counts", classify.class_summary_from_latest(detail))
+    remove_own_output(spark, detail_path)
     return spark.createDataFrame(published, PUBLISHED_SCHEMA)
 
 

@@ -8,22 +8,36 @@ conformed to the canonical type.
 
 from __future__ import annotations
 
+import io
 import json
-from collections import defaultdict
+import sys
+from functools import reduce
 
+import pyarrow.parquet as pq
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from adlake.schema import HISTORY_COLUMNS, HISTORY_SCHEMA
+from adlake.schema import (COUNTER_COLUMNS, HISTORY_SCHEMA, ID_COLUMNS, MONEY,
+                           MONEY_COLUMNS, RATIO_COLUMNS)
 from adlake.session import path_exists
+from adlake.sources.sheets import typed_cell
+
+# Ship this module's code with each task, so executors need no installed copy.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_CELL_COLUMNS = {*ID_COLUMNS, *COUNTER_COLUMNS, *MONEY_COLUMNS, *RATIO_COLUMNS}
 
 
 def conform(df: DataFrame, schema: T.StructType = HISTORY_SCHEMA) -> DataFrame:
     """Exactly the canonical columns with their canonical types.
 
-    Missing columns become typed nulls; a column stored with another type is cast
-    (a value that does not fit becomes null); other columns are dropped.
+    Missing columns become typed nulls.  An ID or number stored with another type is
+    read like a cell of a report sheet (a numeric ID gives its digits, '12.0' clicks
+    give 12); other columns are cast.  A value that does not fit becomes null.  Columns
+    that the schema lacks are dropped.
     """
     present = {f.name: f.dataType for f in df.schema.fields}
     out = []
@@ -32,6 +46,9 @@ def conform(df: DataFrame, schema: T.StructType = HISTORY_SCHEMA) -> DataFrame:
             out.append(F.lit(None).cast(field.dataType).alias(field.name))
         elif present[field.name] == field.dataType:
             out.append(F.col(field.name))
+        elif field.name in _CELL_COLUMNS and present[field.name] != MONEY:
+            value = typed_cell(field.name, F.col(field.name).cast("string"))
+            out.append(value.try_cast(field.dataType).alias(field.name))
         else:
             out.append(F.col(field.name).try_cast(field.dataType).alias(field.name))
     return df.select(*out)
@@ -41,9 +58,10 @@ def write_history(rows: DataFrame, path: str) -> None:
     """Store typed rows as the history at ``path``, replacing only the dates written.
 
     A write with no rows changes nothing.  Money is stored as double, like the
-    rest of the history.
+    rest of the history.  Rows are gathered by date first, so a date has few files;
+    large dates are split.
     """
-    (conform(rows).write.mode("overwrite")
+    (conform(rows).hint("rebalance", F.col("report_date")).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("report_date")
      .parquet(path))
@@ -53,9 +71,9 @@ def scan_history(spark: SparkSession, path: str, base: DataFrame | None = None,
                  reconcile: bool = True) -> DataFrame:
     """Every stored row once per stored copy, with canonical names and types.
 
-    Snapshots are combined by column name.  When every snapshot's types agree the
-    read is a single merged-schema scan; otherwise the snapshots are grouped by
-    schema, each group is conformed, and the groups are unioned.  An empty or
+    Snapshots are combined by column name.  When every file's types agree the read is
+    a single merged-schema scan; otherwise the files are grouped by schema, each group
+    is conformed, and the groups are unioned.  An empty or
     missing history gives zero rows with the canonical schema.
 
     ``reconcile=False`` skips reading every file's footer: use it for stores
@@ -101,28 +119,34 @@ def _is_missing(err: Exception) -> bool:
     return "PATH_NOT_FOUND" in text or "UNABLE_TO_INFER_SCHEMA" in text
 
 
+def _footer_schema(footer: bytes) -> str:
+    """The Spark schema, as JSON, that a Parquet file's last bytes declare."""
+    return from_arrow_schema(pq.read_schema(io.BytesIO(b"PAR1" + footer))).json()
+
+
+def file_schemas(spark: SparkSession, path: str) -> DataFrame:
+    """The schema (JSON) and path of every Parquet file under ``path``, read on the executors."""
+    size = F.conv(F.concat(*[F.hex(F.expr(f"substring(content, {i}, 1)")) for i in (-5, -6, -7, -8)]), 16, 10)
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet")
+             .option("recursiveFileLookup", "true").load(path))
+    footers = files.select("path", size.cast("int").alias("size"), "content").select(
+        "path", F.expr("substring(content, -(size + 8), size + 8)").alias("footer"))
+    return footers.select("path", F.udf(_footer_schema)("footer").alias("schema"))
+
+
 def _scan_by_schema_group(spark: SparkSession, path: str) -> DataFrame:
-    """Read snapshots grouped by their own schema, then union the conformed groups.
+    """Read the files grouped by their own schema, then union the conformed groups.
 
-    Only file listings and Parquet footers are read on the driver; the number of
-    groups is the number of distinct snapshot schemas, not the number of dates.
+    Plans grow with the number of distinct schemas, not with the number of files.
     """
-    files = spark.read.parquet(path).inputFiles()
-    partition_dirs = sorted({f.rsplit("/", 1)[0] for f in files})
-    groups: dict[str, list[str]] = defaultdict(list)
-    for d in partition_dirs:
-        groups[spark.read.parquet(d).schema.json()].append(d)
+    groups = file_schemas(spark, path).groupBy("schema").agg(F.collect_list("path").alias("files")).collect()
     parts = []
-    for schema_json, dirs in groups.items():
-        schema = T.StructType.fromJson(json.loads(schema_json))
-        df = spark.read.schema(schema).option("basePath", path).parquet(*dirs)
-        parts.append(conform(df))
-    result = parts[0]
-    for part in parts[1:]:
-        result = result.unionByName(part)
-    return result.select(*HISTORY_COLUMNS)
+    for group in groups:
+        schema = T.StructType.fromJson(json.loads(group["schema"]))
+        parts.append(conform(spark.read.schema(schema).option("basePath", path).parquet(*group["files"])))
+    return reduce(DataFrame.unionByName, parts)
 
 
 # DuckDB statement of what scan_history returns for a history table ----------------
 
-SCAN_HISTORY_SQL = f"SELECT {', '.join(HISTORY_COLUMNS)} FROM snapshot_rows"
+SCAN_HISTORY_SQL = f"SELECT {', '.join(HISTORY_SCHEMA.names)} FROM snapshot_rows"

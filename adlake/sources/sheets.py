@@ -6,11 +6,9 @@ to it by position.  Headers match the canonical report columns ignoring case,
 with no trimming.
 
 The header row of each file is reduced once to a *layout* (the position of
-every canonical column, the unknown headers and the ID columns).  The layout
-has one small row per file; it is broadcast to the data rows after counting
-the files against a fixed bound, and beyond that bound both sides are shuffled
-by file ID (a file's rows are bounded by the spreadsheet row limit).  Every
-cell is then typed with built-in expressions only.
+every canonical column, the unknown headers and the ID columns), one small row
+per file, which is joined to the file's data rows.  Every cell is then typed
+from its text with built-in expressions only.
 """
 
 from __future__ import annotations
@@ -43,17 +41,38 @@ def repair_id(text: Column) -> Column:
     """An identifier as exact digits, undoing spreadsheet number formatting.
 
     Text written with a decimal point or exponent ('1.458999E+10', '14589990000.0')
-    is read as a number, truncated toward zero and written as plain digits with
-    no sign; -1 means "no ID" and gives null.  Any other text, including leading
-    zeros ('007'), stays exactly as written.
+    is read as a number, truncated toward zero and written as plain digits, with
+    the sign of a negative number; -1 means "no ID" and gives null.  Any other
+    text, including leading zeros ('007'), stays exactly as written, and so does
+    an exponent of more than three digits, which no spreadsheet number has.
+
+    The decimal point is moved within the digits themselves, so neither rounding
+    nor a numeric type's range can change an ID.
     """
-    formatted = is_number(text) & text.rlike("[.eE]")
-    value = F.trim(text).try_cast("decimal(38,6)")
-    whole = F.when(value >= 0, F.floor(value)).otherwise(F.ceil(value))
-    digits = F.abs(whole).cast("string")
-    return (F.when(~formatted, text)
-            .when(whole == -1, F.lit(None).cast("string"))
-            .otherwise(digits))
+    formatted = is_number(text) & text.rlike("[.eE]") & ~text.rlike("[eE][+-]?[0-9]{4,} *$")
+    whole = F.regexp_extract(text, r"^ *[+-]?([0-9]*)", 1)
+    fraction = F.regexp_extract(text, r"\.([0-9]*)", 1)
+    exponent = F.coalesce(F.regexp_extract(text, r"[eE]([+-]?[0-9]+)", 1).try_cast("int"), F.lit(0))
+    kept = F.greatest(F.length(whole) + exponent, F.lit(0))
+    digits = F.regexp_replace(F.rpad(F.concat(whole, fraction), kept, "0"), "^0+", "")
+    number = (F.when(digits == "", "0")
+              .when(text.rlike("^ *-"), F.concat(F.lit("-"), digits)).otherwise(digits))
+    return F.when(~formatted, text).when(number != "-1", number)
+
+
+def typed_cell(column: str, text: Column) -> Column:
+    """The value of a report column read from its text; numbers are rounded once, half
+    away from zero, and text that is no number gives null in a numeric column."""
+    if column in ID_COLUMNS:
+        return repair_id(text)
+    number = F.when(is_number(text), F.trim(text))
+    if column in COUNTER_COLUMNS:
+        return number.try_cast("decimal(38,0)").try_cast("long")
+    if column in MONEY_COLUMNS:
+        return number.try_cast(MONEY)
+    if column in RATIO_COLUMNS:
+        return number.try_cast("double")
+    return text
 
 
 def is_id_header(header: Column) -> Column:
@@ -117,80 +136,20 @@ def sheet_layout(report_rows: DataFrame) -> DataFrame:
     return cells.groupBy("file_id").agg(pos.alias("pos"), extras.alias("extras"), ids.alias("ids"))
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Rows spread over all task slots when the input has fewer partitions than that.
-
-    Typing every cell is CPU work per row; a small input read as one Parquet row
-    group would otherwise run in one task.  Large inputs are already split by
-    the scan and are left as they are (no extra shuffle).
-    """
-    slots = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.rdd.getNumPartitions() < slots:
-        return rows.repartition(slots)
-    return rows
-
-
-# A layout row (column positions, unknown and ID headers of one file) stays well
-# under 4 KB, so this many files keep the broadcast layout table under ~80 MB.
-MAX_BROADCAST_LAYOUTS = 20_000
-
-
 def data_rows(report_rows: DataFrame) -> DataFrame:
-    """Data rows (row 2 and up) of report sheets, joined to their file's layout.
-
-    The layout table has one row per file.  It is broadcast only after counting
-    the files against MAX_BROADCAST_LAYOUTS; beyond that both sides are shuffled
-    by file ID (a file's rows are bounded by the spreadsheet row limit).  The
-    data rows themselves are never broadcast.
-    """
-    layout = sheet_layout(report_rows)
-    n_files = report_rows.filter(F.col("row_num") == 1).count()
-    rows = spread(report_rows.filter(F.col("row_num") >= 2).select("file_id", "row_num", "cells"))
-    if n_files <= MAX_BROADCAST_LAYOUTS:
-        return rows.join(F.broadcast(layout), "file_id", "inner")
-    return rows.hint("merge").join(layout, "file_id", "inner")
+    """Data rows (row 2 and up) of report sheets, joined to their file's layout."""
+    rows = report_rows.filter(F.col("row_num") >= 2).select("file_id", "row_num", "cells")
+    return rows.join(sheet_layout(report_rows), "file_id")
 
 
 def _cell(column: str) -> Column:
     return F.try_element_at(F.col("cells"), F.col(f"pos.{column}").cast("int"))
 
 
-def _numeric_columns(columns: list[str]) -> list[str]:
-    return [c for c in columns if c in ID_COLUMNS or c in COUNTER_COLUMNS or c in MONEY_COLUMNS
-            or c in RATIO_COLUMNS]
-
-
 def typed_columns(rows: DataFrame, columns: list[str], keep: list[str]) -> DataFrame:
-    """Type the cells of ``columns`` (read through each row's layout) in three steps.
-
-    Step one takes each cell's text, step two matches and parses every numeric
-    cell exactly once, step three derives the typed value.  Keeping the parse in
-    its own projection stops the optimizer from repeating it for each use.
-    """
+    """Type the cells of ``columns``, read through each row's layout."""
     texts = rows.select(*keep, *[_cell(c).alias(c) for c in columns])
-    parsed = texts.select(*keep, *columns, *[
-        F.when(is_number(F.col(c)), F.trim(F.col(c)).try_cast("decimal(38,10)")).alias(f"_n_{c}")
-        for c in _numeric_columns(columns)], *[
-        (is_number(F.col(c)) & F.col(c).rlike("[.eE]")).alias(f"_f_{c}")
-        for c in columns if c in ID_COLUMNS])
-    out = []
-    for c in columns:
-        text, number = F.col(c), F.col(f"_n_{c}")
-        if c in ID_COLUMNS:
-            whole = F.when(number >= 0, F.floor(number)).otherwise(F.ceil(number))
-            value = (F.when(~F.col(f"_f_{c}"), text)
-                     .when(whole == -1, F.lit(None).cast("string"))
-                     .otherwise(F.abs(whole).cast("string")))
-        elif c in COUNTER_COLUMNS:
-            value = F.round(number, 0).try_cast("long")
-        elif c in MONEY_COLUMNS:
-            value = F.round(number, 2).try_cast(MONEY)
-        elif c in RATIO_COLUMNS:
-            value = F.when(number.isNotNull(), F.trim(text).try_cast("double"))
-        else:
-            value = text
-        out.append(value.alias(c))
-    return parsed.select(*keep, *out)
+    return texts.select(*keep, *[typed_cell(c, F.col(c)).alias(c) for c in columns])
 
 
 def _extras_map() -> Column:
@@ -268,25 +227,25 @@ def _sql_is_number(c: str) -> str:
     return f"coalesce(regexp_full_match({c}, {_SQL_NUMBER}), false)"
 
 
-def _sql_decimal(c: str, scale: int = 10) -> str:
-    return f"(CASE WHEN {_sql_is_number(c)} THEN TRY_CAST(trim({c}) AS DECIMAL(38, {scale})) END)"
+def _sql_number(c: str, kind: str) -> str:
+    return f"(CASE WHEN {_sql_is_number(c)} THEN TRY_CAST(trim({c}) AS {kind}) END)"
 
 
 def _sql_repair_id(c: str) -> str:
-    whole = f"trunc({_sql_decimal(c, 6)})"
+    whole = f"trunc({_sql_number(c, 'DECIMAL(38, 12)')})"
     return (f"(CASE WHEN NOT ({_sql_is_number(c)} AND regexp_matches({c}, '[.eE]')) THEN {c} "
-            f"WHEN {whole} = -1 THEN NULL ELSE CAST(CAST(abs({whole}) AS HUGEINT) AS VARCHAR) END)")
+            f"WHEN {whole} = -1 THEN NULL ELSE CAST(CAST({whole} AS HUGEINT) AS VARCHAR) END)")
 
 
 def _sql_typed(column: str, c: str) -> str:
     if column in ID_COLUMNS:
         return _sql_repair_id(c)
     if column in COUNTER_COLUMNS:
-        return f"TRY_CAST(round({_sql_decimal(c)}, 0) AS BIGINT)"
+        return f"TRY_CAST({_sql_number(c, 'DECIMAL(38, 0)')} AS BIGINT)"
     if column in MONEY_COLUMNS:
-        return f"TRY_CAST(round({_sql_decimal(c)}, 2) AS DECIMAL(18, 2))"
+        return _sql_number(c, "DECIMAL(18, 2)")
     if column in RATIO_COLUMNS:
-        return f"(CASE WHEN {_sql_is_number(c)} THEN TRY_CAST(trim({c}) AS DOUBLE) END)"
+        return _sql_number(c, "DOUBLE")
     return c
 
 

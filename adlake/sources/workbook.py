@@ -5,7 +5,8 @@ its bytes).  A workbook is a zip archive and cannot be split, so each file is
 decoded by one task; ``mapInArrow`` streams its rows out in bounded Arrow
 batches while ``xml.etree.ElementTree.iterparse`` walks the sheet XML
 incrementally, so a large sheet is never held whole in memory.  A file that
-fails to decode yields a single error record and never stops the others.
+fails to decode, even halfway, counts as unreadable and gives no rows; it never
+stops the others.
 
 Cells are returned as text exactly as stored: shared and inline strings as
 written, numbers in the file's own notation (for example ``1.458999E+10``),
@@ -29,6 +30,10 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adlake.schema import QUEUE_SCHEMA
+from adlake.session import work_dir
+from adlake.sources.sheets import scan_workbooks
+
 # Ship this module's code with each task, so executors need no installed copy.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -75,13 +80,19 @@ def sheet_names(content: bytes) -> list[str] | None:
         return None
 
 
+def _string(item: ElementTree.Element) -> str:
+    """The text of a string item, without its phonetic guide."""
+    parts = [*item.findall(f"{_MAIN}t"), *item.findall(f"{_MAIN}r/{_MAIN}t")]
+    return "".join(t.text or "" for t in parts)
+
+
 def _shared_strings(archive: zipfile.ZipFile) -> list[str]:
     if "xl/sharedStrings.xml" not in archive.namelist():
         return []
     out = []
     for _, elem in ElementTree.iterparse(archive.open("xl/sharedStrings.xml")):
         if elem.tag == f"{_MAIN}si":
-            out.append("".join(t.text or "" for t in elem.iter(f"{_MAIN}t")))
+            out.append(_string(elem))
             elem.clear()
     return out
 
@@ -90,7 +101,7 @@ def _cell_text(cell: ElementTree.Element, shared: list[str]) -> str | None:
     kind = cell.get("t")
     if kind == "inlineStr":
         inline = cell.find(f"{_MAIN}is")
-        return None if inline is None else "".join(t.text or "" for t in inline.iter(f"{_MAIN}t"))
+        return None if inline is None else _string(inline)
     value = cell.find(f"{_MAIN}v")
     if value is None or value.text is None:
         return None
@@ -105,7 +116,7 @@ _DIMENSION = re.compile(r"^[A-Z]+[0-9]+:([A-Z]+)[0-9]+$")
 
 
 def _sheet_rows(archive: zipfile.ZipFile, xml_path: str, shared: list[str]) -> Iterator[tuple[int, list]]:
-    width = 0
+    width = row_num = 0
     for _, elem in ElementTree.iterparse(archive.open(xml_path), events=("end",)):
         if elem.tag == f"{_MAIN}dimension":
             m = _DIMENSION.match(elem.get("ref", ""))
@@ -118,12 +129,17 @@ def _sheet_rows(archive: zipfile.ZipFile, xml_path: str, shared: list[str]) -> I
                 cells.extend([None] * (col - len(cells)))
                 cells.append(_cell_text(cell, shared))
             cells.extend([None] * (width - len(cells)))
-            yield int(elem.get("r")), cells
+            row_num = int(elem.get("r") or row_num + 1)  # rows may leave out their number
+            yield row_num, cells
             elem.clear()
 
 
 def decode_workbook(path: str, content: bytes) -> Iterator[tuple]:
-    """(path, sheet_name, row_num, cells, error) for every row of every sheet."""
+    """(path, sheet_name, row_num, cells, error) for every row of every sheet.
+
+    An error ends the file with one record that has only ``error`` set; rows before it
+    may be out already, so readers must drop the files that have one.
+    """
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as archive:
             shared = _shared_strings(archive)
@@ -186,17 +202,28 @@ def listing_of(files: DataFrame) -> DataFrame:
                         names("content").alias("sheet_names"))
 
 
-def sheet_rows_of(decoded: DataFrame, listing: DataFrame) -> DataFrame:
-    """Decoded rows in the ``sheet_rows`` layout, keyed by the listing's file IDs."""
-    ok = decoded.filter(F.col("error").isNull())
-    return (ok.join(listing.select("file_id", "path"), "path")
-            .select("file_id", "sheet_name", "row_num", "cells"))
+def unpack(files: DataFrame, known: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """The listing (queue_files layout) and sheet rows of ``binaryFile`` rows.
+
+    Each workbook is decoded once, into the shared work folder.  A file with an error
+    gives no rows, and its sheet_names are null.  Files that equal a row of ``known`` in
+    path, length and modificationTime are listed but not decoded.
+    """
+    spark, folder = files.sparkSession, work_dir(files.sparkSession, "workbooks")
+    decoded_path, listing_path = f"{folder}/decoded", f"{folder}/listing"
+    new = files if known is None else files.join(known, ["path", "length", "modificationTime"], "left_anti")
+    decode_workbooks(new).write.parquet(decoded_path)
+    decoded = spark.read.schema(DECODED_SCHEMA).parquet(decoded_path)
+    failed = decoded.filter(F.col("error").isNotNull()).select("path", F.lit(True).alias("_failed")).distinct()
+    (listing_of(files).join(failed, "path", "left")
+     .withColumn("sheet_names", F.when(F.col("_failed").isNull(), F.col("sheet_names")))
+     .select(*QUEUE_SCHEMA.names).write.parquet(listing_path))
+    rows = (decoded.join(failed, "path", "left_anti")
+            .select(F.xxhash64("path").alias("file_id"), "sheet_name", "row_num", "cells"))
+    return spark.read.schema(QUEUE_SCHEMA).parquet(listing_path), rows
 
 
 def report_rows_from_files(spark: SparkSession, path: str) -> DataFrame:
     """Typed report rows (``scan_workbooks`` layout) of the workbook file(s) at ``path``."""
-    from adlake.sources.sheets import scan_workbooks
-
-    listing = list_workbooks(spark, path)
-    sheets = sheet_rows_of(read_workbooks(spark, path, file_glob="*"), listing)
+    listing, sheets = unpack(spark.read.format("binaryFile").load(path))
     return scan_workbooks(sheets, listing)

@@ -1,9 +1,10 @@
 """Incremental import: apply queued report files as their listing rows arrive.
 
 The import folder's listing arrives as a stream of ``queue_files`` rows (for
-example one small Parquet file per landed workbook).  Each micro-batch runs the
-batch import with the batch ID as its run ID, so a replayed batch recomputes the
-same decisions and rewrites the same dates.  The checkpoint records which
+example one small Parquet file per landed workbook).  Each micro-batch is one run
+of the batch import, so streams and batch runs can share a manifest.  The run is
+recorded with the stream's own ID and the batch's number: a replayed batch that had
+already been imported changes nothing.  The checkpoint records which
 listing files were consumed, so a restart reprocesses no file; the manifest
 records every file's status, including those that failed or had no valid date.
 There is no age limit: a late file for an old date replaces that date when its
@@ -12,6 +13,9 @@ There is no age limit: a late file for an old date replaces that date when its
 
 from __future__ import annotations
 
+import json
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -31,6 +35,12 @@ def listing_stream(spark: SparkSession, folder: str,
     return reader.parquet(folder)
 
 
+def _batch_name(spark: SparkSession, checkpoint_path: str, batch_id: int) -> str:
+    """A name no other stream gives to a batch: Spark keeps a stream's ID in its checkpoint."""
+    stream = spark.read.text(os.path.join(checkpoint_path, "metadata")).first()[0]
+    return f"{json.loads(stream)['id']}/{batch_id}"
+
+
 def start_incremental_import(listing: DataFrame, sheets: DataFrame, history_path: str,
                              manifest_path: str, checkpoint_path: str,
                              available_now: bool = True) -> StreamingQuery:
@@ -38,7 +48,8 @@ def start_incremental_import(listing: DataFrame, sheets: DataFrame, history_path
     spark = sheets.sparkSession
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        importer.bulk_import(spark, batch, sheets, history_path, manifest_path, run_id=batch_id)
+        importer.bulk_import(spark, batch, sheets, history_path, manifest_path,
+                             batch=_batch_name(spark, checkpoint_path, batch_id))
 
     writer = listing.writeStream.option("checkpointLocation", checkpoint_path).foreachBatch(apply)
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -50,11 +61,8 @@ def start_folder_import(spark: SparkSession, folder: str, history_path: str, man
                         available_now: bool = True) -> StreamingQuery:
     """Import workbooks as they land in ``folder`` (Spark's ``binaryFile`` stream).
 
-    Each micro-batch lists its files (queue layout, see
-    :func:`adlake.sources.workbook.list_workbooks`), decodes them on the
-    executors and runs the batch import with the batch ID as run ID.  The batch
-    is persisted for the two uses and released afterwards; its size is bounded
-    by ``max_files_per_trigger``.
+    Each micro-batch decodes its files once on the executors, in the shared work folder,
+    and runs the batch import on the result.
     """
     reader = spark.readStream.format("binaryFile").schema(
         "path string, modificationTime timestamp, length bigint, content binary")
@@ -63,13 +71,9 @@ def start_folder_import(spark: SparkSession, folder: str, history_path: str, man
     files = reader.load(folder)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            listing = workbook.listing_of(batch)
-            sheets = workbook.sheet_rows_of(workbook.decode_workbooks(batch), listing)
-            importer.bulk_import(spark, listing, sheets, history_path, manifest_path, run_id=batch_id)
-        finally:
-            batch.unpersist()
+        listing, sheets = workbook.unpack(batch)
+        importer.bulk_import(spark, listing, sheets, history_path, manifest_path,
+                             batch=_batch_name(spark, checkpoint_path, batch_id))
 
     writer = files.writeStream.option("checkpointLocation", checkpoint_path).foreachBatch(apply)
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -83,8 +87,6 @@ def history_sources(spark: SparkSession, history_path: str, manifest_path: str,
     read-only history under the store."""
     stored = store.scan_history(spark, history_path, base=base, reconcile=False)
     counts = stored.groupBy("report_date").agg(F.count(F.lit(1)).alias("n_rows"))
-    if not importer.has_committed_runs(spark, manifest_path):  # no file imported yet
-        return counts.select("report_date", F.lit(None).cast("long").alias("file_id"), "n_rows")
     imported = (importer.read_manifest(spark, manifest_path)
                 .filter(F.col("status") == importer.IMPORTED).select("report_date", "file_id"))
     return counts.join(imported, "report_date", "left").select("report_date", "file_id", "n_rows")

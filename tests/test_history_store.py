@@ -73,3 +73,14 @@ def test_snapshots_with_drifting_types_are_conformed(spark, scratch):
     got = sorted((r["report_date"], r["campaign_id"], r["clicks"], r["sales"])
                  for r in history.scan_history(spark, path).collect())
     assert got == [(D1, "1", 12, None), (D2, "2", 7, 1.5)]
+
+
+def test_files_of_one_date_may_differ_in_types_and_columns(spark, scratch):
+    path = os.path.join(scratch, "history")
+    day = os.path.join(path, f"report_date={D1}")
+    spark.createDataFrame([(1.40000000000042e14, "12.0")], "campaign_id double, clicks string").coalesce(1).write.parquet(day)
+    spark.createDataFrame([("007", 7, 1.5, "on")], "campaign_id string, clicks long, sales double, state string") \
+        .coalesce(1).write.mode("append").parquet(day)
+    got = sorted((r["campaign_id"], r["clicks"], r["sales"], r["state"], r["report_date"])
+                 for r in history.scan_history(spark, path).collect())
+    assert got == [("007", 7, 1.5, "on", D1), ("140000000000042", 12, None, None, D1)]

@@ -150,9 +150,36 @@ def test_a_run_that_dies_before_its_history_write_is_imported_again(spark, scrat
     store = _seeded_store(spark, scratch)
     manifest = os.path.join(scratch, "manifest")
     # Simulate a crash: decisions staged, history never written, manifest not committed.
-    importer.import_manifest(queue, sheet_rows).write.parquet(os.path.join(manifest, "_pending", "run_id=1"))
+    importer.import_manifest(queue, sheet_rows).write.parquet(os.path.join(manifest, "_pending", "run_id=0"))
     result = {r["file_id"]: r["status"] for r in
-              importer.bulk_import(spark, queue, sheet_rows, store, manifest, run_id=2).collect()}
+              importer.bulk_import(spark, queue, sheet_rows, store, manifest).collect()}
     assert result == EXPECTED
     assert history.scan_history(spark, store).filter(F.col("campaign_id") == "C3").count() == 1
-    assert not os.path.exists(os.path.join(manifest, "_pending", "run_id=2"))
+    assert not os.path.exists(os.path.join(manifest, "_pending", "run_id=0"))
+
+
+def test_a_known_path_with_another_time_or_size_replaces_its_old_version(spark, scratch):
+    store, manifest = os.path.join(scratch, "history"), os.path.join(scratch, "manifest")
+
+    def run(campaign, hour, size, batch=None):
+        queue = spark.createDataFrame([(1, "q/sp_20260401.xlsx", "sp_20260401.xlsx", size, _t(1, hour), [SHEET])],
+                                      QUEUE_SCHEMA)
+        cells = spark.createDataFrame([(1, SHEET, 1, ["Campaign ID"]), (1, SHEET, 2, [campaign])], SHEET_ROWS_SCHEMA)
+        status = importer.bulk_import(spark, queue, cells, store, manifest, batch=batch).first()["status"]
+        return status, [r["campaign_id"] for r in history.scan_history(spark, store).collect()]
+
+    assert run("first", 9, 10) == ("imported", ["first"])
+    assert run("older", 8, 10, batch="stream/0") == ("imported", ["older"])
+    assert run("newer", 11, 10) == ("imported", ["newer"])
+    assert run("larger", 11, 12) == ("imported", ["larger"])
+    # A batch that is replayed after its run was recorded changes nothing.
+    assert run("replayed", 12, 12, batch="stream/0") == ("imported", ["larger"])
+
+
+def test_an_older_file_from_a_stream_does_not_replace_a_newer_one(spark, scratch):
+    queue, sheet_rows = _inputs(spark)
+    store, manifest = os.path.join(scratch, "history"), os.path.join(scratch, "manifest")
+    importer.bulk_import(spark, queue.filter("file_id = 3"), sheet_rows, store, manifest)
+    late = importer.bulk_import(spark, queue.filter("file_id = 2"), sheet_rows, store, manifest, batch="stream/0")
+    assert [r["status"] for r in late.collect()] == ["superseded"]
+    assert [r["campaign_id"] for r in history.scan_history(spark, store).collect()] == ["C3"]

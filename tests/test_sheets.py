@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 import datetime
 
 from adlake.schema import QUEUE_SCHEMA, SHEET_ROWS_SCHEMA
@@ -47,7 +49,7 @@ def test_ids_are_repaired_and_unknown_headers_kept(spark):
            for r in sheets.repair_ids(_sheet(spark, 1, header, *data), q).collect()}
     assert ids[(2, "Campaign ID")] == "14589990000"
     assert ids[(2, "Asset Id")] == "5"
-    assert ids[(5, "Asset Id")] == "2"
+    assert ids[(5, "Asset Id")] == "-2"
     assert ids[(4, "Asset Id")] == "7"
 
 
@@ -97,3 +99,19 @@ def test_minimal_sheet_pads_every_missing_column(spark):
     assert sum(v is None for v in report_columns.values()) == 33
     missing = {r["column_name"] for r in sheets.pad_missing_columns(sheets.report_sheet_rows(s, q)).collect()}
     assert len(missing) == 34 and "Report Date" in missing
+
+
+def test_cells_are_rounded_once_and_ids_are_cut_exactly(spark):
+    from pyspark.sql import functions as F
+
+    from adlake.sources.sheets import typed_cell
+    cases = [("clicks", "2.49999999999", 2), ("clicks", "2.5", 3), ("clicks", "-2.5", -3), ("clicks", "1E+3", 1000),
+             ("clicks", "--", None), ("sales", "1.0049999999999999", Decimal("1.00")), ("sales", "1.005", Decimal("1.01")),
+             ("click_through_rate", "1.5E+30", 1.5e30), ("campaign_id", "12.9999999", "12"), ("campaign_id", "-0.9999999", "0"),
+             ("campaign_id", "-1.0", None), ("campaign_id", "-5.0", "-5"), ("campaign_id", "007", "007"),
+             ("campaign_id", "1.5E+30", "15" + "0" * 29), ("campaign_id", " 1.458999E+10 ", "14589990000"),
+             ("campaign_id", "125E-1", "12"), ("campaign_id", ".5", "0"), ("campaign_id", "1E+9999", "1E+9999"),
+             ("campaign_id", None, None), ("campaign_id", "1.2.3", "1.2.3")]
+    for column, text, expected in cases:
+        row = spark.createDataFrame([(text,)], "t string").select(typed_cell(column, F.col("t"))).first()
+        assert row[0] == expected, (column, text)

@@ -67,3 +67,30 @@ def test_folder_listing_and_read(spark, scratch):
     assert listing["notes.csv"]["sheet_names"] is None
     decoded = workbook.read_workbooks(spark, scratch).collect()
     assert [(r["sheet_name"], r["cells"]) for r in decoded] == [("Sponsored Products Campaigns", ["Entity"])]
+
+
+def test_a_workbook_cut_off_mid_sheet_gives_no_rows_and_keeps_its_date(spark, scratch):
+    import os
+
+    from adlake.plans import importer
+    from adlake.sources import history
+
+    def book(campaigns, end="</sheetData>"):
+        rows = "".join(f'<row><c t="inlineStr"><is><t>{c}</t></is></c></row>' for c in ["Campaign ID", *campaigns])
+        return _xlsx({"Sponsored Products Campaigns": f"<sheetData>{rows}{end}"}, [])
+
+    folder, store, manifest = (os.path.join(scratch, n) for n in ("in", "history", "manifest"))
+    os.makedirs(folder)
+    path = os.path.join(folder, "sp_20260401.xlsx")
+    for content, status in [(book(["A", "B"]), "imported"), (book(["C"] * 9000, end="<row>"), "unreadable")]:
+        with open(path, "wb") as f:
+            f.write(content)
+        assert [r["status"] for r in importer.import_folder(spark, folder, store, manifest).collect()] == [status]
+        assert sorted(r["campaign_id"] for r in history.scan_history(spark, store).collect()) == ["A", "B"]
+
+
+def test_phonetic_guides_are_no_part_of_the_text():
+    body = '<sheetData><row><c t="s"><v>0</v></c></row><row><c><v>1</v></c></row></sheetData>'
+    content = _xlsx({"S": body}, ["x</t><phoneticPr/><rPh><t>guide</t></rPh><r><t>y</t></r><t>z"])
+    assert [r[2:4] for r in workbook.decode_workbook("f", content)][1] == (2, ["1"])
+    assert "guide" not in next(workbook.decode_workbook("f", content))[3][0]
