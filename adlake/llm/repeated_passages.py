@@ -202,7 +202,8 @@ def find_repeats(length: int) -> Callable[[Batches], Batches]:
         first = np.full(len(text) + 1, np.iinfo(np.int64).max)
         np.minimum.at(first, rank, earliest[passage])
         later = earliest[passage] > first[rank]
-        places = {int(passage[later][i[0]]): inside[later][i] for _, i in _by_group(passage[later])}
+        passage, inside = passage[later], inside[later]
+        places = {which_one: inside[i] for which_one, i in _by_group(passage)}
         for k in np.flatnonzero(~copy & np.isin(which, list(places))):
             at = starts[k] + places[int(which[k])]
             cuts = np.flatnonzero(np.diff(at) > 1)
