@@ -114,7 +114,7 @@ def shared_anchors(batches: Batches) -> Batches:
         keys, ids = keys[order], ids[order]
         starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
         several = np.minimum.reduceat(ids, starts) != np.maximum.reduceat(ids, starts)
-        chosen = np.repeat(several, np.diff([*starts, len(keys)]))
+        chosen = np.repeat(several, np.diff(starts, append=len(keys)))
         keys, ids = keys[chosen], ids[chosen]
         found = [(int(ids[i[0]]), part, keys[i].tobytes()) for _, i in _by_group(ids)]
         if found:
@@ -153,30 +153,21 @@ def suffix_ranks(text: bytes, length: int) -> np.ndarray:
     new = np.concatenate([[True], key[order][1:] != key[order][:-1]])
     rank = np.empty(n + length, np.int64)
     rank[n:] = -1
-    depth, members = 8, order
+    depth, members, old = 8, order, np.zeros(n, np.int64)
     while True:
+        # A tied group's rank is its first place; a subgroup's is moved by the members before it.
         starts = np.flatnonzero(new)
-        sizes = np.diff([*starts, len(members)])
-        base = np.repeat(starts, sizes) if depth == 8 else rank[members[np.repeat(starts, sizes)]]
-        if depth == 8:
-            rank[members] = base
-        else:  # within a tied group, a later subgroup's rank is moved by the members before it
-            old = held[members]
-            group = np.flatnonzero(np.concatenate([[True], old[1:] != old[:-1]]))
-            offset = np.repeat(starts, sizes) - np.repeat(group, np.diff([*group, len(members)]))
-            rank[members] = old + offset
-        if depth == length:
-            return rank[:n]
-        tied = np.repeat(sizes > 1, sizes)
-        members = members[tied]
-        if not len(members):
+        group = np.flatnonzero(np.concatenate([[True], old[1:] != old[:-1]]))
+        sizes = np.diff(starts, append=len(members))
+        rank[members] = old + np.repeat(starts, sizes) - np.repeat(group, np.diff(group, append=len(members)))
+        members = members[np.repeat(sizes > 1, sizes)]
+        if depth == length or not len(members):
             return rank[:n]
         step = min(depth, length - depth)
-        held = rank.copy()
-        following = held[members + step]
-        by = np.lexsort((following, held[members]))
-        members, following = members[by], following[by]
-        new = np.concatenate([[True], (held[members][1:] != held[members][:-1]) | (following[1:] != following[:-1])])
+        both = rank[members] * (n + 1) + rank[members + step] + 1  # sorts by rank, then by what follows
+        by = np.argsort(both)
+        members, both = members[by], both[by]
+        old, new = both // (n + 1), np.concatenate([[True], both[1:] != both[:-1]])
         depth += step
 
 
