@@ -1,10 +1,15 @@
 """Find licence notices by comparing passages with licence templates.
 
-Texts and templates are normalised to lower-case words.  A passage is a line, or a
-paragraph of several lines.  Its set of word bigrams is compared with a template's by the Dice coefficient,
-2 * shared / (passage + template).  The coefficient can only reach the threshold if the
-sizes are close, so templates are first joined on the sizes they can match; each passage
-keeps its best template.
+Texts and templates are normalised to lower-case words.  A passage is a line, a paragraph
+of several lines, or any run of as many words as a template has, so a notice is found
+beside other words and in texts without line breaks.  A passage's set of word bigrams is
+compared with a template's by the Dice coefficient, 2 * shared / (passage + template).
+
+Reaching the threshold takes a number of shared bigrams, so texts without any of a
+template's telling bigrams are left out first, and runs of words start only where enough
+shared ones follow.  Where passages overlap, the one that shares most with its template
+counts: a longer notice says more than the short one inside it, and the right version
+shares more than another.
 
 Null and empty texts, and passages of fewer than two words, have no licence.  Repeated
 passages of a document count once.
@@ -18,6 +23,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+
 #: SPDX licence identifiers and notices by which authors apply them.
 TEMPLATES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
@@ -39,47 +45,78 @@ TEMPLATES = [
 ]
 
 
-def matching_sizes(size: int, threshold: float) -> range:
-    """Set sizes whose Dice coefficient with a set of ``size`` can reach ``threshold``."""
-    return range(math.ceil(size * threshold / (2 - threshold) - 1e-9),
-                 math.floor(size * (2 - threshold) / threshold + 1e-9) + 1)
+def _once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column that is evaluated once; the optimizer may copy others into each use."""
+    return rows.withColumn(name, F.explode(F.array(value)))
+
+
+def _with_bigrams(texts: DataFrame) -> DataFrame:
+    """Add ``words``, where a line's first word keeps its line breaks, and ``bigrams``, hashed."""
+    normal = F.btrim(F.regexp_replace(F.lower("text"), r"[^\p{L}\p{N}\n]+", " "), F.lit(" \n"))
+    marked = F.regexp_replace(normal, r" ?\n ?(\n?)[ \n]*", " \n$1")
+    rows = _once(texts, "words", F.split(marked, " "))
+    pairs = F.zip_with("words", F.slice("words", 2, F.size("words")),
+                       lambda a, b: F.xxhash64(F.ltrim(a, F.lit("\n")), F.ltrim(b, F.lit("\n"))))
+    return _once(rows, "bigrams", F.slice(pairs, 1, F.greatest(F.size("words") - 1, F.lit(0))))
 
 
-def _bigrams(words: Column) -> Column:
-    """The distinct bigrams of a word array, hashed."""
-    pairs = F.transform(words, lambda w, i: F.xxhash64(w, F.get(words, i + 1)))
-    return F.array_distinct(F.slice(pairs, 1, F.greatest(F.size(words) - 1, F.lit(0))))
+def _first_words(breaks: str) -> Column:
+    """Places of the words that follow line breaks, and of the first word."""
+    places = F.transform("words", lambda w, i: F.when((i == 0) | F.startswith(w, F.lit(breaks)), i))
+    return F.filter(places, lambda i: i.isNotNull())
 
 
-def passage_bigrams(docs: DataFrame, key: str) -> DataFrame:
-    """One row per line, and per paragraph of several lines: key, bigrams."""
-    normal = F.regexp_replace(F.lower(F.col("text")), r"[^\p{L}\p{N}\n]+", " ")
-    paragraphs = F.filter(F.split(normal, r"\n\s*\n"), lambda p: F.contains(p, F.lit("\n")))
-    # Lambda variables are evaluated once, unlike columns that the optimizer may copy into each use.
-    words = F.transform(F.concat(F.split(normal, "\n"), paragraphs),
-                        lambda p: F.split(F.btrim(p, F.lit(" \n")), "[ \n]+"))
-    sets = F.filter(F.transform(words, _bigrams), lambda b: F.size(b) > 0)
-    return docs.select(key, F.explode(sets).alias("bigrams"))
+def _blocks(starts: Column) -> Column:
+    """Lines or paragraphs from the places of their first words: start, length in bigrams."""
+    return F.transform(starts, lambda s, i: F.struct(
+        s.alias("start"), (F.coalesce(F.get(starts, i + 1), F.size("words")) - s - 1).alias("length")))
 
 
-def _templates_by_size(spark: SparkSession, templates: Sequence[tuple[str, str]], threshold: float) -> DataFrame:
-    """One row per template and passage size it can match; as small as the template list."""
-    given = spark.createDataFrame(templates, "licence string, text string")
-    rows = [(n, row["licence"], row["bigrams"]) for row in passage_bigrams(given, "licence").collect()
-            for n in matching_sizes(len(row["bigrams"]), threshold)]
-    return spark.createDataFrame(rows, "n_bigrams int, licence string, template array<long>")
+def _prepared(spark: SparkSession, templates: Sequence[tuple[str, str]], threshold: float) -> tuple[DataFrame, list[int], list[int]]:
+    """The templates' bigrams as a small table, all of them, and those of which every match has one."""
+    rows, known, telling = [], set(), set()
+    for row in _with_bigrams(spark.createDataFrame(templates, "licence string, text string")).collect():
+        size = {b: len(first + second) for b, first, second in zip(row["bigrams"], row["words"], row["words"][1:])}
+        needed = math.ceil(len(size) * threshold / (2 - threshold) - 1e-9)
+        rows.append((row["licence"], list(size), len(row["bigrams"]), needed))
+        known.update(size)
+        # A match lacks at most len - needed of them.  Long words are rare, so few other texts have those.
+        telling.update(sorted(size, key=lambda b: (-size[b], b))[:len(size) - needed + 1])
+    table = spark.createDataFrame(rows, "licence string, template array<long>, span int, needed int")
+    return table, sorted(known), sorted(telling)
 
 
 def find_licences(docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES,
                   threshold: float = 0.8) -> DataFrame:
     """One row per document and licence found in it: doc_id, licence, similarity, passages."""
-    shared = F.size(F.array_intersect("bigrams", "template"))
-    candidates = F.broadcast(_templates_by_size(docs.sparkSession, templates, threshold))
-    matches = (passage_bigrams(docs, "doc_id").withColumn("n_bigrams", F.size("bigrams")).join(candidates, "n_bigrams")
-               .withColumn("similarity", 2.0 * shared / (F.col("n_bigrams") + F.size("template")))
-               .filter(F.col("similarity") >= threshold))
-    # A passage that several templates fit counts for the best one only.
-    best = (matches.groupBy("doc_id", "bigrams")
-            .agg(F.max(F.struct("similarity", "licence")).alias("best")))
-    return (best.groupBy("doc_id", F.col("best.licence").alias("licence"))
-            .agg(F.max("best.similarity").alias("similarity"), F.count(F.lit(1)).alias("passages")))
+    table, known, telling = _prepared(docs.sparkSession, templates, threshold)
+    texts = _with_bigrams(docs.select("doc_id", "text")).filter(F.exists("bigrams", lambda b: b.isin(telling)))
+    places = F.transform("bigrams", lambda b, i: F.struct(i.alias("at"), b.alias("bigram")))
+    texts = _once(texts, "hits", F.filter(places, lambda h: h["bigram"].isin(known)))
+    texts = _once(_once(texts, "lines", _first_words("\n")), "paragraphs", _first_words("\n\n"))
+    texts = (_once(texts, "blocks", F.array_union(_blocks(F.col("lines")), _blocks(F.col("paragraphs"))))
+             .select("doc_id", F.xxhash64("text").alias("text"), "bigrams", "hits", "blocks"))
+    near = texts.join(F.broadcast(table), F.size(F.array_intersect("template", F.col("hits.bigram"))) >= F.col("needed"))
+    near = _once(near, "own", F.transform(F.filter("hits", lambda h: F.array_contains("template", h["bigram"])), lambda h: h["at"]))
+    dense = F.filter("own", lambda at, i: F.get("own", i + F.col("needed") - 1) - at < F.col("span"))
+    last = F.greatest(F.size("bigrams") - F.col("span"), F.lit(0))
+    runs = F.transform(dense, lambda at: F.struct(F.least(at, last).alias("start"), F.col("span").alias("length")))
+    blocks = F.filter("blocks", lambda b: b["length"] >= F.col("needed"))
+    passages = (near.withColumn("passage", F.explode(F.array_union(blocks, runs)))
+                .select("doc_id", "text", "licence", "template", "passage.*",
+                        F.array_distinct(F.slice("bigrams", F.col("passage.start") + 1, F.col("passage.length"))).alias("set")))
+    shared = F.size(F.array_intersect("set", "template"))
+    matches = (passages.withColumn("shared", shared)
+               .withColumn("similarity", 2.0 * F.col("shared") / (F.size("set") + F.size("template")))
+               .filter(F.col("similarity") >= threshold)
+               .groupBy("doc_id", "text", "start", "length")
+               .agg(F.max(F.struct("shared", "similarity", "licence", F.xxhash64("set").alias("digest"))).alias("best")))
+    ranked = F.sort_array(F.collect_list(F.struct("best.*", "start", "length")), asc=False)
+
+    def add(chosen: Column, new: Column) -> Column:
+        taken = F.exists(chosen, lambda c: (c["start"] < new["start"] + new["length"]) & (new["start"] < c["start"] + c["length"]))
+        return F.when(taken, chosen).otherwise(F.concat(chosen, F.array(new)))
+    notices = (matches.groupBy("doc_id", "text").agg(ranked.alias("ranked"))
+               .select("doc_id", F.explode(F.aggregate("ranked", F.slice("ranked", 1, 0), add)).alias("notice")))
+    return (notices.groupBy("doc_id", F.col("notice.licence").alias("licence"))
+            .agg(F.max("notice.similarity").alias("similarity"), F.count_distinct("notice.digest").alias("passages")))

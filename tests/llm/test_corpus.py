@@ -148,6 +148,25 @@ def test_licences(spark):
     assert {(r["doc_id"], r["licence"], r["similarity"]) for r in found} == {(1, "MIT", 1.0), (2, "GPL-3.0", 1.0)}
 
 
+def licences_of(spark, texts: list[str]) -> list[dict[str, int]]:
+    from adlake.llm.licences import find_licences
+    found: list[dict[str, int]] = [{} for _ in texts]
+    for r in find_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect():
+        found[r["doc_id"]][r["licence"]] = r["passages"]
+    return found
+
+
+def test_notices_beside_other_words(spark):
+    filler = "and so the story goes on for many more words " * 30
+    assert licences_of(spark, [
+        "Copyright 2020 Jane Doe. Licensed under the MIT License.",
+        "This project is released under the MIT License.",
+        filler + "Licensed under the MIT License. " + filler + "Licensed under the Apache License, Version 2.0. " + filler,
+        "Licensed under the MIT License. Licensed under the Apache License, Version 2.0.",
+        filler,
+    ]) == [{"MIT": 1}, {"MIT": 1}, {"MIT": 1, "Apache-2.0": 1}, {"MIT": 1, "Apache-2.0": 1}, {}]
+
+
 def test_repeated_passages(spark, docs, by_id):
     from adlake.llm.repeated_passages import repeat_report, suffix_ranks
     rnd = np.random.default_rng(3)
