@@ -24,24 +24,68 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def _gnu_notices(name: str, versions: dict[str, str], any_version: str) -> list[tuple[str, str]]:
+    """The notices of a GNU licence, for each version and for none in particular."""
+    terms = f"is free software: you can redistribute it and/or modify it under the terms of the GNU {name}"
+    fsf = "as published by the Free Software Foundation"
+    found = [(any_version, f"{terms} {fsf}."), (any_version, f"This work is licensed under the GNU {name}.")]
+    for number, licence in versions.items():
+        found += [(licence, text) for text in (
+            f"{terms} {fsf}, either version {number} of the License, or (at your option) any later version.",
+            f"{terms} {fsf}, version {number} of the License.",
+            f"{terms} version {number} {fsf}.",
+            f"This work is licensed under the GNU {name}, version {number}.")]
+    return found
+
+
+def _creative_commons_notices() -> list[tuple[str, str]]:
+    """The notices of every Creative Commons licence and version."""
+    kinds = {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives",
+             "BY-NC": "Attribution-NonCommercial", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+             "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
+    versions = {"2.0": "Generic", "2.5": "Generic", "3.0": "Unported", "4.0": "International"}
+    return [(f"CC-{kind}-{number}", text) for kind, name in kinds.items() for number, reach in versions.items()
+            for text in (f"Licensed under CC {kind} {number}.",
+                         f"This work is licensed under a Creative Commons {name} {number} {reach} License.")]
+
+
+_APACHE = "Licensed under the Apache License, Version 2.0"
+_APACHE_FILE = f"{_APACHE} (the \"License\"); you may not use this file except in compliance with the License."
+_MPL = "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."
+_BSD = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"
+_BSD_2 = (f"{_BSD}: 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following "
+          "disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the "
+          "following disclaimer in the documentation and/or other materials provided with the distribution.")
+_BSD_NAMES = ("Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products "
+              "derived from this software without specific prior written permission.")
+
 #: SPDX licence identifiers and notices by which authors apply them.
 TEMPLATES = [
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License."),
+    ("Apache-2.0", f"{_APACHE}."),
+    ("Apache-2.0", _APACHE_FILE),
+    ("Apache-2.0", f"{_APACHE_FILE} You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless required by "
+     "applicable law or agreed to in writing, software distributed under the License is distributed on an \"AS IS\" BASIS, WITHOUT "
+     "WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language governing permissions "
+     "and limitations under the License."),
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
-    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
-    ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
+    ("MIT", "Distributed under the MIT License."),
+    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation "
+     "files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, "
+     "merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished "
+     "to do so, subject to the following conditions:"),
+    *_gnu_notices("General Public License", {"1": "GPL-1.0", "2": "GPL-2.0", "3": "GPL-3.0"}, "GPL-1.0-or-later"),
+    *_gnu_notices("Library General Public License", {"2": "LGPL-2.0"}, "LGPL-2.0-or-later"),
+    *_gnu_notices("Lesser General Public License", {"2": "LGPL-2.0", "2.1": "LGPL-2.1", "3": "LGPL-3.0"}, "LGPL-2.0-or-later"),
+    *_gnu_notices("Affero General Public License", {"3": "AGPL-3.0"}, "AGPL-3.0-or-later"),
+    ("BSD-3-Clause", _BSD),
+    ("BSD-2-Clause", _BSD_2),
+    ("BSD-3-Clause", f"{_BSD_2} 3. {_BSD_NAMES}"),
+    ("BSD-4-Clause", f"{_BSD_2} 3. All advertising materials mentioning features or use of this software must display the following "
+     f"acknowledgement: This product includes software developed by the organization. 4. {_BSD_NAMES}"),
+    ("MPL-2.0", _MPL),
+    ("MPL-2.0", f"{_MPL} If a copy of the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."),
+    *_creative_commons_notices(),
 ]
 
 

@@ -156,6 +156,35 @@ def licences_of(spark, texts: list[str]) -> list[dict[str, int]]:
     return found
 
 
+def test_standard_notices_have_their_own_names(spark):
+    gnu = ("{0} is free software; you can redistribute it and/or modify\nit under the terms of the GNU {1} as published by\n"
+           "the Free Software Foundation; either version {2} of the License, or\n(at your option) any later version.\n\n"
+           "{0} is distributed in the hope that it will be useful,\nbut WITHOUT ANY WARRANTY.")
+    bsd = ("Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following "
+           "conditions are met:\n\n1. Redistributions of source code must retain the above copyright notice, this\n   list of conditions and the "
+           "following disclaimer.\n\n2. Redistributions in binary form must reproduce the above copyright notice,\n   this list of conditions and the "
+           "following disclaimer in the documentation\n   and/or other materials provided with the distribution.\n")
+    notices = {
+        "GPL-2.0": gnu.format("This program", "General Public License", "2"),
+        "GPL-3.0": gnu.format("This program", "General Public License", "3"),
+        "LGPL-2.0": gnu.format("This library", "Library General Public License", "2"),
+        "LGPL-2.1": gnu.format("This library", "Lesser General Public License", "2.1"),
+        "LGPL-3.0": gnu.format("This library", "Lesser General Public License", "3"),
+        "AGPL-3.0": gnu.format("This program", "Affero General Public License", "3"),
+        "MIT": "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation "
+               "files (the \"Software\"), to deal\nin the Software without restriction, including without limitation the rights\nto use, copy, "
+               "modify, merge, publish, distribute, sublicense, and/or sell\ncopies of the Software, and to permit persons to whom the Software "
+               "is\nfurnished to do so, subject to the following conditions:\n\nThe above copyright notice shall be included.",
+        "MPL-2.0": "/* This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy of the MPL was not "
+                   "distributed with this\n * file, You can obtain one at https://mozilla.org/MPL/2.0/. */",
+        "BSD-2-Clause": bsd,
+        "BSD-3-Clause": bsd + "\n3. Neither the name of the copyright holder nor the names of its\n   contributors may be used to endorse or "
+                              "promote products derived from\n   this software without specific prior written permission.",
+        "CC-BY-NC-SA-4.0": "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.",
+    }
+    assert licences_of(spark, list(notices.values())) == [{name: 1} for name in notices]
+
+
 def test_notices_beside_other_words(spark):
     filler = "and so the story goes on for many more words " * 30
     assert licences_of(spark, [
