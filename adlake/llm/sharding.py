@@ -1,15 +1,15 @@
 """Spread documents over shards evenly while keeping linked documents together.
 
-Documents that share a ``hub`` (here: the same text) are linked.  Balanced label
-propagation starts from hashed shards.  In each round every hub counts its documents
-per shard, and documents move to the shard where most of their hub's documents are,
-as long as that shard has room.  When more want to move than fit, each moves with the
-same chance.  Documents without links then fill every shard to its quota, so shard
-sizes differ by at most one row.
-
-Every step works on counts per hub and shard, so a hub with a third of all documents
-costs no more than its rows: such a hub fills whole shards one after another.
-Null texts count as empty.  Repeated rows are placed one by one.
+Documents that share a ``hub`` (here: the same text) are linked and form a group.  The
+largest groups are placed one by one, each in the shard it fills best; there are at most
+a fixed number of them a shard.  All others line up in a seeded order and each shard takes
+its stretch of the line.  A group that a stretch's end would cut is placed like the large
+ones.  Documents without links then fill every shard to its quota, so shard sizes differ
+by at most one row.
+
+A group is only divided if no shard has room for all of it, and then among few shards: a
+text with a third of all documents fills whole shards one after another.  Null texts count
+as empty.  Repeated rows are placed one by one.
 """
 
 from __future__ import annotations
@@ -21,41 +21,40 @@ from pyspark.sql import functions as F
 
 from adlake.llm.rows import running_total, saved, seeded
 
+#: Groups of at least this part of a shard are placed one by one.
+LARGE = 64
+
 
 def _lookup(values: list, at: Column) -> Column:
     """``values[at]`` for a list with one entry per shard."""
     return F.element_at(F.array(*[F.lit(v) for v in values]), at + 1)
 
 
-def propagate(linked: DataFrame, quotas: list[int], rounds: int, seed: int) -> DataFrame:
-    """Move documents (hub, order, shard) towards their hub's largest shards with room."""
-    shards = len(quotas)
-    for step in range(rounds):
-        counts = linked.groupBy("hub", "shard").agg(F.count(F.lit(1)).alias("here"))
-        loads = [0] * shards
-        for row in counts.groupBy("shard").agg(F.sum("here").alias("n")).collect():  # one row per shard
-            loads[row["shard"]] = row["n"]
-        room = [max(0, q - n) for q, n in zip(quotas, loads)]
-        open_ = counts.filter(_lookup(room, F.col("shard")) > 0)
-        best = open_.groupBy("hub").agg(F.max(F.struct("here", F.negate("shard").alias("less"))).alias("best"))
-        wishes = (counts.join(best, "hub")
-                  .filter(F.struct("here", F.negate("shard").alias("less")) < F.col("best"))
-                  .select("hub", "shard", "here", F.negate("best.less").alias("to")))
-        asked = [0] * shards
-        for row in wishes.groupBy("to").agg(F.sum("here").alias("n")).collect():  # one row per shard
-            asked[row["to"]] = row["n"]
-        if not any(asked):
-            break
-        chance = [min(1.0, r / a) if a else 0.0 for r, a in zip(room, asked)]
-        draw = F.pmod(F.xxhash64(F.lit(seed + step), "order"), F.lit(1 << 30)) / float(1 << 30)
-        moved = linked.join(wishes.drop("here"), ["hub", "shard"], "left")
-        goes = F.col("to").isNotNull() & (draw < _lookup(chance, F.coalesce("to", F.lit(0))))
-        linked = saved(moved.withColumn("shard", F.when(goes, F.col("to")).otherwise(F.col("shard"))).drop("to"),
-                       "sharding-round")
-    return linked
-
-
-def assign_shards(docs: DataFrame, shards: int = 40, rounds: int = 6, seed: int = 29) -> DataFrame:
+def _shard_at(ends: list[int], place: Column) -> Column:
+    """The shard whose stretch of a line, up to its entry in ``ends``, has ``place``."""
+    return F.size(F.filter(F.array(*[F.lit(e) for e in ends]), lambda end: end <= place))
+
+
+def pack(groups: list[tuple[int, int]], room: list[int]) -> list[tuple[int, int, int, int]]:
+    """Place groups (hub, size) and take their rows from ``room``: hub, first row, end, shard.
+
+    Each goes to the shard with the least room that holds it.  If none does, it fills the
+    emptiest shards until the rest fits.
+    """
+    pieces = []
+    for hub, size in sorted(groups, key=lambda g: (-g[1], g[0])):
+        first = 0
+        while first < size:
+            fitting = [(r, s) for s, r in enumerate(room) if r >= size - first]
+            r, shard = min(fitting) if fitting else max((r, -s) for s, r in enumerate(room))
+            end = min(size, first + r)
+            pieces.append((hub, first, end, abs(shard)))
+            room[abs(shard)] -= end - first
+            first = end
+    return pieces
+
+
+def assign_shards(docs: DataFrame, shards: int = 40, seed: int = 29) -> DataFrame:
     """One row per document: doc_id, size, text_crc32, shard, slot.
 
     ``size`` is the text's UTF-8 bytes plus 16; slots run from 0 without gaps in each shard.
@@ -63,28 +62,40 @@ def assign_shards(docs: DataFrame, shards: int = 40, rounds: int = 6, seed: int
     text = F.coalesce(F.col("text"), F.lit(""))
     nodes = saved(docs.select("doc_id", (F.octet_length(text) + 16).cast("long").alias("size"),
                               F.crc32(text.cast("binary")).alias("text_crc32"), F.xxhash64(text).alias("hub"))
-                  .withColumn("order", seeded(F.col("doc_id"), seed)), "sharding-nodes")
+                  .withColumns({"order": seeded(F.col("doc_id"), seed), "one": F.lit(1)}), "sharding-nodes")
     n = nodes.count()
     quotas = [n // shards + (s < n % shards) for s in range(shards)]
-    hubs = nodes.groupBy("hub").agg((F.count(F.lit(1)) > 1).alias("linked"))
-    parts = saved(nodes.join(hubs, "hub"), "sharding-links")
-    linked = propagate(parts.filter("linked").withColumn("shard", F.pmod("order", F.lit(shards)).cast("int")),
-                       quotas, rounds, seed)
-    one = F.lit(1).alias("one")
-    placed = saved(running_total(linked.select("*", one), "shard", "order", "one", "doc_id")
-                   .withColumn("fits", F.col("before") < _lookup(quotas, F.col("shard"))), "sharding-placed")
-    kept = [0] * shards
-    for row in placed.filter("fits").groupBy("shard").count().collect():  # one row per shard
-        kept[row["shard"]] = row["count"]
-    ends = list(accumulate(q - k for q, k in zip(quotas, kept)))
-    starts = [0, *ends[:-1]]
-    columns = ["doc_id", "size", "text_crc32"]
-    free = (parts.filter(~F.col("linked")).select(*columns, "order")
-            .unionByName(placed.filter(~F.col("fits")).select(*columns, "order"))
-            .withColumns({"one": F.lit(1), "all": F.lit(0)}))
-    shard = F.size(F.filter(F.array(*[F.lit(e) for e in ends]), lambda end: end <= F.col("before")))
-    filled = (running_total(free, "all", "order", "one", "doc_id", bits=16).withColumn("shard", shard)
-              .withColumn("slot", F.col("before") - _lookup(starts, F.col("shard")) + _lookup(kept, F.col("shard"))))
-    return (placed.filter("fits").withColumnRenamed("before", "slot").select(*columns, "shard", "slot")
-            .unionByName(filled.select(*columns, "shard", "slot"))
+    groups = saved(nodes.groupBy("hub").agg(F.count(F.lit(1)).alias("copies")).filter("copies > 1")
+                   .withColumns({"order": seeded(F.col("hub"), seed), "all": F.lit(0)}), "sharding-groups")
+
+    room, large = list(quotas), F.col("copies") >= max(2, quotas[0] // LARGE)
+    pieces = pack([(r["hub"], r["copies"]) for r in groups.filter(large).collect()], room)  # at most 2 * LARGE a shard
+    small = groups.filter(~large)
+    total = small.agg(F.sum("copies")).first()[0] or 0
+    ends = [total * r // max(1, sum(room)) for r in accumulate(room)]  # each shard gets its part of the small groups
+    line = saved(running_total(small, "all", "order", "copies", "hub", bits=16)
+                 .withColumn("shard", _shard_at(ends, F.col("before")))
+                 .withColumn("whole", F.col("before") + F.col("copies") <= _lookup(ends, F.col("shard"))), "sharding-line")
+    for row in line.filter("whole").groupBy("shard").agg(F.sum("copies").alias("n")).collect():  # one row per shard
+        room[row["shard"]] -= row["n"]
+    pieces += pack([(r["hub"], r["copies"]) for r in line.filter("not whole").collect()], room)  # at most one a shard
+
+    columns = ["doc_id", "size", "text_crc32", "order", "one", "shard"]
+    placed = F.broadcast(docs.sparkSession.createDataFrame(pieces, "hub long, first long, end long, shard int"))
+    one_by_one = (running_total(nodes.join(F.broadcast(placed.select("hub").distinct()), "hub", "left_semi"),
+                                "hub", "order", "one", "doc_id")
+                  .join(placed, "hub").filter("before >= first and before < end"))
+    others = (nodes.join(F.broadcast(placed.select("hub").distinct()), "hub", "left_anti")
+              .join(line.filter("whole").select("hub", "shard"), "hub", "left"))
+    rows = saved(one_by_one.select(*columns).unionByName(others.select(*columns)), "sharding-placed")
+
+    ends = list(accumulate(room))
+    starts, kept = [0, *ends[:-1]], [q - r for q, r in zip(quotas, room)]
+    linked = (running_total(rows.filter("shard is not null"), "shard", "order", "one", "doc_id")
+              .withColumnRenamed("before", "slot"))
+    free = (running_total(rows.filter("shard is null").drop("shard").withColumn("all", F.lit(0)), "all", "order", "one", "doc_id", bits=16)
+            .withColumn("shard", _shard_at(ends, F.col("before")))
+            .withColumn("slot", F.col("before") - _lookup(starts, F.col("shard")) + _lookup(kept, F.col("shard"))))
+    columns = ["doc_id", "size", "text_crc32", "shard", "slot"]
+    return (linked.select(*columns).unionByName(free.select(*columns))
             .withColumns({"shard": F.col("shard").cast("int"), "slot": F.col("slot").cast("long")}))

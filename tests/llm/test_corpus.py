@@ -80,6 +80,22 @@ def test_shards_are_even_and_keep_copies_together(spark, docs, by_id):
     assert assign_shards(empty(spark), shards=4).count() == 0
 
 
+@pytest.mark.parametrize("name, sizes, cut", [
+    ("a third in one text", [2700] + [1] * 5300, 1), ("mostly pairs", [2] * 3600 + [1] * 800, 0),
+    ("groups of ten", [10] * 800, 0), ("uneven groups", [3, 7, 11, 40] * 130, 39)])
+def test_many_copies_stay_together(spark, name, sizes, cut):
+    from adlake.llm.sharding import assign_shards
+    owner = [i for i, size in enumerate(sizes) for _ in range(size)]
+    docs = spark.createDataFrame([(k, f"text {i}") for k, i in enumerate(owner)], "doc_id long, text string")
+    shards, loads = defaultdict(set), defaultdict(int)
+    for r in assign_shards(docs, shards=40).collect():
+        shards[owner[r["doc_id"]]].add(r["shard"])
+        loads[r["shard"]] += 1
+    assert len(loads) == 40 and max(loads.values()) - min(loads.values()) <= 1
+    assert sum(len(s) > 1 for s in shards.values()) <= cut
+    assert len(shards[0]) <= -(-sizes[0] * 40 // len(owner))
+
+
 def test_mixture_fills_targets(spark, docs, by_id):
     from adlake.llm.mixture import fill_to_caps, mix
     assert fill_to_caps([10, 10, 100], [3, 1, 2], 120, 2.0) == pytest.approx([20, 20, 80])
