@@ -7,8 +7,11 @@ of the 16-byte strings in it, so equal strings have equal anchors, and neighbour
 strings mostly share one.  Anchors are dealt to parts by value; a part sorts its anchors
 and tells each document which of them other documents have too.
 
-Only the passages around shared anchors are then sent to the anchors' parts.  A part
-sorts all strings in its passages like a suffix array: by 8 bytes at first, then groups
+Only the passages around shared anchors are then compared.  Equal passages are first
+reduced to one with its earliest document, so a passage that many documents have is held
+once; its later copies go whole.  Where a common text meets a document's own words, the
+passages differ and are all held.  The distinct passages are sent to the anchors' parts.
+A part sorts all strings in its passages like a suffix array: by 8 bytes at first, then groups
 that are still tied by the rank of what follows, which doubles the compared depth each
 time (Larsson and Sadakane's refinement).  Strings that are tied at the full length are
 equal, and each group's smallest document keeps its copy.
@@ -137,11 +140,9 @@ def send_passages(anchor_parts: int, parts: int, length: int) -> Callable[[Batch
                 for i in np.flatnonzero(np.isin(_low(keys).astype(np.int64) + (dealt << 32), known)):
                     for column, value in zip(columns, (part[i], doc, first[i], raw[first[i]:last[i] + length])):
                         column.append(value)
-            rows = [(p, np.array([columns[1][j] for j in i], np.int64).tobytes(), np.array([columns[2][j] for j in i], np.int64).tobytes(),
-                     np.array([len(columns[3][j]) for j in i], np.int64).tobytes(), b"".join([columns[3][j] for j in i]))
-                    for p, i in _by_group(np.array(columns[0], np.int64))]
-            if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=["part", "ids", "starts", "sizes", "text"])
+            if columns[0]:
+                yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int64()), pa.array(columns[2], pa.int64()),
+                                                  pa.array(columns[3], pa.binary())], names=["part", "doc_id", "start", "passage"])
     return run
 
 
@@ -172,37 +173,30 @@ def suffix_ranks(text: bytes, length: int) -> np.ndarray:
 
 
 def find_repeats(length: int) -> Callable[[Batches], Batches]:
-    """For each document, the stretches of a part's passages that earlier documents have."""
+    """For each distinct passage of a part, the stretches that documents before its earliest one have."""
     def handle(part: int, rows: list[dict]) -> Batches:
-        ids, starts, sizes = (_join(rows, c, np.int64) for c in ("ids", "starts", "sizes"))
-        text, ends = b"".join(r["text"] for r in rows), np.cumsum(sizes)
-        rows.clear()
-        # Equal passages are ranked once: every copy after the earliest document's goes whole.
-        known: dict[bytes, int] = {}
-        which = np.array([known.setdefault(text[e - n:e], len(known)) for e, n in zip(ends.tolist(), sizes.tolist())])
-        earliest = np.full(len(known), np.iinfo(np.int64).max)
-        np.minimum.at(earliest, which, ids)
-        copy = ids > earliest[which]
-        spans = [np.stack([ids[copy], starts[copy], (starts + sizes)[copy]])]
-        lengths = np.array([len(p) for p in known])
-        rank = suffix_ranks(b"".join(known), length)
-        passage = np.repeat(np.arange(len(known)), lengths)
+        earliest = np.array([r["earliest"] for r in rows])
+        lengths = np.array([len(r["passage"]) for r in rows])
+        rank = suffix_ranks(b"".join(r["passage"] for r in rows), length)
+        passage = np.repeat(np.arange(len(rows)), lengths)
         inside = np.arange(len(rank)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
         whole = np.flatnonzero(inside <= lengths[passage] - length)  # strings that end within their passage
+        first = np.full(len(rank), np.iinfo(np.int64).max)
         passage, inside, rank = passage[whole], inside[whole], rank[whole]
-        first = np.full(len(text) + 1, np.iinfo(np.int64).max)
         np.minimum.at(first, rank, earliest[passage])
         later = earliest[passage] > first[rank]
         passage, inside = passage[later], inside[later]
-        places = {which_one: inside[i] for which_one, i in _by_group(passage)}
-        for k in np.flatnonzero(~copy & np.isin(which, list(places))):
-            at = starts[k] + places[int(which[k])]
+        starts: list[list[int]] = [[] for _ in rows]
+        ends: list[list[int]] = [[] for _ in rows]
+        for k, at in _by_group(passage):
+            at = inside[at]
             cuts = np.flatnonzero(np.diff(at) > 1)
-            spans.append(np.stack([np.full(len(cuts) + 1, ids[k]), at[[0, *cuts + 1]], at[[*cuts, len(at) - 1]] + length]))
-        owner, start, end = np.concatenate(spans, axis=1)
-        found = [(int(owner[i[0]]), np.stack([start[i], end[i]]).tobytes()) for _, i in _by_group(owner)]
+            starts[k], ends[k] = at[[0, *cuts + 1]].tolist(), (at[[*cuts, len(at) - 1]] + length).tolist()
+        found = [(r["key"], r["earliest"], s, e) for r, s, e in zip(rows, starts, ends) if s or r["latest"] > r["earliest"]]
         if found:
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*found)], names=["doc_id", "spans"])
+            key, doc, s, e = zip(*found)
+            yield pa.RecordBatch.from_arrays([pa.array(key, pa.binary()), pa.array(doc, pa.int64()), pa.array(s, pa.list_(pa.int64())),
+                                              pa.array(e, pa.list_(pa.int64()))], names=["key", "earliest", "starts", "ends"])
     return lambda batches: _gather(batches, handle)
 
 
@@ -212,10 +206,8 @@ def cut(batches: Batches) -> Batches:
         for row in batch.to_pylist():
             text = np.frombuffer(row["text"], np.uint8)
             change = np.zeros(len(text) + 1, np.int64)
-            for spans in row["found"]:
-                start, end = np.frombuffer(spans, np.int64).reshape(2, -1)
-                np.add.at(change, start, 1)
-                np.add.at(change, end, -1)
+            np.add.at(change, row["starts"], 1)
+            np.add.at(change, row["ends"], -1)
             gone = np.cumsum(change)[:-1] > 0
             kept = text[~gone].tobytes()
             rows.append({"doc_id": row["doc_id"], "n_removed": int(gone.sum()),
@@ -241,9 +233,20 @@ def cut_repeats(docs: DataFrame, length: int = 50, part_bytes: int = 1 << 19) ->
               .mapInArrow(shared_anchors, "doc_id long, part long, keys binary")
               .groupBy("doc_id").agg(F.collect_list(F.struct("part", "keys")).alias("shared")))
     close = saved(texts.join(shared, "doc_id"), "repeats-shared")
-    found = (by_part(close.mapInArrow(send_passages(anchor_parts, parts, length), "part long, ids binary, starts binary, sizes binary, text binary"))
-             .mapInArrow(find_repeats(length), "doc_id long, spans binary")
-             .groupBy("doc_id").agg(F.collect_list("spans").alias("found")))
+    sent = saved(close.mapInArrow(send_passages(anchor_parts, parts, length), "part long, doc_id long, start long, passage binary")
+                 .withColumn("key", F.substring(F.unhex(F.sha2("passage", 256)), 1, 16)), "repeats-passages")
+    distinct = sent.groupBy("part", "key", "passage").agg(F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest"))
+    repeats = saved(by_part(distinct).mapInArrow(
+        find_repeats(length), "key binary, earliest long, starts array<long>, ends array<long>"), "repeats-distinct")
+    # Copies in later documents go whole.
+    later = F.col("doc_id") > F.col("earliest")
+    size = F.octet_length("passage").cast("long")
+    found = (sent.select("key", "doc_id", "start", size.alias("size")).join(repeats, "key")
+             .select("doc_id", "start", F.when(later, F.array(F.lit(0).cast("long"))).otherwise(F.col("starts")).alias("starts"),
+                     F.when(later, F.array("size")).otherwise(F.col("ends")).alias("ends"))
+             .filter(F.size("starts") > 0)
+             .select("doc_id", *[F.transform(c, lambda at: at + F.col("start")).alias(c) for c in ("starts", "ends")])
+             .groupBy("doc_id").agg(*[F.flatten(F.collect_list(c)).alias(c) for c in ("starts", "ends")]))
     return (close.select("doc_id", "text").join(saved(found, "repeats-found"), "doc_id")
             .mapInArrow(cut, "doc_id long, n_removed long, n_spans long, kept binary, kept_sha256 string"))
 

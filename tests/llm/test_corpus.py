@@ -233,6 +233,29 @@ def test_repeated_passages(spark, docs, by_id):
     assert repeat_report(empty(spark)).count() == 0
 
 
+def test_common_passage_is_compared_once(spark, monkeypatch):
+    from adlake.llm import repeated_passages
+    common = " ".join(f"word{k * k}" for k in range(60))
+    texts = [f"{common} {i:05d}" for i in range(400)]
+    received, find_repeats = spark.sparkContext.accumulator(0), repeated_passages.find_repeats
+
+    def measured(length):
+        handle = find_repeats(length)
+
+        def run(batches):
+            def seen():
+                for batch in batches:
+                    received.add(batch.nbytes)
+                    yield batch
+            return handle(seen())
+        return run
+    monkeypatch.setattr(repeated_passages, "find_repeats", measured)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    removed = {r["doc_id"]: r["n_removed"] for r in repeated_passages.repeat_report(docs).collect()}
+    assert removed.pop(0) == 0 and min(removed.values()) >= len(common)
+    assert 0 < received.value < sum(map(len, texts)) / 2
+
+
 def test_near_duplicates(spark, docs, by_id):
     from adlake.llm.near_duplicates import near_duplicate_groups
     sets, group = {}, {i: i for i in by_id}
