@@ -42,6 +42,18 @@ def latest_rows(df: DataFrame, keys: Sequence[str], date_col: str = "report_date
             .drop("_latest_rank"))
 
 
+def merged_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per key (null parts are equal): the greatest non-null value of every other
+    column, where NaN counts as null and texts compare by code point.
+
+    Repeated rows and several reports of one date thus count as one row.
+    """
+    kinds = {f.name: f.dataType.typeName() for f in df.schema.fields}
+    values = [(F.when(~F.isnan(c), F.col(c)) if kind == "double" else F.col(c), c)
+              for c, kind in kinds.items() if c not in keys]
+    return df.groupBy(*keys).agg(*[F.max(value).alias(c) for value, c in values])
+
+
 def keyword_scope(history: DataFrame) -> DataFrame:
     """Keyword-level rows that keyword classification works on.
 

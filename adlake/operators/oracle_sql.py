@@ -38,6 +38,14 @@ def latest_rows(source: str, keys: list[str], columns: list[str] | None = None)
             f"WHERE rn = 1)")
 
 
+def merged_rows(source: str, keys: list[str], columns: list[str]) -> str:
+    """One row per key of ``source``: the greatest non-null value of each of ``columns``."""
+    doubles = {"bid", "ad_group_default_bid", "daily_budget", "percentage", "spend", "sales"}
+    values = ", ".join(f"max(CASE WHEN NOT isnan({c}) THEN {c} END) AS {c}" if c in doubles else f"max({c}) AS {c}"
+                       for c in columns)
+    return f"(SELECT {', '.join(keys)}, {values} FROM {source} GROUP BY {', '.join(keys)})"
+
+
 def cents(col: str) -> str:
     return f"CASE WHEN NOT isnan({col}) THEN round({col}, 2)::DECIMAL(18, 2) END"
 

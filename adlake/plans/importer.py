@@ -20,7 +20,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from adlake.schema import REPORT_SHEET
+from adlake.schema import HISTORY_COLUMNS, REPORT_SHEET
 from adlake.session import path_exists, remove_own_output
 from adlake.sources import history as store
 from adlake.sources import workbook
@@ -116,12 +116,17 @@ def bulk_import(spark: SparkSession, queue: DataFrame, sheets: DataFrame, histor
     return read_manifest(spark, manifest_path, discover_reports(queue).select("path"))
 
 
-def read_folder(spark: SparkSession, folder: str, manifest_path: str) -> tuple[DataFrame, DataFrame]:
-    """Queue and sheet rows of a folder of workbooks, for the import that ``manifest_path``
-    records.  Only new and changed workbooks are decoded."""
+def unpack_new(spark: SparkSession, files: DataFrame, manifest_path: str) -> tuple[DataFrame, DataFrame]:
+    """Queue and sheet rows of workbooks given as ``binaryFile`` rows, for the import that
+    ``manifest_path`` records.  Only new and changed workbooks are decoded."""
     known = _newest_entries(stored_entries(spark, manifest_path)).select(
         "path", F.col("size_bytes").alias("length"), F.col("modified_at").alias("modificationTime"))
-    return workbook.unpack(spark.read.format("binaryFile").load(folder), known)
+    return workbook.unpack(files, known)
+
+
+def read_folder(spark: SparkSession, folder: str, manifest_path: str) -> tuple[DataFrame, DataFrame]:
+    """:func:`unpack_new` of the files in ``folder``."""
+    return unpack_new(spark, spark.read.format("binaryFile").load(folder), manifest_path)
 
 
 def import_folder(spark: SparkSession, folder: str, history_path: str, manifest_path: str) -> DataFrame:
@@ -129,6 +134,25 @@ def import_folder(spark: SparkSession, folder: str, history_path: str, manifest_
     return bulk_import(spark, *read_folder(spark, folder, manifest_path), history_path, manifest_path)
 
 
+def import_workbook_files(spark: SparkSession, files: DataFrame, history_path: str,
+                          manifest_path: str) -> DataFrame:
+    """:func:`bulk_import` of workbooks that a table holds: one row per file with file_id,
+    path, file_name, size_bytes, modified_at and its bytes as ``content``."""
+    reports = files.join(discover_reports(files).select("file_id"), "file_id", "left_semi")
+    binary = reports.select("file_id", "path", F.col("size_bytes").alias("length"),
+                            F.col("modified_at").alias("modificationTime"), "content")
+    return bulk_import(spark, *unpack_new(spark, binary, manifest_path), history_path, manifest_path)
+
+
+def rows_with_source(spark: SparkSession, history_path: str, manifest_path: str) -> DataFrame:
+    """The stored history with ``file_id``, the imported file that a row came from (null for
+    rows stored before).  A file replaces its date as a whole, so the date tells the file."""
+    imported = (read_manifest(spark, manifest_path).filter(F.col("status") == IMPORTED)
+                .select("report_date", "file_id"))
+    history = store.scan_history(spark, history_path, reconcile=False)
+    return history.join(imported, "report_date", "left").select("file_id", *HISTORY_COLUMNS)
+
+
 def _run_import(spark: SparkSession, queue: DataFrame, sheets: DataFrame, history_path: str,
                 manifest_path: str, batch: str | None, earlier: DataFrame, run_id: int) -> None:
     # The decisions are materialised once, in a hidden pending folder, and drive the
@@ -189,9 +213,8 @@ def stamp_report_date(queue: DataFrame, sheets: DataFrame,
     valid, else the run date (default today), replacing any date in the row."""
     dates = report_dates(discover_reports(queue)).select("file_id", "report_date", "status")
     fallback = F.lit(run_date) if run_date is not None else F.current_date()
-    rows = report_sheet_rows(sheets, queue).select("file_id", "row_num")
-    with_header = rows.filter("row_num = 1").select("file_id")
-    return (rows.filter("row_num >= 2").join(with_header, "file_id", "left_semi").join(dates, "file_id", "left")
+    rows = report_sheet_rows(sheets, queue).filter("row_num >= 2")
+    return (rows.join(dates, "file_id", "left")
             .select("file_id", "row_num",
                     F.when(F.col("status") == "ok", F.col("report_date")).otherwise(fallback)
                     .alias("report_date")))

@@ -12,13 +12,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlake.operators import changes, classify, families, labels, latest, scorecards, trend
-from adlake.plans import importer, report
+from adlake.operators import (bids, changes, classify, families, labels, latest, periods, phrases, portfolios,
+                              scorecards, sketches, trend)
+from adlake.plans import daily_runs, importer, report, uploads
 from adlake.session import work_dir
 from adlake.sources import history, queue, sheets
-from adlake.sources.tables import queue_files, sheet_rows, snapshot_rows, table_path
+from adlake.sources.tables import queue_files, sheet_rows, snapshot_rows, table_path, workbook_files
 from adlake.streaming import history as stream
 from adlake.streaming import importer as incremental
+from adlake.streaming import vanished
 
 
 # History views -----------------------------------------------------------------
@@ -63,6 +65,16 @@ def entities_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     return changes.entities_by_date(snapshot_rows(spark, tables_dir))
 
 
+def bid_change_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return bids.bid_change_outcomes(snapshot_rows(spark, tables_dir))
+
+
+def entity_validity_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    path = os.path.join(work_dir(spark, "periods"), "periods")
+    periods.validity_periods(snapshot_rows(spark, tables_dir)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 # Keyword and campaign classes ---------------------------------------------------
 
 def _latest_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -127,6 +139,32 @@ def approx_acos_quantiles_by_date(spark: SparkSession, tables_dir: str) -> DataF
     return trend.approx_acos_quantiles_by_date(snapshot_rows(spark, tables_dir))
 
 
+def portfolio_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    path = os.path.join(work_dir(spark, "portfolios"), "names")
+    portfolios.portfolio_names(sheet_rows(spark, tables_dir), queue_files(spark, tables_dir)).write.parquet(path)
+    return portfolios.portfolio_trend(snapshot_rows(spark, tables_dir), spark.read.parquet(path))
+
+
+def distinct_keywords_any_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    path = os.path.join(work_dir(spark, "keyword-summaries"), "summaries")
+    sketches.store_summaries(snapshot_rows(spark, tables_dir), path)
+    return sketches.distinct_keywords(sketches.read_summaries(spark, path))
+
+
+# Keyword texts and bids ------------------------------------------------------------
+
+def keyword_phrase_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return phrases.keyword_phrase_performance(snapshot_rows(spark, tables_dir))
+
+
+def competing_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return phrases.competing_keywords(snapshot_rows(spark, tables_dir))
+
+
+def bid_update_upload(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return uploads.write_bid_updates(spark, snapshot_rows(spark, tables_dir), work_dir(spark, "bid-updates"))
+
+
 # Metrics and labels --------------------------------------------------------------
 
 def ad_ratios(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -291,6 +329,14 @@ def write_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stored.groupBy("report_date").agg(F.count(F.lit(1)).alias("n_rows"))
 
 
+def import_workbook_folder(spark: SparkSession, tables_dir: str) -> DataFrame:
+    work = work_dir(spark, "workbooks")
+    history_path, manifest_path = os.path.join(work, "history"), os.path.join(work, "manifest")
+    history.write_history(snapshot_rows(spark, tables_dir), history_path)
+    importer.import_workbook_files(spark, workbook_files(spark, tables_dir), history_path, manifest_path)
+    return importer.rows_with_source(spark, history_path, manifest_path)
+
+
 def select_current_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return importer.select_current_report(
         importer.import_manifest(queue_files(spark, tables_dir), sheet_rows(spark, tables_dir)))
@@ -310,6 +356,13 @@ def run_daily_report(spark: SparkSession, tables_dir: str) -> DataFrame:
                                    os.path.join(work, "tables"), base=snapshot_rows(spark, tables_dir))
 
 
+def replay_daily_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    work = work_dir(spark, "daily-runs")
+    return daily_runs.run_days(spark, queue_files(spark, tables_dir), sheet_rows(spark, tables_dir),
+                               *[os.path.join(work, part) for part in ("history", "manifest", "tables", "runs")],
+                               base=snapshot_rows(spark, tables_dir))
+
+
 # Streaming ---------------------------------------------------------------------------------
 
 def _landed(tables_dir: str, name: str) -> str:
@@ -341,6 +394,14 @@ def streaming_latest_entity_state(spark: SparkSession, tables_dir: str) -> DataF
     return stream.read_latest_entity_state(spark, sink)
 
 
+def streaming_vanished_entities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    work = work_dir(spark, "stream-vanished")
+    sink = os.path.join(work, "vanished")
+    rows = stream.snapshot_stream(spark, _landed(tables_dir, "snapshot_rows"))
+    stream.run_to_completion(vanished.start_vanished_entities(rows, sink, os.path.join(work, "checkpoint")))
+    return vanished.read_vanished_entities(spark, sink)
+
+
 def incremental_import(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = work_dir(spark, "incremental")
     history_path, manifest_path = os.path.join(work, "history"), os.path.join(work, "manifest")

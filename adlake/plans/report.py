@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from adlake.sources import history as store
 from adlake.sources import workbook
 
 PUBLISHED_SCHEMA = "table_name string, n_rows bigint"
+TABLES_AT_A_TIME = 4
 
 
 def _write_counted(df: DataFrame, path: str) -> int:
@@ -39,37 +41,39 @@ def publish_tables(spark: SparkSession, history: DataFrame, current: DataFrame,
     Each table is written once; its row count comes from the write, and a table
     that turns out empty has its just-written folder removed again.
     """
-    published: list[tuple[str, int]] = []
-
-    def publish(name: str, df: DataFrame) -> bool:
+    def publish(table: tuple[str, DataFrame]) -> list[tuple[str, int]]:
+        name, df = table
         path = os.path.join(out_dir, name)
         n = _write_counted(df, path)
         if n == 0:
             remove_own_output(spark, path)
-            return False
-        published.append((name, n))
-        return True
-
-    analysed_path = os.path.join(out_dir, "analysed")
-    if publish("analysed", labels.labelled(current)):
-        analysed = spark.read.parquet(analysed_path)
-        publish("failing_family", families.failing_campaign_family(analysed))
-        publish("clean_family", families.clean_campaign_family(analysed))
-        publish("superstars", labels.superstar_keywords(analysed))
+        return [(name, n)] if n else []
 
     detail_path = os.path.join(out_dir, "_work", "keyword_detail")
     latest_keywords = latest.latest_keyword_rows(history, latest.DETAIL_SOURCE_COLUMNS)
-    _write_counted(scorecards.keyword_detail(latest_keywords, history), detail_path)
-    detail = spark.read.parquet(detail_path)
-    publish("strong_keywords", scorecards.strong_keywords(detail))
-    publish("weak_keywords", scorecards.weak_keywords(detail))
-    scorecard = scorecards.campaign_scorecard(detail)
-    publish("good_campaigns", scorecards.good_campaigns(scorecard))
-    publish("weak_campaigns", scorecards.weak_campaigns(scorecard))
-    publish("trend", trend.daily_trend(history))
-    # The detail rows carry each latest keyword's counters and cents, which is all
-    # the lenient classes need.
-    publish("class_counts", classify.class_summary_from_latest(detail))
+    # Small tables leave most of a cluster idle, so several are written at a time.
+    with ThreadPoolExecutor(TABLES_AT_A_TIME) as pool:
+        detail_written = pool.submit(_write_counted, scorecards.keyword_detail(latest_keywords, history), detail_path)
+        trend_table = pool.submit(publish, ("trend", trend.daily_trend(history)))
+        published = publish(("analysed", labels.labelled(current)))
+        tables = []
+        if published:
+            analysed = spark.read.parquet(os.path.join(out_dir, "analysed"))
+            tables += [("failing_family", families.failing_campaign_family(analysed)),
+                       ("clean_family", families.clean_campaign_family(analysed)),
+                       ("superstars", labels.superstar_keywords(analysed))]
+        detail_written.result()
+        detail = spark.read.parquet(detail_path)
+        scorecard = scorecards.campaign_scorecard(detail)
+        # The detail rows carry each latest keyword's counters and cents, which is all
+        # the lenient classes need.
+        tables += [("strong_keywords", scorecards.strong_keywords(detail)),
+                   ("weak_keywords", scorecards.weak_keywords(detail)),
+                   ("good_campaigns", scorecards.good_campaigns(scorecard)),
+                   ("weak_campaigns", scorecards.weak_campaigns(scorecard)),
+                   ("class_counts", classify.class_summary_from_latest(detail))]
+        for written in [*pool.map(publish, tables), trend_table.result()]:
+            published += written
     remove_own_output(spark, detail_path)
     return spark.createDataFrame(published, PUBLISHED_SCHEMA)
 

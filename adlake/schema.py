@@ -92,6 +92,16 @@ QUEUE_SCHEMA = T.StructType([
     T.StructField("sheet_names", T.ArrayType(T.StringType()), True),
 ])
 
+# Downloaded workbooks kept in a table, bytes included.
+WORKBOOK_FILES_SCHEMA = T.StructType([
+    T.StructField("file_id", T.LongType(), True),
+    T.StructField("path", T.StringType(), True),
+    T.StructField("file_name", T.StringType(), True),
+    T.StructField("size_bytes", T.LongType(), True),
+    T.StructField("modified_at", T.TimestampType(), True),
+    T.StructField("content", T.BinaryType(), True),
+])
+
 SHEET_ROWS_SCHEMA = T.StructType([
     T.StructField("file_id", T.LongType(), True),
     T.StructField("sheet_name", T.StringType(), True),

@@ -37,27 +37,43 @@ def is_number(text: Column) -> Column:
     return F.coalesce(text.rlike(NUMBER_PATTERN), F.lit(False))
 
 
+# Text that spreadsheet formatting may have changed: a number with a point or an exponent.
+FORMATTED_NUMBER = r"^(?=.*[.eE]) *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *$"
+
+
+def formatted_digits(text: Column) -> Column:
+    """The digits before the decimal point of a formatted number, without sign and leading
+    zeros; null for text that is none.
+
+    The decimal point is moved within the digits themselves, so neither rounding nor a
+    numeric type's range can change an ID.  Numbers of over 99,999 digits count as text.
+    """
+    whole = F.regexp_extract(text, r"^ *[+-]?0*([0-9]*)", 1)
+    fraction = F.regexp_extract(text, r"\.([0-9]*)", 1)
+    power = F.regexp_extract(text, r"[eE][+-]?0*([0-9]*)", 1)
+    size = F.when(power == "", 0).when(F.length(power) > 8, 10**8).otherwise(power.try_cast("int"))
+    exponent = F.when(text.rlike("[eE]-"), -size).otherwise(size)
+    kept = F.greatest(F.length(whole) + exponent, F.lit(0))
+    digits = F.regexp_replace(F.rpad(F.concat(whole, fraction), F.least(kept, F.lit(99_999)), "0"), "^0+", "")
+    return F.when(text.rlike(FORMATTED_NUMBER), F.when(kept < 100_000, digits))
+
+
+def id_from_digits(text: Column, digits: Column) -> Column:
+    """The identifier in ``text``, given its :func:`formatted_digits`; -1 gives null."""
+    negative = F.when(digits != "1", F.concat(F.lit("-"), digits))
+    return (F.when(digits.isNull(), text).when(digits == "", "0")
+            .when(text.rlike("^ *-"), negative).otherwise(digits))
+
+
 def repair_id(text: Column) -> Column:
     """An identifier as exact digits, undoing spreadsheet number formatting.
 
     Text written with a decimal point or exponent ('1.458999E+10', '14589990000.0')
     is read as a number, truncated toward zero and written as plain digits, with
     the sign of a negative number; -1 means "no ID" and gives null.  Any other
-    text, including leading zeros ('007'), stays exactly as written, and so does
-    an exponent of more than three digits, which no spreadsheet number has.
-
-    The decimal point is moved within the digits themselves, so neither rounding
-    nor a numeric type's range can change an ID.
+    text, including leading zeros ('007'), stays exactly as written.
     """
-    formatted = is_number(text) & text.rlike("[.eE]") & ~text.rlike("[eE][+-]?[0-9]{4,} *$")
-    whole = F.regexp_extract(text, r"^ *[+-]?([0-9]*)", 1)
-    fraction = F.regexp_extract(text, r"\.([0-9]*)", 1)
-    exponent = F.coalesce(F.regexp_extract(text, r"[eE]([+-]?[0-9]+)", 1).try_cast("int"), F.lit(0))
-    kept = F.greatest(F.length(whole) + exponent, F.lit(0))
-    digits = F.regexp_replace(F.rpad(F.concat(whole, fraction), kept, "0"), "^0+", "")
-    number = (F.when(digits == "", "0")
-              .when(text.rlike("^ *-"), F.concat(F.lit("-"), digits)).otherwise(digits))
-    return F.when(~formatted, text).when(number != "-1", number)
+    return id_from_digits(text, formatted_digits(text))
 
 
 def typed_cell(column: str, text: Column) -> Column:
@@ -137,9 +153,12 @@ def sheet_layout(report_rows: DataFrame) -> DataFrame:
 
 
 def data_rows(report_rows: DataFrame) -> DataFrame:
-    """Data rows (row 2 and up) of report sheets, joined to their file's layout."""
+    """Data rows (row 2 and up) of report sheets, joined to their file's layout.
+
+    A sheet without a header row has no layout: its rows stay, and no cell has a column.
+    """
     rows = report_rows.filter(F.col("row_num") >= 2).select("file_id", "row_num", "cells")
-    return rows.join(sheet_layout(report_rows), "file_id")
+    return rows.join(sheet_layout(report_rows), "file_id", "left")
 
 
 def _cell(column: str) -> Column:
@@ -147,13 +166,30 @@ def _cell(column: str) -> Column:
 
 
 def typed_columns(rows: DataFrame, columns: list[str], keep: list[str]) -> DataFrame:
-    """Type the cells of ``columns``, read through each row's layout."""
-    texts = rows.select(*keep, *[_cell(c).alias(c) for c in columns])
-    return texts.select(*keep, *[typed_cell(c, F.col(c)).alias(c) for c in columns])
+    """Type the cells of ``columns``, read through each row's layout.
+
+    Columns of one kind are typed together, as one array with one expression: written out
+    for each column, the generated code grows too long for the JVM to compile.
+    """
+    kinds = {kind: [c for c in columns if c in members] for kind, members in
+             [("_ids", ID_COLUMNS), ("_counters", COUNTER_COLUMNS), ("_money", MONEY_COLUMNS), ("_ratios", RATIO_COLUMNS)]}
+    place = {c: F.col(kind)[i] for kind, members in kinds.items() for i, c in enumerate(members)}
+    arrays = [_typed_cells(members).alias(kind) for kind, members in kinds.items() if members]
+    texts = [_cell(c).alias(c) for c in columns if c not in place]
+    return rows.select(*keep, *texts, *arrays).select(*keep, *[place.get(c, F.col(c)).alias(c) for c in columns])
+
+
+def _typed_cells(columns: list[str]) -> Column:
+    """The cells of columns of one kind as an array of values."""
+    texts = F.array(*[_cell(c) for c in columns])
+    if columns[0] not in ID_COLUMNS:
+        return F.transform(texts, lambda text: typed_cell(columns[0], text))
+    return F.transform(F.transform(texts, lambda text: F.struct(text.alias("text"), formatted_digits(text).alias("digits"))),
+                       lambda cell: id_from_digits(cell["text"], cell["digits"]))
 
 
 def _extras_map() -> Column:
-    extras = F.col("extras")
+    extras = F.coalesce(F.col("extras"), F.array().cast("array<struct<position:bigint,raw_header:string>>"))
     return F.map_from_arrays(
         F.transform(extras, lambda e: e["raw_header"]),
         F.transform(extras, lambda e: F.try_element_at(F.col("cells"), e["position"].cast("int"))))
@@ -176,7 +212,10 @@ def repair_ids(sheets: DataFrame, queue: DataFrame) -> DataFrame:
     rows = data_rows(report_sheet_rows(sheets, queue))
     return (rows.select("file_id", "row_num", "cells", F.explode("ids").alias("_id"))
             .select("file_id", "row_num", F.col("_id.column_name").alias("column_name"),
-                    repair_id(F.try_element_at("cells", F.col("_id.position").cast("int"))).alias("id")))
+                    F.try_element_at("cells", F.col("_id.position").cast("int")).alias("_text"))
+            .withColumn("_digits", formatted_digits(F.col("_text")))
+            .select("file_id", "row_num", "column_name",
+                    id_from_digits(F.col("_text"), F.col("_digits")).alias("id")))
 
 
 CORE_METRICS = ["impressions", "clicks", "orders", "spend", "sales"]
@@ -258,8 +297,9 @@ REPORT_ROWS_SQL = """report AS (
   AND file_id IN (SELECT file_id FROM queue_files WHERE suffix(file_name, '.xlsx'))),
 hdr AS (SELECT file_id, cells AS headers, list_transform(cells, lambda h: lower(h)) AS lowered
         FROM report WHERE row_num = 1),
-data AS (SELECT r.file_id, r.row_num, r.cells, h.headers, h.lowered
-         FROM report r JOIN hdr h USING (file_id) WHERE r.row_num >= 2)"""
+data AS (SELECT r.file_id, r.row_num, r.cells, coalesce(h.headers, CAST([] AS VARCHAR[])) AS headers,
+                coalesce(h.lowered, CAST([] AS VARCHAR[])) AS lowered
+         FROM report r LEFT JOIN hdr h USING (file_id) WHERE r.row_num >= 2)"""
 
 _SQL_LOWER_CANONICAL = "[" + ", ".join(f"'{c.lower()}'" for c in CANONICAL_HEADERS) + "]"
 

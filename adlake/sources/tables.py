@@ -1,8 +1,8 @@
 """Read the engine's input tables from a folder of Parquet tables.
 
 A folder holds one ``<name>.parquet`` per table: ``snapshot_rows`` (the stored
-history), ``sheet_rows`` (decoded workbook cells) and ``queue_files`` (the
-import-folder listing).  Known tables are read with their declared schema, so
+history), ``sheet_rows`` (decoded workbook cells), ``queue_files`` (the
+import-folder listing) and ``workbook_files`` (downloaded workbooks).  Known tables are read with their declared schema, so
 no footer inference runs and columns are pruned at the scan.
 """
 
@@ -12,12 +12,13 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adlake.schema import HISTORY_SCHEMA, QUEUE_SCHEMA, SHEET_ROWS_SCHEMA
+from adlake.schema import HISTORY_SCHEMA, QUEUE_SCHEMA, SHEET_ROWS_SCHEMA, WORKBOOK_FILES_SCHEMA
 
 _SCHEMAS = {
     "snapshot_rows": HISTORY_SCHEMA,
     "sheet_rows": SHEET_ROWS_SCHEMA,
     "queue_files": QUEUE_SCHEMA,
+    "workbook_files": WORKBOOK_FILES_SCHEMA,
 }
 
 
@@ -43,3 +44,7 @@ def sheet_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def queue_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "queue_files")
+
+
+def workbook_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "workbook_files")

@@ -193,9 +193,12 @@ def list_workbooks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def listing_of(files: DataFrame) -> DataFrame:
-    """The queue_files layout of ``binaryFile`` rows (path, modificationTime, length, content)."""
+    """The queue_files layout of ``binaryFile`` rows (path, modificationTime, length, content).
+
+    Rows may bring a ``file_id``; without one it is a hash of the path."""
     names = F.pandas_udf(lambda s: s.map(sheet_names), "array<string>")
-    return files.select(F.xxhash64("path").alias("file_id"), "path",
+    file_id = F.col("file_id") if "file_id" in files.columns else F.xxhash64("path")
+    return files.select(file_id.alias("file_id"), "path",
                         F.regexp_extract("path", r"([^/]+)$", 1).alias("file_name"),
                         F.col("length").alias("size_bytes"),
                         F.col("modificationTime").alias("modified_at"),
@@ -218,9 +221,9 @@ def unpack(files: DataFrame, known: DataFrame | None = None) -> tuple[DataFrame,
     (listing_of(files).join(failed, "path", "left")
      .withColumn("sheet_names", F.when(F.col("_failed").isNull(), F.col("sheet_names")))
      .select(*QUEUE_SCHEMA.names).write.parquet(listing_path))
-    rows = (decoded.join(failed, "path", "left_anti")
-            .select(F.xxhash64("path").alias("file_id"), "sheet_name", "row_num", "cells"))
-    return spark.read.schema(QUEUE_SCHEMA).parquet(listing_path), rows
+    listing = spark.read.schema(QUEUE_SCHEMA).parquet(listing_path)
+    readable = listing.filter(F.col("sheet_names").isNotNull()).select("path", "file_id")
+    return listing, decoded.join(readable, "path").select("file_id", "sheet_name", "row_num", "cells")
 
 
 def report_rows_from_files(spark: SparkSession, path: str) -> DataFrame:

@@ -6,11 +6,13 @@ import os
 
 import pytest
 
-from adlake.operators import changes, classify, families, labels, latest, scorecards, trend
+from adlake.operators import (bids, changes, classify, families, labels, latest, periods, phrases, portfolios,
+                              scorecards, trend)
 from adlake.plans import importer, jobs, report
 from adlake.sources import history, queue, sheets
 from adlake.streaming import history as stream
 from adlake.streaming import importer as incremental
+from adlake.streaming import vanished
 from compare import compare, duckdb_connection
 
 PAIRS = {
@@ -76,6 +78,13 @@ PAIRS = {
     "entities_by_date": changes.ENTITIES_BY_DATE_SQL,
     "streaming_recommendation_counts": stream.STREAMING_RECOMMENDATION_COUNTS_SQL,
     "keyword_bid_changes": changes.KEYWORD_BID_CHANGES_SQL,
+    "streaming_vanished_entities": vanished.VANISHED_ENTITIES_SQL,
+    "bid_change_outcomes": bids.BID_CHANGE_OUTCOMES_SQL,
+    "bid_update_upload": bids.BID_UPDATE_UPLOAD_SQL,
+    "keyword_phrase_performance": phrases.KEYWORD_PHRASE_PERFORMANCE_SQL,
+    "competing_keywords": phrases.COMPETING_KEYWORDS_SQL,
+    "portfolio_trend": portfolios.PORTFOLIO_TREND_SQL,
+    "entity_validity_periods": periods.VALIDITY_PERIODS_SQL,
 }
 
 

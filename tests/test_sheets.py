@@ -110,8 +110,18 @@ def test_cells_are_rounded_once_and_ids_are_cut_exactly(spark):
              ("click_through_rate", "1.5E+30", 1.5e30), ("campaign_id", "12.9999999", "12"), ("campaign_id", "-0.9999999", "0"),
              ("campaign_id", "-1.0", None), ("campaign_id", "-5.0", "-5"), ("campaign_id", "007", "007"),
              ("campaign_id", "1.5E+30", "15" + "0" * 29), ("campaign_id", " 1.458999E+10 ", "14589990000"),
-             ("campaign_id", "125E-1", "12"), ("campaign_id", ".5", "0"), ("campaign_id", "1E+9999", "1E+9999"),
+             ("campaign_id", "125E-1", "12"), ("campaign_id", ".5", "0"), ("campaign_id", "1E+9999", "1" + "0" * 9999),
+             ("campaign_id", "1E0003", "1000"), ("campaign_id", "7E-99999999999", "0"), ("campaign_id", "1E+99999999999", "1E+99999999999"),
              ("campaign_id", None, None), ("campaign_id", "1.2.3", "1.2.3")]
     for column, text, expected in cases:
         row = spark.createDataFrame([(text,)], "t string").select(typed_cell(column, F.col("t"))).first()
         assert row[0] == expected, (column, text)
+
+
+def test_a_sheet_without_a_header_row_keeps_its_rows(spark):
+    q = _queue(spark, ["sp_20260401.xlsx"])
+    s = spark.createDataFrame([(1, SHEET, 2, ["Campaign", "5"]), (1, SHEET, 3, None)], SHEET_ROWS_SCHEMA)
+    rows = sheets.scan_workbooks(s, q).collect()
+    assert [(r["row_num"], r["entity"], r["extras"]) for r in rows] == [(2, None, {}), (3, None, {})]
+    assert [r["clicks"] for r in sheets.coerce_metrics(s, q, missing_as_zero=True).collect()] == [0, 0]
+    assert sheets.repair_ids(s, q).count() == 0
