@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from adlake.llm.bpe import encode_documents
 from adlake.llm.chat_template import conversation_digests, format_conversations
+from adlake.llm.collocations import collocations
 from adlake.llm.exact_copies import copy_groups
 from adlake.llm.licences import find_licences
 from adlake.llm.mixture import mix
@@ -86,3 +87,8 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of every document earlier documents already have, and a digest of the rest."""
     return repeat_report(table(spark, tables_dir, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations(table(spark, tables_dir, "documents"))
