@@ -147,7 +147,7 @@ def count_phrases(lengths: range, frequent_words: np.ndarray | None, frequent_pa
             out[used] = np.array(known, np.int64)[place]
             return out
 
-        for batch in slices(batches, 16 << 20):
+        for batch in slices(batches, 4 << 20):
             langs = batch.column("lang").to_numpy(zero_copy_only=False)
             for lang in sorted(set(langs)):
                 tokens = Tokens(hasher, batch.column("text").filter(pa.array(langs == lang)))

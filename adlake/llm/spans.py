@@ -33,7 +33,7 @@ class SpanHasher:
 
     def hashes(self, text: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         if len(text) > len(self.power):
-            size = 2 * len(text)
+            size = len(text) * 5 // 4
             self.power = np.cumprod(np.full(size, _BASE, np.uint64))
             self.inverse = np.cumprod(np.full(size, pow(_BASE, -1, 1 << 64), np.uint64))
         sums = np.zeros(len(text) + 1, np.uint64)
