@@ -1,9 +1,10 @@
 """Find word sequences that occur far more often than their parts suggest.
 
-Phrases are counted in three passes over the texts: words first, then pairs of frequent
-words, then sequences of three to five words whose neighbours all are frequent pairs.  A
-phrase cannot be more frequent than its parts, so no frequent one is missed.  What is
-frequent travels to the tasks as a bitmap of fixed size; a false hit only costs a count.
+The texts are read twice.  The first time only hashes of words and of neighbouring pairs are
+counted, in numpy, to screen out what cannot be frequent: a phrase is never more frequent
+than its parts.  What passes travels to the tasks as a bitmap of fixed size; a false hit
+only costs a count.  The second time, every phrase whose words and pairs all pass is counted
+exactly.
 
 Each task counts in a HAT-trie: a shallow trie over word numbers whose leaves are hash
 containers, which burst into nodes when they grow.  When a task holds too many phrases, it
@@ -17,6 +18,7 @@ Rows that repeat a document count again.  Other columns are not read.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -88,54 +90,105 @@ class PhraseTrie:
 
 
 class Tokens:
-    """The words of many texts: a hash each, and how many neighbours follow in the same piece."""
+    """The words of many texts in one language: a key for each, and for each pair in one piece."""
 
-    def __init__(self, hasher: SpanHasher, texts: pa.Array) -> None:
+    def __init__(self, hasher: SpanHasher, texts: pa.Array, lang: str) -> None:
         self.text, _ = joined(texts, b"\n")
         inside = np.zeros(len(self.text) + 1, np.int8)
         inside[1:] = ~_BETWEEN[self.text]  # the last byte is a gap
         edges = np.flatnonzero(np.diff(inside))
         self.starts, self.ends = edges[::2], edges[1::2]
-        self.hashes = hasher.hashes(self.text, self.starts, self.ends)
+        self.words = mix(hasher.hashes(self.text, self.starts, self.ends) ^ np.uint64(zlib.crc32(lang.encode())))
+        self.pairs = pair_keys(self.words[:-1], self.words[1:])
         breaks = np.cumsum(_BREAK[self.text])[self.starts]
-        self.follows = np.diff(breaks, prepend=-1) == 0  # the word continues its piece
+        self.together = np.diff(breaks) == 0
 
     def word(self, i: int) -> str:
         return _FOLD.astype(np.uint8)[self.text[self.starts[i]:self.ends[i]]].tobytes().decode("utf-8", "replace")
 
 
-def pair_keys(hashes: np.ndarray) -> np.ndarray:
-    return mix(hashes[:-1] * np.uint64(3) + mix(hashes[1:]))
+def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    return mix(first * np.uint64(3) + mix(second))
 
 
-def count_phrases(lengths: range, frequent_words: np.ndarray | None, frequent_pairs: np.ndarray | None,
-                  room: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Counts of phrases of the given lengths, as sorted runs: lang, prefix, phrase, n_words, n, bit."""
+def by_language(hasher: SpanHasher, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Tokens]]:
+    for batch in slices(batches):
+        langs = batch.column("lang").to_numpy(zero_copy_only=False)
+        for lang in sorted(set(langs)):
+            tokens = Tokens(hasher, batch.column("text").filter(pa.array(langs == lang)), lang)
+            if len(tokens.words):
+                yield lang, tokens
+
+
+def count_keys(parts: int, least: int, room: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """How often a task sees each word and pair key, up to ``least``, dealt to parts by key."""
+    def packed(found: list[np.ndarray]) -> pa.RecordBatch:
+        keys, counts = np.unique(np.concatenate(found), return_counts=True)
+        part = ((keys >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
+        low, counts = keys.astype(np.uint32), np.minimum(counts, least).astype(_count_type(least))
+        cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(keys)]
+        rows = [(int(part[a]), low[a:b].tobytes(), counts[a:b].tobytes()) for a, b in zip(cuts, cuts[1:])]
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=["part", "keys", "counts"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: list[np.ndarray] = []
+        for _, tokens in by_language(SpanHasher(_FOLD), batches):
+            found += [tokens.words, tokens.pairs[tokens.together]]
+            if sum(map(len, found)) > 10 * room:
+                yield packed(found)
+                found = []
+        if found:
+            yield packed(found)
+    return run
+
+
+def _count_type(least: int) -> type:
+    return np.uint8 if least < 256 else np.uint32
+
+
+def frequent_keys(least: int) -> Callable[[pa.Table], pa.Table]:
+    """The bits of a part's keys that all tasks together have seen ``least`` times."""
+    def run(rows: pa.Table) -> pa.Table:
+        keys = np.frombuffer(b"".join(rows.column("keys").to_pylist()), np.uint32)
+        counts = np.frombuffer(b"".join(rows.column("counts").to_pylist()), _count_type(least))
+        order = np.argsort(keys, kind="stable")
+        keys, counts = keys[order], counts[order]
+        starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+        often = np.add.reduceat(counts, starts, dtype=np.int64) >= least
+        return pa.table({"bit": _bits(keys[starts[often]])})
+    return run
+
+
+def _bits(keys: np.ndarray) -> np.ndarray:
+    return (keys & keys.dtype.type(BITS - 1)).astype(np.int64)
+
+
+def count_phrases(longest: int, frequent: np.ndarray, room: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Counts of phrases whose words and pairs are all frequent, as sorted runs: lang, prefix,
+    phrase, n_words, n.  The empty phrase counts all words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = SpanHasher(_FOLD)
         tries: dict[str, PhraseTrie] = {}
+        totals: dict[str, int] = {}
         numbers: dict[int, int] = {}
         words: list[str] = []
         keys: list[int] = []
 
-        def rows(lang: str, keep: int) -> Iterator[pa.RecordBatch]:
-            found = [(" ".join(words[w] for w in p), p, n) for p, n in tries[lang].spill(keep)]
-            found.sort()
+        def batch_of(lang: str, text: list, prefix: np.ndarray, sizes: list, n: list) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays(
+                [pa.array([lang] * len(text)), pa.array(prefix.astype(np.int64)), pa.array(text), pa.array(sizes, pa.int32()),
+                 pa.array(n, pa.int64())], names=["lang", "prefix", "phrase", "n_words", "n"])
+
+        def spill(lang: str, keep: int) -> Iterator[pa.RecordBatch]:
+            found = sorted((" ".join([words[w] for w in p]), p, n) for p, n in tries[lang].spill(keep))
             for at in range(0, len(found), 100_000):
                 text, phrase, n = zip(*found[at:at + 100_000])
-                first = np.array([keys[p[0]] for p in phrase], np.uint64)
-                second = np.array([keys[p[min(1, len(p) - 1)]] for p in phrase], np.uint64)
-                prefix = mix(first * np.uint64(3) + mix(second))  # the same number as pair_keys gives
-                bit = (first if lengths[0] == 1 else prefix) % np.uint64(BITS)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([lang] * len(text)), pa.array((prefix >> np.uint64(1)).astype(np.int64)), pa.array(text),
-                     pa.array([len(p) for p in phrase], pa.int32()), pa.array(n, pa.int64()), pa.array(bit.astype(np.int64))],
-                    names=["lang", "prefix", "phrase", "n_words", "n", "bit"])
+                first, second = [np.array([keys[p[min(j, len(p) - 1)]] for p in phrase], np.uint64) for j in (0, 1)]
+                yield batch_of(lang, text, pair_keys(first, second), [len(p) for p in phrase], n)
 
         def number(tokens: Tokens, used: np.ndarray) -> np.ndarray:
             """Task-wide numbers of the words at the places ``used``; others get none."""
-            different, first, place = np.unique(tokens.hashes[used], return_index=True, return_inverse=True)
+            different, first, place = np.unique(tokens.words[used], return_index=True, return_inverse=True)
             known = []
             for h, i in zip(different.tolist(), used[first].tolist()):
                 if h not in numbers:
@@ -143,78 +196,53 @@ def count_phrases(lengths: range, frequent_words: np.ndarray | None, frequent_pa
                     words.append(tokens.word(i))
                     keys.append(h)
                 known.append(numbers[h])
-            out = np.full(len(tokens.hashes), -1, np.int64)
+            out = np.full(len(tokens.words), -1, np.int64)
             out[used] = np.array(known, np.int64)[place]
             return out
 
-        for batch in slices(batches, 4 << 20):
-            langs = batch.column("lang").to_numpy(zero_copy_only=False)
-            for lang in sorted(set(langs)):
-                tokens = Tokens(hasher, batch.column("text").filter(pa.array(langs == lang)))
-                if not len(tokens.hashes):
-                    continue
-                trie = tries.setdefault(lang, PhraseTrie())
-                ok = np.ones(len(tokens.hashes), bool)
-                if frequent_words is not None:
-                    ok = has_bit(frequent_words, (tokens.hashes % np.uint64(BITS)).astype(np.int64))
-                link = tokens.follows[1:] & ok[1:] & ok[:-1]  # the pair that starts here may count
-                if frequent_pairs is not None:
-                    link &= has_bit(frequent_pairs, (pair_keys(tokens.hashes) % np.uint64(BITS)).astype(np.int64))
-                found = []
-                for n in lengths:
-                    at = ok.copy() if n == 1 else np.zeros(len(ok), bool)
-                    if n > 1:
-                        whole = link[:len(link) - n + 2].copy()
-                        for j in range(1, n - 1):
-                            whole &= link[j:len(link) - n + 2 + j]
-                        at[:len(whole)] = whole
-                    found.append(np.flatnonzero(at))
-                used = np.unique(np.concatenate([at + j for n, at in zip(lengths, found) for j in range(n)]))
-                ids = number(tokens, used) if len(used) else None
-                for n, at in zip(lengths, found):
-                    key = np.full(len(at), n, np.uint64)
-                    for j in range(n):
-                        key = mix(key * np.uint64(5) + tokens.hashes[at + j])
-                    _, first, counts = np.unique(key, return_index=True, return_counts=True)
-                    if len(first):
-                        phrases = ids[at[first][:, None] + np.arange(n)].tolist()
-                        for phrase, count in zip(phrases, counts.tolist()):
-                            trie.add(tuple(phrase), count)
-                if sum(t.size for t in tries.values()) > room:
-                    for spilled in tries:
-                        yield from rows(spilled, tries[spilled].size // 2)
+        for lang, tokens in by_language(SpanHasher(_FOLD), batches):
+            trie = tries.setdefault(lang, PhraseTrie())
+            totals[lang] = totals.get(lang, 0) + len(tokens.words)
+            starts = has_bit(frequent, _bits(tokens.words))
+            link = tokens.together & starts[1:] & starts[:-1] & has_bit(frequent, _bits(tokens.pairs))
+            ids = number(tokens, np.flatnonzero(starts))
+            for n in range(1, longest + 1):
+                at = np.flatnonzero(starts)
+                key = np.zeros(len(at), np.uint64)
+                for j in range(n):
+                    key = mix(key * np.uint64(5) + tokens.words[at + j])
+                _, first, counts = np.unique(key, return_index=True, return_counts=True)
+                for phrase, count in zip(ids[at[first][:, None] + np.arange(n)].tolist(), counts.tolist()):
+                    trie.add(tuple(phrase), count)
+                # A phrase one word longer starts here if the next pair is linked too.
+                starts = starts[:-1] & link[n - 1:]
+            if sum(t.size for t in tries.values()) > room:
+                for full in tries:
+                    yield from spill(full, tries[full].size // 2)
             if len(words) > 4 * room:  # start the word numbers anew, so memory stays bounded
-                for lang in tries:
-                    yield from rows(lang, 0)
+                for full in tries:
+                    yield from spill(full, 0)
                 tries, numbers, words, keys = {}, {}, [], []
         for lang in tries:
-            yield from rows(lang, 0)
+            yield from spill(lang, 0)
+        for lang, n in totals.items():
+            yield batch_of(lang, [""], np.zeros(1), [0], [n])
     return run
 
 
-RUN_SCHEMA = "lang string, prefix long, phrase string, n_words int, n long, bit long"
-
-
-def phrase_counts(docs: DataFrame, least: int = 100, longest: int = 5, room: int = 400_000) -> tuple[DataFrame, DataFrame]:
+def phrase_counts(docs: DataFrame, least: int = 100, longest: int = 5, room: int = 400_000,
+                  part_bytes: int = 4 << 20) -> tuple[DataFrame, DataFrame]:
     """Words and phrases of up to ``longest`` words that occur ``least`` times in a language
     (lang, phrase, n_words, f), and all word occurrences per language (lang, n)."""
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-
-    def merged(lengths: range, *frequent: np.ndarray | None) -> DataFrame:
-        runs = texts.mapInArrow(count_phrases(lengths, *frequent, room), RUN_SCHEMA)
-        return (runs.repartition("prefix").groupBy("prefix", "lang", "phrase", "n_words")
-                .agg(F.sum("n").alias("f"), F.first("bit").alias("bit")))
-
-    def frequent(counts: DataFrame) -> DataFrame:
-        return saved(counts.filter(F.col("f") >= least).drop("prefix"), "phrases")
-
-    all_words = saved(merged(range(1, 2), None, None), "words")
-    words = all_words.filter(F.col("f") >= least).drop("prefix")
-    word_bits = bitmap(words, F.col("bit"), BITS)
-    pairs = frequent(merged(range(2, 3), word_bits, None))
-    longer = frequent(merged(range(3, longest + 1), word_bits, bitmap(pairs, F.col("bit"), BITS)))
-    total = all_words.groupBy("lang").agg(F.sum("f").alias("n"))
-    return words.unionByName(pairs).unionByName(longer).drop("bit"), total
+    parts = 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // part_bytes
+    keys = (texts.mapInArrow(count_keys(parts, least, room), "part long, keys binary, counts binary")
+            .groupBy("part").applyInArrow(frequent_keys(least), "bit long"))
+    runs = texts.mapInArrow(count_phrases(longest, bitmap(keys, F.col("bit"), BITS), room),
+                            "lang string, prefix long, phrase string, n_words int, n long")
+    counts = saved(runs.repartition("prefix").groupBy("prefix", "lang", "phrase", "n_words")
+                   .agg(F.sum("n").alias("f")).filter((F.col("f") >= least) | (F.col("n_words") == 0)).drop("prefix"), "phrases")
+    return counts.filter("n_words > 0"), counts.filter("n_words = 0").select("lang", F.col("f").alias("n"))
 
 
 def collocations(docs: DataFrame, least: int = 100, longest: int = 5, top: int = 2000) -> DataFrame:
@@ -225,7 +253,6 @@ def collocations(docs: DataFrame, least: int = 100, longest: int = 5, top: int =
     cut.  A phrase that never occurs outside a longer one is left out.
     """
     counts, total = phrase_counts(docs, least, longest)
-    counts = saved(counts, "phrase-counts")
     words = F.split("phrase", " ")
     phrases = counts.filter("n_words > 1").select("lang", "phrase", "n_words", F.col("f").alias("a"), words.alias("_words"))
 
