@@ -1,10 +1,9 @@
 """Find word sequences that occur far more often than their parts suggest.
 
-The texts are read twice.  The first time only hashes of words and of neighbouring pairs are
-counted, in numpy, to screen out what cannot be frequent: a phrase is never more frequent
-than its parts.  What passes travels to the tasks as a bitmap of fixed size; a false hit
-only costs a count.  The second time, every phrase whose words and pairs all pass is counted
-exactly.
+The texts are read twice.  The first time only hashes of phrases are counted, in numpy and up
+to the wanted number, to screen out what is not frequent.  What passes travels to the tasks
+as a bitmap of fixed size; a false hit only costs a count.  The second time, the phrases that
+pass are counted exactly.
 
 Each task counts in a HAT-trie: a shallow trie over word numbers whose leaves are hash
 containers, which burst into nodes when they grow.  When a task holds too many phrases, it
@@ -90,18 +89,21 @@ class PhraseTrie:
 
 
 class Tokens:
-    """The words of many texts in one language: a key for each, and for each pair in one piece."""
+    """The words of many texts in one language, and for each length the phrases' keys and
+    whether a phrase lies in one piece."""
 
-    def __init__(self, hasher: SpanHasher, texts: pa.Array, lang: str) -> None:
+    def __init__(self, hasher: SpanHasher, texts: pa.Array, lang: str, longest: int) -> None:
         self.text, _ = joined(texts, b"\n")
         inside = np.zeros(len(self.text) + 1, np.int8)
         inside[1:] = ~_BETWEEN[self.text]  # the last byte is a gap
         edges = np.flatnonzero(np.diff(inside))
         self.starts, self.ends = edges[::2], edges[1::2]
         self.words = mix(hasher.hashes(self.text, self.starts, self.ends) ^ np.uint64(zlib.crc32(lang.encode())))
-        self.pairs = pair_keys(self.words[:-1], self.words[1:])
-        breaks = np.cumsum(_BREAK[self.text])[self.starts]
-        self.together = np.diff(breaks) == 0
+        together = np.diff(np.cumsum(_BREAK[self.text])[self.starts]) == 0
+        self.keys, self.whole = [self.words], [np.ones(len(self.words), bool)]
+        for n in range(1, longest):
+            self.keys.append(pair_keys(self.keys[-1][:-1], self.words[n:]))
+            self.whole.append(self.whole[-1][:-1] & together[n - 1:])
 
     def word(self, i: int) -> str:
         return _FOLD.astype(np.uint8)[self.text[self.starts[i]:self.ends[i]]].tobytes().decode("utf-8", "replace")
@@ -111,17 +113,18 @@ def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return mix(first * np.uint64(3) + mix(second))
 
 
-def by_language(hasher: SpanHasher, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Tokens]]:
+def by_language(batches: Iterator[pa.RecordBatch], longest: int) -> Iterator[tuple[str, Tokens]]:
+    hasher = SpanHasher(_FOLD)
     for batch in slices(batches):
         langs = batch.column("lang").to_numpy(zero_copy_only=False)
         for lang in sorted(set(langs)):
-            tokens = Tokens(hasher, batch.column("text").filter(pa.array(langs == lang)), lang)
+            tokens = Tokens(hasher, batch.column("text").filter(pa.array(langs == lang)), lang, longest)
             if len(tokens.words):
                 yield lang, tokens
 
 
-def count_keys(parts: int, least: int, room: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """How often a task sees each word and pair key, up to ``least``, dealt to parts by key."""
+def count_keys(longest: int, parts: int, least: int, room: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """How often a task sees each phrase's key, up to ``least``, dealt to parts by key."""
     def packed(found: list[np.ndarray]) -> pa.RecordBatch:
         keys, counts = np.unique(np.concatenate(found), return_counts=True)
         part = ((keys >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
@@ -132,8 +135,8 @@ def count_keys(parts: int, least: int, room: int) -> Callable[[Iterator[pa.Recor
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: list[np.ndarray] = []
-        for _, tokens in by_language(SpanHasher(_FOLD), batches):
-            found += [tokens.words, tokens.pairs[tokens.together]]
+        for _, tokens in by_language(batches, longest):
+            found += [keys[whole] for keys, whole in zip(tokens.keys, tokens.whole)]
             if sum(map(len, found)) > 10 * room:
                 yield packed(found)
                 found = []
@@ -164,8 +167,8 @@ def _bits(keys: np.ndarray) -> np.ndarray:
 
 
 def count_phrases(longest: int, frequent: np.ndarray, room: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Counts of phrases whose words and pairs are all frequent, as sorted runs: lang, prefix,
-    phrase, n_words, n.  The empty phrase counts all words."""
+    """Counts of the phrases that passed the screen, as sorted runs: lang, prefix, phrase,
+    n_words, n.  The empty phrase counts all words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tries: dict[str, PhraseTrie] = {}
@@ -200,22 +203,18 @@ def count_phrases(longest: int, frequent: np.ndarray, room: int) -> Callable[[It
             out[used] = np.array(known, np.int64)[place]
             return out
 
-        for lang, tokens in by_language(SpanHasher(_FOLD), batches):
+        for lang, tokens in by_language(batches, longest):
             trie = tries.setdefault(lang, PhraseTrie())
             totals[lang] = totals.get(lang, 0) + len(tokens.words)
-            starts = has_bit(frequent, _bits(tokens.words))
-            link = tokens.together & starts[1:] & starts[:-1] & has_bit(frequent, _bits(tokens.pairs))
-            ids = number(tokens, np.flatnonzero(starts))
-            for n in range(1, longest + 1):
-                at = np.flatnonzero(starts)
-                key = np.zeros(len(at), np.uint64)
-                for j in range(n):
-                    key = mix(key * np.uint64(5) + tokens.words[at + j])
-                _, first, counts = np.unique(key, return_index=True, return_counts=True)
+            often = [has_bit(frequent, _bits(keys)) & whole for keys, whole in zip(tokens.keys, tokens.whole)]
+            for n in range(1, longest):  # a frequent phrase has frequent parts
+                often[n] &= often[n - 1][:-1] & often[n - 1][1:]
+            ids = number(tokens, np.flatnonzero(often[0]))
+            for n, (keys_n, chosen) in enumerate(zip(tokens.keys, often), 1):
+                at = np.flatnonzero(chosen)
+                _, first, counts = np.unique(keys_n[at], return_index=True, return_counts=True)
                 for phrase, count in zip(ids[at[first][:, None] + np.arange(n)].tolist(), counts.tolist()):
                     trie.add(tuple(phrase), count)
-                # A phrase one word longer starts here if the next pair is linked too.
-                starts = starts[:-1] & link[n - 1:]
             if sum(t.size for t in tries.values()) > room:
                 for full in tries:
                     yield from spill(full, tries[full].size // 2)
@@ -236,7 +235,7 @@ def phrase_counts(docs: DataFrame, least: int = 100, longest: int = 5, room: int
     (lang, phrase, n_words, f), and all word occurrences per language (lang, n)."""
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
     parts = 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // part_bytes
-    keys = (texts.mapInArrow(count_keys(parts, least, room), "part long, keys binary, counts binary")
+    keys = (texts.mapInArrow(count_keys(longest, parts, least, room), "part long, keys binary, counts binary")
             .groupBy("part").applyInArrow(frequent_keys(least), "bit long"))
     runs = texts.mapInArrow(count_phrases(longest, bitmap(keys, F.col("bit"), BITS), room),
                             "lang string, prefix long, phrase string, n_words int, n long")
