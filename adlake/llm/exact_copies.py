@@ -48,12 +48,17 @@ def copy_groups(docs: DataFrame, salts: int = 16) -> DataFrame:
 
 
 def drop_copies(docs: DataFrame, salts: int = 16) -> DataFrame:
-    """The documents with one row left of each group of equal texts, all columns unchanged."""
-    winners = largest_ids(docs, salts).select(
-        F.struct("text_sha256", "text_hash").alias("_copy_key"), F.col("keep_id").alias("_copy_keep"))
-    keyed = docs.withColumn("_copy_key", F.struct(_digest().alias("text_sha256"),
-                                                  F.xxhash64(_text()).alias("text_hash")))
-    return (keyed.join(winners, "_copy_key")
-            .filter(F.col("doc_id").eqNullSafe(F.col("_copy_keep")))
-            .dropDuplicates(["_copy_key"])
-            .select(*[keyed[f"`{c}`"] for c in docs.columns]))
+    """The documents with one row left of each group of equal texts, all columns unchanged.
+
+    The row with the largest doc_id travels through both stages with its text, so texts
+    are shuffled twice and nothing is joined back.
+    """
+    others = {c: f"c{i}" for i, c in enumerate(docs.columns) if c != "text"}
+    rows = docs.select(
+        _digest().alias("digest"), F.pmod(F.xxhash64("doc_id"), F.lit(salts)).alias("salt"), _text().alias("text"),
+        F.struct("doc_id").alias("order"),
+        F.struct(F.col("text").isNull().alias("no_text"), *[F.col(f"`{c}`").alias(place) for c, place in others.items()]).alias("row"))
+    last = [F.max("order").alias("order"), F.max_by("row", "order").alias("row")]
+    kept = rows.groupBy("digest", "salt", "text").agg(*last).groupBy("digest", "text").agg(*last)
+    return kept.select(*[F.col(f"row.{others[c]}").alias(c) if c in others else F.when(~F.col("row.no_text"), F.col("text")).alias(c)
+                         for c in docs.columns])
