@@ -43,8 +43,8 @@ def repeat_by_weight(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
     """Documents as often as the weighted mix of sources takes them."""
     copies = mix(docs).filter("copies > 0").select(F.col("doc_id").alias("_id"), F.col("copies").alias("_copies"))
     taken = docs.join(copies.dropDuplicates(["_id"]), docs["doc_id"].eqNullSafe(copies["_id"]))
-    return (taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-            .select(*[docs[f"`{c}`"] for c in docs.columns]))
+    row = F.struct(*[docs[f"`{c}`"] for c in docs.columns])
+    return taken.select(F.explode(F.array_repeat(row, copies["_copies"].cast("int"))).alias("row")).select("row.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
