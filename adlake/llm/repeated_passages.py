@@ -2,19 +2,21 @@
 
 A byte goes if it lies in a string of ``length`` bytes that also starts in a document
 with a smaller ID.  Comparing all strings of all documents would move far more than the
-texts, so documents first exchange anchors.  The anchor of a string is the smallest hash
-of the 16-byte strings in it, so equal strings have equal anchors, and neighbouring
-strings mostly share one.  Anchors are dealt to parts by value; a part sorts its anchors
-and tells each document which of them other documents have too.
-
-Only the passages around shared anchors are then compared.  Equal passages are first
-reduced to one with its earliest document, so a passage that many documents have is held
-once; its later copies go whole.  Where a common text meets a document's own words, the
-passages differ and are all held.  The distinct passages are sent to the anchors' parts.
-A part sorts all strings in its passages like a suffix array: by 8 bytes at first, then groups
-that are still tied by the rank of what follows, which doubles the compared depth each
-time (Larsson and Sadakane's refinement).  Strings that are tied at the full length are
-equal, and each group's smallest document keeps its copy.
+texts, so documents first exchange hashes.  The anchor of a string is the smallest hash
+of the 24-byte strings in it, so equal strings have equal anchors, and neighbouring
+strings mostly share one.  A passage is a stretch of strings with one anchor.  Each
+document sends its anchors with a hash of their passages; they are dealt to parts by
+value, and a part tells each document which of its passages
+
+* an earlier document has whole: they go without being compared, however many documents
+  have them;
+* differ from other documents' passages around the same anchor, and are nobody's before.
+
+Only the latter are sent as text.  A part sorts all strings in its passages like a suffix
+array: by 8 bytes at first, then groups that are still tied by the rank of what follows,
+which doubles the compared depth each time (Larsson and Sadakane's refinement).  Strings
+that are tied at the full length are equal, and each group's smallest document keeps its
+copy.
 
 The number of parts follows the size of the corpus.  Texts are taken as UTF-8 bytes and
 null as empty; cut texts may end inside a character, so they are returned as bytes.  An ID
@@ -33,17 +35,21 @@ from pyspark.sql import functions as F
 
 from adlake.llm.rows import saved, slices
 from adlake.llm.shingles import mix
+from adlake.llm.spans import SpanHasher
 
-ANCHOR = 16
+ANCHOR = 24
 Batches = Iterator[pa.RecordBatch]
 
+SPANS = "starts array<long>, ends array<long>"
+PASSAGES = "passages array<struct<part: long, start: long, passage: binary>>"
+
 
 def anchors(text: np.ndarray, length: int) -> np.ndarray:
     """For every string of ``length`` bytes in the text, its anchor."""
     if len(text) < length:
         return np.zeros(0, np.uint64)
     eight = np.ndarray(len(text) - 7, "<u8", text.tobytes(), strides=(1,)).copy()
-    least = mix(eight[:-8] + mix(eight[8:]))
+    least = mix(eight[:-16] + mix(eight[8:-8] + mix(eight[16:])))
     span, reach = 1, length - ANCHOR + 1
     while 2 * span <= reach:
         least = np.minimum(least[:-span], least[span:])
@@ -51,98 +57,117 @@ def anchors(text: np.ndarray, length: int) -> np.ndarray:
     return np.minimum(least[:len(least) - (reach - span)], least[reach - span:])
 
 
-def runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """First and last positions of stretches of equal keys."""
-    cuts = np.flatnonzero(keys[1:] != keys[:-1])
-    return np.concatenate([[0], cuts + 1]).astype(np.int64), np.concatenate([cuts, [len(keys) - 1]]).astype(np.int64)
+def passages(text: np.ndarray, length: int, hasher: SpanHasher) -> tuple[np.ndarray, ...]:
+    """Anchors of the text's passages, their starts and ends, and hashes of their bytes."""
+    keys = anchors(text, length)
+    starts = _firsts(keys)
+    ends = np.append(starts[1:], len(keys))[:len(starts)] + length - 1
+    return keys[starts], starts, ends, hasher.hashes(text, starts, ends) if len(starts) else keys
 
 
-def _part(keys: np.ndarray, parts: int) -> np.ndarray:
-    return (((keys >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)).astype(np.int64)
+def _firsts(*columns: np.ndarray) -> np.ndarray:
+    """Positions where a stretch of equal values begins in sorted or grouped columns."""
+    if not len(columns[0]):
+        return np.zeros(0, np.int64)
+    return np.flatnonzero(np.concatenate([[True], np.any([c[1:] != c[:-1] for c in columns], axis=0)]))
 
 
-def _low(keys: np.ndarray) -> np.ndarray:
-    return (keys & np.uint64(0xFFFFFFFF)).astype(np.uint32)
+def _part(keys: np.ndarray, parts: int) -> np.ndarray:
+    return (((keys >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)).astype(np.int64)
 
 
 def _text(value: pa.Scalar) -> np.ndarray:
     return np.frombuffer(value.as_py() or b"", np.uint8)
 
 
-def _by_group(group: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Each value of ``group`` with the indices that have it."""
-    if len(group):
-        order = np.argsort(group, kind="stable")
-        cuts = np.flatnonzero(np.diff(group[order])) + 1
-        for chosen in np.split(order, cuts):
-            yield int(group[chosen[0]]), chosen
+def _lists(firsts: np.ndarray, values: np.ndarray) -> pa.ListArray:
+    """Lists of ``values``, one from each position in ``firsts`` to the next."""
+    return pa.ListArray.from_arrays(pa.array(np.append(firsts, len(values)), pa.int32()), pa.array(values.astype(np.int64)))
 
 
-def _gather(batches: Batches, handle: Callable[[int, list[dict]], Batches]) -> Batches:
-    """Hand on the rows of one part at a time; they arrive sorted by part."""
-    part, rows = None, []
+def _by_part(batches: Batches) -> Iterator[pa.Table]:
+    """The rows of one part at a time; they arrive sorted by part."""
+    part, held = None, []
     for batch in batches:
-        for i in range(batch.num_rows):
-            row = {name: batch.column(name)[i].as_py() for name in batch.schema.names}
-            if row["part"] != part:
-                if rows:
-                    yield from handle(part, rows)
-                part, rows = row["part"], []
-            rows.append(row)
-    if rows:
-        yield from handle(part, rows)
-
-
-def _join(rows: list[dict], column: str, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(r[column] for r in rows), kind)
+        dealt = batch.column("part").to_numpy()
+        starts = _firsts(dealt)
+        for start, end in zip(starts, np.append(starts[1:], len(dealt))):
+            if held and dealt[start] != part:
+                yield pa.Table.from_batches(held)
+                held = []
+            part = dealt[start]
+            held.append(batch.slice(start, end - start))
+    if held:
+        yield pa.Table.from_batches(held)
 
 
 def send_anchors(parts: int, length: int) -> Callable[[Batches], Batches]:
+    """Anchors and passage hashes of many documents, in one row for each part."""
     def run(batches: Batches) -> Batches:
+        hasher = SpanHasher()
         for batch in slices(batches):
-            ids = batch.column("doc_id").to_numpy()
-            found = [np.unique(anchors(_text(t), length)) for t in batch.column("text")]
-            keys, owner = np.concatenate(found), np.repeat(ids, [len(f) for f in found])
-            rows = [(part, owner[i].tobytes(), _low(keys[i]).tobytes()) for part, i in _by_group(_part(keys, parts))]
-            if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=["part", "ids", "keys"])
+            found = [passages(_text(t), length, hasher) for t in batch.column("text")]
+            keys, hashes = (np.concatenate([f[k] for f in found]) for k in (0, 3))
+            ids = np.repeat(batch.column("doc_id").to_numpy(), [len(f[0]) for f in found])
+            part = _part(keys, parts)
+            order = np.argsort(part, kind="stable")
+            part, ids, keys, hashes = part[order], ids[order], keys[order].astype(np.uint32), hashes[order]
+            starts = _firsts(part)
+            ends = np.append(starts[1:], len(part))
+            columns = [[c[s:e].tobytes() for s, e in zip(starts, ends)] for c in (ids, keys, hashes)]
+            yield pa.RecordBatch.from_arrays([pa.array(part[starts]), *[pa.array(c, pa.binary()) for c in columns]],
+                                             names=["part", "ids", "keys", "hashes"])
     return run
 
 
-def shared_anchors(batches: Batches) -> Batches:
-    """For each document, the anchors of a part that other documents have too."""
-    def handle(part: int, rows: list[dict]) -> Batches:
-        keys, ids = _join(rows, "keys", np.uint32), _join(rows, "ids", np.int64)
-        order = np.argsort(keys, kind="stable")
-        keys, ids = keys[order], ids[order]
-        starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-        several = np.minimum.reduceat(ids, starts) != np.maximum.reduceat(ids, starts)
-        chosen = np.repeat(several, np.diff(starts, append=len(keys)))
-        keys, ids = keys[chosen], ids[chosen]
-        found = [(int(ids[i[0]]), part, keys[i].tobytes()) for _, i in _by_group(ids)]
-        if found:
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*found)], names=["doc_id", "part", "keys"])
-    return _gather(batches, handle)
-
+def shared_passages(batches: Batches) -> Batches:
+    """For each document, hashes of passages that go whole and of those to compare."""
+    for rows in _by_part(batches):
+        ids, keys, hashes = (np.frombuffer(b"".join(rows.column(name).to_pylist()), kind)
+                             for name, kind in (("ids", np.int64), ("keys", np.uint32), ("hashes", np.uint64)))
+        order = np.lexsort((ids, hashes, keys))
+        ids, keys, hashes = ids[order], keys[order], hashes[order]
+        equal, around = _firsts(keys, hashes), _firsts(keys)
+        earliest = np.repeat(ids[equal], np.diff(equal, append=len(ids)))
+        several = np.minimum.reduceat(earliest, around) != np.maximum.reduceat(earliest, around)
+        whole = ids > earliest
+        compared = np.repeat(several, np.diff(around, append=len(ids))) & ~whole
+        for chosen, name in ((whole, "whole"), (compared, "compared")):
+            chosen = np.flatnonzero(chosen)
+            chosen = chosen[np.argsort(ids[chosen], kind="stable")]
+            starts = _firsts(ids[chosen])
+            found = _lists(starts, hashes[chosen].view(np.int64))
+            none = pa.nulls(len(starts), found.type)
+            yield pa.RecordBatch.from_arrays([pa.array(ids[chosen][starts]), *([found, none] if name == "whole" else [none, found])],
+                                             names=["doc_id", "whole", "compared"])
+
+
+def place_passages(parts: int, length: int) -> Callable[[Batches], Batches]:
+    """Turn passage hashes into spans that go whole, and into passages to compare."""
+    schema = pa.schema([("doc_id", pa.int64()), ("text", pa.binary()), ("starts", pa.list_(pa.int64())), ("ends", pa.list_(pa.int64())),
+                        ("passages", pa.list_(pa.struct([("part", pa.int64()), ("start", pa.int64()), ("passage", pa.binary())])))])
 
-def send_passages(anchor_parts: int, parts: int, length: int) -> Callable[[Batches], Batches]:
     def run(batches: Batches) -> Batches:
+        hasher = SpanHasher()
         for batch in slices(batches):
-            columns: list[list] = [[], [], [], []]  # part, id, start, passage
-            for doc, text, shared in zip(batch.column("doc_id").to_pylist(), batch.column("text"), batch.column("shared").to_pylist()):
+            spans, sizes, sent = [], [], ([], [], [])
+            for text, whole, compared in zip(*(batch.column(c) for c in ("text", "whole", "compared"))):
                 data = _text(text)
-                keys = anchors(data, length)
-                first, last = runs(keys)
-                keys = keys[first]
-                part, dealt = _part(keys, parts), _part(keys, anchor_parts)
-                known = np.concatenate([np.frombuffer(s["keys"], np.uint32).astype(np.int64) + (s["part"] << 32) for s in shared])
+                keys, starts, ends, hashes = passages(data, length, hasher)
+                gone = np.isin(hashes.view(np.int64), whole.values.to_numpy())
+                spans.append((starts[gone], ends[gone]))
+                open_ = np.isin(hashes.view(np.int64), compared.values.to_numpy()) & ~gone
                 raw = data.tobytes()
-                for i in np.flatnonzero(np.isin(_low(keys).astype(np.int64) + (dealt << 32), known)):
-                    for column, value in zip(columns, (part[i], doc, first[i], raw[first[i]:last[i] + length])):
-                        column.append(value)
-            if columns[0]:
-                yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int64()), pa.array(columns[2], pa.int64()),
-                                                  pa.array(columns[3], pa.binary())], names=["part", "doc_id", "start", "passage"])
+                sizes.append(int(open_.sum()))
+                sent[0].append(_part(keys[open_], parts))
+                sent[1].append(starts[open_])
+                sent[2].extend(raw[s:e] for s, e in zip(starts[open_].tolist(), ends[open_].tolist()))
+            firsts = np.cumsum([0, *[len(s) for s, _ in spans]])[:-1]
+            rows = pa.StructArray.from_arrays([pa.array(np.concatenate(sent[0])), pa.array(np.concatenate(sent[1])),
+                                               pa.array(sent[2], pa.binary())], ["part", "start", "passage"])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), batch.column("text"), *[_lists(firsts, np.concatenate(s)) for s in zip(*spans)],
+                 pa.ListArray.from_arrays(pa.array(np.cumsum([0, *sizes]), pa.int32()), rows)], schema=schema)
     return run
 
 
@@ -173,31 +198,29 @@ def suffix_ranks(text: bytes, length: int) -> np.ndarray:
 
 
 def find_repeats(length: int) -> Callable[[Batches], Batches]:
-    """For each distinct passage of a part, the stretches that documents before its earliest one have."""
-    def handle(part: int, rows: list[dict]) -> Batches:
-        earliest = np.array([r["earliest"] for r in rows])
-        lengths = np.array([len(r["passage"]) for r in rows])
-        rank = suffix_ranks(b"".join(r["passage"] for r in rows), length)
-        passage = np.repeat(np.arange(len(rows)), lengths)
-        inside = np.arange(len(rank)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-        whole = np.flatnonzero(inside <= lengths[passage] - length)  # strings that end within their passage
-        first = np.full(len(rank), np.iinfo(np.int64).max)
-        passage, inside, rank = passage[whole], inside[whole], rank[whole]
-        np.minimum.at(first, rank, earliest[passage])
-        later = earliest[passage] > first[rank]
-        passage, inside = passage[later], inside[later]
-        starts: list[list[int]] = [[] for _ in rows]
-        ends: list[list[int]] = [[] for _ in rows]
-        for k, at in _by_group(passage):
-            at = inside[at]
-            cuts = np.flatnonzero(np.diff(at) > 1)
-            starts[k], ends[k] = at[[0, *cuts + 1]].tolist(), (at[[*cuts, len(at) - 1]] + length).tolist()
-        found = [(r["key"], r["earliest"], s, e) for r, s, e in zip(rows, starts, ends) if s or r["latest"] > r["earliest"]]
-        if found:
-            key, doc, s, e = zip(*found)
-            yield pa.RecordBatch.from_arrays([pa.array(key, pa.binary()), pa.array(doc, pa.int64()), pa.array(s, pa.list_(pa.int64())),
-                                              pa.array(e, pa.list_(pa.int64()))], names=["key", "earliest", "starts", "ends"])
-    return lambda batches: _gather(batches, handle)
+    """For each document in a part, the stretches of its passages that earlier documents have."""
+    def run(batches: Batches) -> Batches:
+        for rows in _by_part(batches):
+            texts = rows.column("passage").to_pylist()
+            ids, start = rows.column("doc_id").to_numpy(), rows.column("start").to_numpy()
+            sizes = np.array([len(t) for t in texts])
+            rank = suffix_ranks(b"".join(texts), length)
+            passage = np.repeat(np.arange(len(sizes)), sizes)
+            inside = np.arange(len(rank)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            whole = np.flatnonzero(inside <= sizes[passage] - length)  # strings that end within their passage
+            passage, inside, rank = passage[whole], inside[whole], rank[whole]
+            first = np.full(len(texts) and int(rank.max()) + 1, np.iinfo(np.int64).max)
+            np.minimum.at(first, rank, ids[passage])
+            later = ids[passage] > first[rank]
+            doc, at = ids[passage[later]], start[passage[later]] + inside[later]
+            order = np.lexsort((at, doc))
+            doc, at = doc[order], at[order]
+            begins = _firsts(doc, at - np.arange(len(at)))  # neighbouring strings make one stretch
+            last = np.append(begins[1:], len(at))[:len(begins)] - 1
+            docs = _firsts(doc[begins])
+            yield pa.RecordBatch.from_arrays([pa.array(doc[begins][docs]), _lists(docs, at[begins]), _lists(docs, at[last] + length)],
+                                             names=["doc_id", "starts", "ends"])
+    return run
 
 
 def cut(batches: Batches) -> Batches:
@@ -206,8 +229,8 @@ def cut(batches: Batches) -> Batches:
         for row in batch.to_pylist():
             text = np.frombuffer(row["text"], np.uint8)
             change = np.zeros(len(text) + 1, np.int64)
-            np.add.at(change, row["starts"], 1)
-            np.add.at(change, row["ends"], -1)
+            np.add.at(change, np.array(row["starts"], np.int64), 1)
+            np.add.at(change, np.array(row["ends"], np.int64), -1)
             gone = np.cumsum(change)[:-1] > 0
             kept = text[~gone].tobytes()
             rows.append({"doc_id": row["doc_id"], "n_removed": int(gone.sum()),
@@ -229,25 +252,19 @@ def cut_repeats(docs: DataFrame, length: int = 50, part_bytes: int = 1 << 19) ->
     def by_part(rows: DataFrame) -> DataFrame:
         return rows.repartition("part").sortWithinPartitions("part")
 
-    shared = (by_part(texts.mapInArrow(send_anchors(anchor_parts, length), "part long, ids binary, keys binary"))
-              .mapInArrow(shared_anchors, "doc_id long, part long, keys binary")
-              .groupBy("doc_id").agg(F.collect_list(F.struct("part", "keys")).alias("shared")))
-    close = saved(texts.join(shared, "doc_id"), "repeats-shared")
-    sent = saved(close.mapInArrow(send_passages(anchor_parts, parts, length), "part long, doc_id long, start long, passage binary")
-                 .withColumn("key", F.substring(F.unhex(F.sha2("passage", 256)), 1, 16)), "repeats-passages")
-    distinct = sent.groupBy("part", "key", "passage").agg(F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest"))
-    repeats = saved(by_part(distinct).mapInArrow(
-        find_repeats(length), "key binary, earliest long, starts array<long>, ends array<long>"), "repeats-distinct")
-    # Copies in later documents go whole.
-    later = F.col("doc_id") > F.col("earliest")
-    size = F.octet_length("passage").cast("long")
-    found = (sent.select("key", "doc_id", "start", size.alias("size")).join(repeats, "key")
-             .select("doc_id", "start", F.when(later, F.array(F.lit(0).cast("long"))).otherwise(F.col("starts")).alias("starts"),
-                     F.when(later, F.array("size")).otherwise(F.col("ends")).alias("ends"))
-             .filter(F.size("starts") > 0)
-             .select("doc_id", *[F.transform(c, lambda at: at + F.col("start")).alias(c) for c in ("starts", "ends")])
-             .groupBy("doc_id").agg(*[F.flatten(F.collect_list(c)).alias(c) for c in ("starts", "ends")]))
-    return (close.select("doc_id", "text").join(saved(found, "repeats-found"), "doc_id")
+    def lists(rows: DataFrame, *columns: str) -> DataFrame:
+        return rows.groupBy("doc_id").agg(*[F.flatten(F.collect_list(c)).alias(c) for c in columns])
+
+    shared = saved(by_part(texts.mapInArrow(send_anchors(anchor_parts, length), "part long, ids binary, keys binary, hashes binary"))
+                   .mapInArrow(shared_passages, "doc_id long, whole array<long>, compared array<long>"), "repeats-shared")
+    placed = saved(texts.join(lists(shared, "whole", "compared"), "doc_id")
+                   .mapInArrow(place_passages(parts, length), f"doc_id long, text binary, {SPANS}, {PASSAGES}"), "repeats-placed")
+    found = saved(by_part(placed.select("doc_id", F.inline("passages")))
+                  .mapInArrow(find_repeats(length), f"doc_id long, {SPANS}"), "repeats-found")
+    more = lists(found, "starts", "ends").select("doc_id", F.col("starts").alias("_starts"), F.col("ends").alias("_ends"))
+    both = [F.concat(c, F.coalesce(f"_{c}", F.array().cast("array<long>"))).alias(c) for c in ("starts", "ends")]
+    return (placed.select("doc_id", "text", "starts", "ends").join(more, "doc_id", "left").select("doc_id", "text", *both)
+            .filter(F.size("starts") > 0)
             .mapInArrow(cut, "doc_id long, n_removed long, n_spans long, kept binary, kept_sha256 string"))
 
 
