@@ -101,6 +101,20 @@ def _by_part(batches: Batches) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
+def _packed(part: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
+    """One row for each part, with its values of every column as bytes."""
+    order = np.argsort(part, kind="stable")
+    part = part[order]
+    starts = _firsts(part)
+    ends = np.append(starts[1:], len(part))
+    packed = [pa.array([c[order][s:e].tobytes() for s, e in zip(starts, ends)], pa.binary()) for c in columns.values()]
+    return pa.RecordBatch.from_arrays([pa.array(part[starts]), *packed], names=["part", *columns])
+
+
+def _unpacked(rows: pa.Table, **kinds: type) -> list[np.ndarray]:
+    return [np.frombuffer(b"".join(rows.column(name).to_pylist()), kind) for name, kind in kinds.items()]
+
+
 def send_anchors(parts: int, length: int) -> Callable[[Batches], Batches]:
     """Anchors and passage hashes of many documents, in one row for each part."""
     def run(batches: Batches) -> Batches:
@@ -109,37 +123,35 @@ def send_anchors(parts: int, length: int) -> Callable[[Batches], Batches]:
             found = [passages(_text(t), length, hasher) for t in batch.column("text")]
             keys, hashes = (np.concatenate([f[k] for f in found]) for k in (0, 3))
             ids = np.repeat(batch.column("doc_id").to_numpy(), [len(f[0]) for f in found])
-            part = _part(keys, parts)
-            order = np.argsort(part, kind="stable")
-            part, ids, keys, hashes = part[order], ids[order], keys[order].astype(np.uint32), hashes[order]
-            starts = _firsts(part)
-            ends = np.append(starts[1:], len(part))
-            columns = [[c[s:e].tobytes() for s, e in zip(starts, ends)] for c in (ids, keys, hashes)]
-            yield pa.RecordBatch.from_arrays([pa.array(part[starts]), *[pa.array(c, pa.binary()) for c in columns]],
-                                             names=["part", "ids", "keys", "hashes"])
+            yield _packed(_part(keys, parts), ids=ids, keys=keys.astype(np.uint32), hashes=hashes)
+    return run
+
+
+def shared_passages(blocks: int) -> Callable[[Batches], Batches]:
+    """Hashes of passages that go whole and of those to compare, in one row for each block of documents."""
+    def run(batches: Batches) -> Batches:
+        for rows in _by_part(batches):
+            ids, keys, hashes = _unpacked(rows, ids=np.int64, keys=np.uint32, hashes=np.uint64)
+            order = np.lexsort((ids, hashes, keys))
+            ids, keys, hashes = ids[order], keys[order], hashes[order]
+            equal, around = _firsts(keys, hashes), _firsts(keys)
+            earliest = np.repeat(ids[equal], np.diff(equal, append=len(ids)))
+            several = np.minimum.reduceat(earliest, around) != np.maximum.reduceat(earliest, around)
+            whole = ids > earliest
+            told = np.flatnonzero(whole | np.repeat(several, np.diff(around, append=len(ids))))
+            yield _packed(_part(mix(ids[told].view(np.uint64)), blocks), ids=ids[told], hashes=hashes[told], whole=whole[told])
     return run
 
 
-def shared_passages(batches: Batches) -> Batches:
-    """For each document, hashes of passages that go whole and of those to compare."""
+def by_document(batches: Batches) -> Batches:
+    """One row for each document of a block, with what all parts say about its passages."""
     for rows in _by_part(batches):
-        ids, keys, hashes = (np.frombuffer(b"".join(rows.column(name).to_pylist()), kind)
-                             for name, kind in (("ids", np.int64), ("keys", np.uint32), ("hashes", np.uint64)))
-        order = np.lexsort((ids, hashes, keys))
-        ids, keys, hashes = ids[order], keys[order], hashes[order]
-        equal, around = _firsts(keys, hashes), _firsts(keys)
-        earliest = np.repeat(ids[equal], np.diff(equal, append=len(ids)))
-        several = np.minimum.reduceat(earliest, around) != np.maximum.reduceat(earliest, around)
-        whole = ids > earliest
-        compared = np.repeat(several, np.diff(around, append=len(ids))) & ~whole
-        for chosen, name in ((whole, "whole"), (compared, "compared")):
-            chosen = np.flatnonzero(chosen)
-            chosen = chosen[np.argsort(ids[chosen], kind="stable")]
-            starts = _firsts(ids[chosen])
-            found = _lists(starts, hashes[chosen].view(np.int64))
-            none = pa.nulls(len(starts), found.type)
-            yield pa.RecordBatch.from_arrays([pa.array(ids[chosen][starts]), *([found, none] if name == "whole" else [none, found])],
-                                             names=["doc_id", "whole", "compared"])
+        ids, hashes, whole = _unpacked(rows, ids=np.int64, hashes=np.int64, whole=np.bool_)
+        order = np.argsort(ids, kind="stable")
+        ids, hashes, whole = ids[order], hashes[order], whole[order]
+        docs, before = _firsts(ids), np.cumsum(whole) - whole  # earlier passages that go whole
+        yield pa.RecordBatch.from_arrays([pa.array(ids[docs]), _lists(before[docs], hashes[whole]), _lists(docs - before[docs], hashes[~whole])],
+                                         names=["doc_id", "whole", "compared"])
 
 
 def place_passages(parts: int, length: int) -> Callable[[Batches], Batches]:
@@ -252,16 +264,14 @@ def cut_repeats(docs: DataFrame, length: int = 50, part_bytes: int = 1 << 19) ->
     def by_part(rows: DataFrame) -> DataFrame:
         return rows.repartition("part").sortWithinPartitions("part")
 
-    def lists(rows: DataFrame, *columns: str) -> DataFrame:
-        return rows.groupBy("doc_id").agg(*[F.flatten(F.collect_list(c)).alias(c) for c in columns])
-
-    shared = saved(by_part(texts.mapInArrow(send_anchors(anchor_parts, length), "part long, ids binary, keys binary, hashes binary"))
-                   .mapInArrow(shared_passages, "doc_id long, whole array<long>, compared array<long>"), "repeats-shared")
-    placed = saved(texts.join(lists(shared, "whole", "compared"), "doc_id")
+    told = (by_part(texts.mapInArrow(send_anchors(anchor_parts, length), "part long, ids binary, keys binary, hashes binary"))
+            .mapInArrow(shared_passages(anchor_parts), "part long, ids binary, hashes binary, whole binary"))
+    shared = saved(by_part(told).mapInArrow(by_document, "doc_id long, whole array<long>, compared array<long>"), "repeats-shared")
+    placed = saved(texts.join(shared, "doc_id")
                    .mapInArrow(place_passages(parts, length), f"doc_id long, text binary, {SPANS}, {PASSAGES}"), "repeats-placed")
     found = saved(by_part(placed.select("doc_id", F.inline("passages")))
                   .mapInArrow(find_repeats(length), f"doc_id long, {SPANS}"), "repeats-found")
-    more = lists(found, "starts", "ends").select("doc_id", F.col("starts").alias("_starts"), F.col("ends").alias("_ends"))
+    more = found.groupBy("doc_id").agg(*[F.flatten(F.collect_list(c)).alias(f"_{c}") for c in ("starts", "ends")])
     both = [F.concat(c, F.coalesce(f"_{c}", F.array().cast("array<long>"))).alias(c) for c in ("starts", "ends")]
     return (placed.select("doc_id", "text", "starts", "ends").join(more, "doc_id", "left").select("doc_id", "text", *both)
             .filter(F.size("starts") > 0)
