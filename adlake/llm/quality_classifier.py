@@ -93,17 +93,27 @@ def _logit(p: Column) -> Column:
 
 
 def site_rates(rated: DataFrame) -> DataFrame:
-    """Per host and path: the share of good documents expected there, shrunk twice."""
+    """Add ``host_rate`` and ``path_rate``: the share of good documents expected among the
+    other documents of a document's host and path, shrunk twice.
+
+    ``rated`` has host, path and p, the chance that the document is good by its own text.
+    """
     paths = rated.groupBy("host", "path").agg(F.count(F.lit(1)).alias("n"), F.sum("p").alias("good"))
     hosts = paths.groupBy("host").agg(F.sum("n").alias("n"), F.sum("good").alias("good"))
     overall, host_strength = beta_prior(hosts, "good", "n")
     _, path_strength = beta_prior(paths, "good", "n")
-    host_rates = hosts.select(F.col("host").alias("_host"), ((F.col("good") + overall * host_strength)
-                                                             / (F.col("n") + host_strength)).alias("host_rate"))
-    return (paths.join(host_rates, F.col("host").eqNullSafe(F.col("_host")))
-            .select(F.col("host").alias("_host"), F.col("path").alias("_path"), "host_rate",
-                    ((F.col("good") + F.col("host_rate") * path_strength)
-                     / (F.col("n") + path_strength)).alias("path_rate")))
+    hosts = hosts.select(F.col("host").alias("_name"), F.col("n").alias("_host_n"), F.col("good").alias("_host_good"))
+    sites = (paths.join(hosts, F.col("host").eqNullSafe(F.col("_name")))
+             .select(F.col("host").alias("_host"), F.col("path").alias("_path"), "_host_n", "_host_good",
+                     F.col("n").alias("_path_n"), F.col("good").alias("_path_good")))
+
+    def others(site: str, towards: Column, strength: float) -> Column:
+        good = F.greatest(F.col(f"_{site}_good") - F.col("p"), F.lit(0.0))
+        return (good + towards * strength) / (F.col(f"_{site}_n") - 1 + strength)
+    return (rated.join(sites, F.col("host").eqNullSafe(F.col("_host")) & F.col("path").eqNullSafe(F.col("_path")))
+            .withColumn("host_rate", others("host", F.lit(overall), host_strength))
+            .withColumn("path_rate", others("path", F.col("host_rate"), path_strength))
+            .select(*rated.columns, "host_rate", "path_rate"))
 
 
 def classify(docs: DataFrame, labels: DataFrame, host: str = "source", path: str = "lang",
@@ -117,10 +127,8 @@ def classify(docs: DataFrame, labels: DataFrame, host: str = "source", path: str
                                 F.col(path).cast("string").alias("path"), F.col("text").cast("binary").alias("text")))
     rated = saved(odds.select("doc_id", "host", "path", evidence.alias("evidence"))
                   .withColumn("p", 1 / (1 + F.exp(-F.col("evidence")))), "quality-evidence")
-    rates = site_rates(rated)
     bounded = F.greatest(F.least("path_rate", F.lit(1 - 1e-6)), F.lit(1e-6))
     total = F.col("evidence") + _logit(bounded) - float(np.log(base / (1 - base)))
-    return (rated.join(rates, F.col("host").eqNullSafe(F.col("_host")) & F.col("path").eqNullSafe(F.col("_path")))
-            .withColumn("quality", 1 / (1 + F.exp(-total)))
+    return (site_rates(rated).withColumn("quality", 1 / (1 + F.exp(-total)))
             .select("doc_id", "evidence", "host_rate", "path_rate", "quality",
                     (F.col("quality") >= threshold).alias("kept")))

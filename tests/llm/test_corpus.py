@@ -282,3 +282,20 @@ def test_classifier_on_held_out_labels(spark, data_root):
     assert right > 0.95
     nothing = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     assert classify(empty(spark), nothing).count() == 0
+
+
+def test_sites_are_rated_by_their_other_documents(spark):
+    from adlake.llm.quality_classifier import site_rates
+    from adlake.llm.rows import beta_prior
+    rows = [("alone", "x", 0.9), ("big", "x", 0.8), ("big", "x", 0.6), ("big", "y", 0.1), (None, None, 0.2), (None, None, 0.4)]
+    rated = spark.createDataFrame(rows, "host string, path string, p double")
+    groups = [rated.groupBy(*by).agg(F.count("*").alias("n"), F.sum("p").alias("good")) for by in (["host"], ["host", "path"])]
+    (overall, of_hosts), (_, of_paths) = (beta_prior(g, "good", "n") for g in groups)
+    assert overall == pytest.approx(0.5)
+    found = {r["p"]: (r["host_rate"], r["path_rate"]) for r in site_rates(rated).collect()}
+    for i, (host, path, p) in enumerate(rows):
+        others = [r for r in rows[:i] + rows[i + 1:] if r[0] == host]
+        host_rate = (sum(r[2] for r in others) + overall * of_hosts) / (len(others) + of_hosts)
+        near = [r[2] for r in others if r[1] == path]
+        assert found[p] == pytest.approx((host_rate, (sum(near) + host_rate * of_paths) / (len(near) + of_paths)))
+    assert found[0.9] == pytest.approx((overall, overall))  # nobody else vouches for it
