@@ -73,7 +73,8 @@ def _firsts(*columns: np.ndarray) -> np.ndarray:
 
 
 def _part(keys: np.ndarray, parts: int) -> np.ndarray:
-    return (((keys >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)).astype(np.int64)
+    """Deal keys evenly; they are mixed first because anchors, being minima, are mostly small."""
+    return (((mix(keys) >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)).astype(np.int64)
 
 
 def _text(value: pa.Scalar) -> np.ndarray:
@@ -139,7 +140,7 @@ def shared_passages(blocks: int) -> Callable[[Batches], Batches]:
             several = np.minimum.reduceat(earliest, around) != np.maximum.reduceat(earliest, around)
             whole = ids > earliest
             told = np.flatnonzero(whole | np.repeat(several, np.diff(around, append=len(ids))))
-            yield _packed(_part(mix(ids[told].view(np.uint64)), blocks), ids=ids[told], hashes=hashes[told], whole=whole[told])
+            yield _packed(_part(ids[told].view(np.uint64), blocks), ids=ids[told], hashes=hashes[told], whole=whole[told])
     return run
 
 
