@@ -21,6 +21,7 @@ copy.
 The number of parts follows the size of the corpus.  Texts are taken as UTF-8 bytes and
 null as empty; cut texts may end inside a character, so they are returned as bytes.  An ID
 names one text: rows that repeat it get the same result and never cut one another.
+Different texts under one ID do not stop the job, but what is cut from one may be cut from the other.
 """
 
 from __future__ import annotations
@@ -242,8 +243,8 @@ def cut(batches: Batches) -> Batches:
         for row in batch.to_pylist():
             text = np.frombuffer(row["text"], np.uint8)
             change = np.zeros(len(text) + 1, np.int64)
-            np.add.at(change, np.array(row["starts"], np.int64), 1)
-            np.add.at(change, np.array(row["ends"], np.int64), -1)
+            np.add.at(change, np.minimum(np.array(row["starts"], np.int64), len(text)), 1)
+            np.add.at(change, np.minimum(np.array(row["ends"], np.int64), len(text)), -1)
             gone = np.cumsum(change)[:-1] > 0
             kept = text[~gone].tobytes()
             rows.append({"doc_id": row["doc_id"], "n_removed": int(gone.sum()),
