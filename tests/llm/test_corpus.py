@@ -96,9 +96,48 @@ def test_many_copies_stay_together(spark, name, sizes, cut):
     assert len(shards[0]) <= -(-sizes[0] * 40 // len(owner))
 
 
+def fill_one_by_one(sizes: list[int], weights: list[float], budget: float, max_epochs: float) -> list[float]:
+    """Targets by brute force: fill the source that is full at the lowest level, share out the rest again."""
+    targets, left = [0.0] * len(sizes), [i for i, w in enumerate(weights) if w > 0]
+    while left:
+        level = budget / sum(weights[i] for i in left)
+        first = min(left, key=lambda i: max_epochs * sizes[i] / weights[i])
+        if max_epochs * sizes[first] / weights[first] > level:
+            return [level * weights[i] if i in left else t for i, t in enumerate(targets)]
+        targets[first] = max_epochs * sizes[first]
+        budget -= targets[first]
+        left.remove(first)
+    return targets
+
+
+@pytest.mark.parametrize("given", [False, True])
+def test_targets_equal_brute_force(spark, given):
+    from adlake.llm.mixture import mix
+    rnd = random.Random(3)
+    sizes = {name: rnd.choice([0, 1, 5, 30, 200]) for name in [*(f"s{i}" for i in range(40)), "", "é", "\U0001f600", "\uffee"]}
+    names = [*sorted(sizes), None]  # by code point, null last
+    sizes[None] = 12
+    rows = [(i, "w " * (sizes[n] // 2 + half * (sizes[n] % 2)), n) for i, n in enumerate(names) for half in (0, 1)]
+    weights = [rnd.choice([0, 1, 2.5, 9]) for _ in names] if given else [(3, 1, 2)[i % 3] for i in range(len(names))]
+    table = spark.createDataFrame([*zip(names, map(float, weights)), ("absent", 7.0)], "source string, weight double") if given else None
+    want = dict(zip(names, fill_one_by_one([sizes[n] for n in names], weights, 1.5 * sum(sizes.values()), 2.0)))
+    got = {r["source"]: (r["source_size"], r["target"])
+           for r in mix(spark.createDataFrame(rows, "doc_id long, text string, source string"), table).collect()}
+    assert {n: size for n, (size, _) in got.items()} == sizes
+    assert {n: target for n, (_, target) in got.items()} == pytest.approx(want)
+
+
+def test_every_document_may_be_a_source(spark):
+    from adlake.llm.mixture import mix
+    docs = spark.range(200_000).select(F.col("id").alias("doc_id"), F.lit("one two").alias("text"),
+                                       F.concat(F.lit("host"), "id").alias("source"))
+    mixed = mix(docs).agg(F.count(F.lit(1)).alias("n"), F.sum("target").alias("target"), F.max("copies").alias("most")).first()
+    assert (mixed["n"], mixed["most"]) == (200_000, 2) and mixed["target"] == pytest.approx(600_000)
+
+
 def test_mixture_fills_targets(spark, docs, by_id):
-    from adlake.llm.mixture import fill_to_caps, mix
-    assert fill_to_caps([10, 10, 100], [3, 1, 2], 120, 2.0) == pytest.approx([20, 20, 80])
+    from adlake.llm.mixture import mix
+    assert fill_one_by_one([10, 10, 100], [3, 1, 2], 120, 2.0) == pytest.approx([20, 20, 80])
     taken, target, largest = defaultdict(int), {}, defaultdict(int)
     for r in mix(docs).collect():
         assert r["size"] == len(by_id[r["doc_id"]].split()) and r["taken"] <= 2 * r["size"]
