@@ -1,19 +1,23 @@
-"""Spread documents over shards evenly while keeping linked documents together.
-
-Documents that share a ``hub`` (here: the same text) are linked and form a group.  The
-largest groups are placed one by one, each in the shard it fills best; there are at most
-a fixed number of them a shard.  All others line up in a seeded order and each shard takes
-its stretch of the line.  A group that a stretch's end would cut is placed like the large
-ones.  Documents without links then fill every shard to its quota, so shard sizes differ
-by at most one row.
-
-A group is only divided if no shard has room for all of it, and then among few shards: a
-text with a third of all documents fills whole shards one after another.  Null texts count
-as empty.  Repeated rows are placed one by one.
+"""Spread documents over shards evenly by balanced label propagation.
+
+Documents with the same text are linked and form a group.  Every document starts with a
+seeded shard as its label.  In each round the groups that are still spread out move towards
+the shard that most of their documents name, if it has room for the whole group, or else
+towards another one that has.  A shard takes them in up to its quota.  Only groups that
+have settled use up room: all other documents count as departed, since they fill whatever is left
+over.  Large groups move first.  The rounds end when no group that is spread out fits into
+a shard, so that no further move would bring linked documents together.
+
+A text with more copies than a shard has rows is cut into groups that fill a shard each.
+The few groups left after the last round, fewer than there are shards, and the documents
+without links then fill every shard to its quota: shard sizes differ by at most one row.
+
+Null texts count as empty.  Repeated rows are placed one by one.  An empty table gives no rows.
 """
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
@@ -21,13 +25,13 @@ from pyspark.sql import functions as F
 
 from adlake.llm.rows import running_total, saved, seeded
 
-#: Groups of at least this part of a shard are placed one by one.
+#: While groups above this part of a shard are left, only those above half of the largest one move.
 LARGE = 64
 
 
 def _lookup(values: list, at: Column) -> Column:
     """``values[at]`` for a list with one entry per shard."""
-    return F.element_at(F.array(*[F.lit(v) for v in values]), at + 1)
+    return F.element_at(F.array(*[F.lit(v) for v in values]), (at + 1).cast("int"))
 
 
 def _shard_at(ends: list[int], place: Column) -> Column:
@@ -35,23 +39,55 @@ def _shard_at(ends: list[int], place: Column) -> Column:
     return F.size(F.filter(F.array(*[F.lit(e) for e in ends]), lambda end: end <= place))
 
 
-def pack(groups: list[tuple[int, int]], room: list[int]) -> list[tuple[int, int, int, int]]:
-    """Place groups (hub, size) and take their rows from ``room``: hub, first row, end, shard.
+def linked_groups(nodes: DataFrame, shards: int, quota: int) -> DataFrame:
+    """Groups to keep together: hub, piece, first, copies, and the shards their documents name.
 
-    Each goes to the shard with the least room that holds it.  If none does, it fills the
-    emptiest shards until the rest fits.
+    ``votes`` lists these shards, the most frequent first.  A hub with over ``quota``
+    documents gives several pieces, each starting at its row ``first``.
     """
-    pieces = []
-    for hub, size in sorted(groups, key=lambda g: (-g[1], g[0])):
-        first = 0
-        while first < size:
-            fitting = [(r, s) for s, r in enumerate(room) if r >= size - first]
-            r, shard = min(fitting) if fitting else max((r, -s) for s, r in enumerate(room))
-            end = min(size, first + r)
-            pieces.append((hub, first, end, abs(shard)))
-            room[abs(shard)] -= end - first
-            first = end
-    return pieces
+    votes = nodes.groupBy("hub", F.pmod("order", F.lit(shards)).cast("int").alias("shard")).agg(F.count(F.lit(1)).alias("n"))
+    ranked = F.sort_array(F.collect_list(F.struct("n", F.xxhash64("hub", "shard"), "shard")), asc=False)
+    return (votes.groupBy("hub").agg(F.sum("n").alias("all"), ranked["shard"].alias("votes")).filter("all > 1")
+            .select("hub", "all", "votes", F.posexplode(F.sequence(F.lit(0).cast("long"), F.col("all") - 1, F.lit(quota).cast("long")))
+                    .alias("piece", "first"))
+            .select("hub", "piece", "first", F.least(F.lit(quota), F.col("all") - F.col("first")).alias("copies"), "votes"))
+
+
+def _choice(room: list[int], turn: int) -> Column:
+    """The shard a group moves towards: one that its documents name, or else any, with room for all of it."""
+    def fits(shard: Column) -> Column:
+        return _lookup(room, shard) >= F.col("copies")
+    named = F.filter("votes", fits)
+    ticket = seeded(F.struct("hub", "piece"), turn)
+    by_room = _shard_at(list(accumulate(room)), F.pmod(ticket, F.lit(max(1, sum(room)))))
+    others = F.filter(F.sequence(F.lit(0), F.lit(len(room) - 1)), fits)
+    return (F.when(F.size(named) > 0, F.get(named, F.pmod(F.col("piece"), F.size(named)).cast("int")))
+            .when(fits(by_room), by_room)
+            .otherwise(F.get(others, F.pmod(ticket, F.size(others)).cast("int"))))
+
+
+def propagate(groups: DataFrame, quotas: list[int]) -> tuple[DataFrame, DataFrame, list[int]]:
+    """Move groups in rounds: those settled in a ``shard``, those that fit nowhere, and the room left."""
+    room, settled, turn = list(quotas), [], 0
+    open_ = saved(groups.withColumns({"shard": F.lit(None).cast("int"), "settled": F.lit(False)}), "sharding-groups")
+    columns = open_.columns
+    while True:
+        fitting = F.col("copies") <= max(room)
+        largest = open_.filter(fitting).agg(F.max("copies")).first()[0]
+        if not largest:
+            return reduce(DataFrame.unionByName, settled, open_.filter("settled")), open_, room
+        moving = fitting & (F.col("copies") > (largest // 2 if largest * LARGE > max(quotas) else 0))
+        turn += 1
+        size_class = F.lit(63) - F.floor(F.log2("copies"))  # larger groups queue first
+        queue = (open_.filter(moving).withColumn("shard", _choice(room, turn))
+                 .withColumn("order", F.shiftleft(size_class, 56) + F.shiftright(seeded(F.col("hub"), turn), 6)))
+        after = saved(running_total(queue, "shard", "order", "copies", "hub")
+                      .withColumn("settled", F.col("before") + F.col("copies") <= _lookup(room, F.col("shard")))
+                      .select(*columns).unionByName(open_.filter(~moving)), "sharding-round")
+        for row in after.filter("settled").groupBy("shard").agg(F.sum("copies").alias("n")).collect():  # one row per shard
+            room[row["shard"]] -= row["n"]
+        settled.append(after.filter("settled"))
+        open_ = after.filter("not settled")
 
 
 def assign_shards(docs: DataFrame, shards: int = 40, seed: int = 29) -> DataFrame:
@@ -65,37 +101,35 @@ def assign_shards(docs: DataFrame, shards: int = 40, seed: int = 29) -> DataFram
                   .withColumns({"order": seeded(F.col("doc_id"), seed), "one": F.lit(1)}), "sharding-nodes")
     n = nodes.count()
     quotas = [n // shards + (s < n % shards) for s in range(shards)]
-    groups = saved(nodes.groupBy("hub").agg(F.count(F.lit(1)).alias("copies")).filter("copies > 1")
-                   .withColumns({"order": seeded(F.col("hub"), seed), "all": F.lit(0)}), "sharding-groups")
-
-    room, large = list(quotas), F.col("copies") >= max(2, quotas[0] // LARGE)
-    pieces = pack([(r["hub"], r["copies"]) for r in groups.filter(large).collect()], room)  # at most 2 * LARGE a shard
-    small = groups.filter(~large)
-    total = small.agg(F.sum("copies")).first()[0] or 0
-    ends = [total * r // max(1, sum(room)) for r in accumulate(room)]  # each shard gets its part of the small groups
-    line = saved(running_total(small, "all", "order", "copies", "hub", bits=16)
-                 .withColumn("shard", _shard_at(ends, F.col("before")))
-                 .withColumn("whole", F.col("before") + F.col("copies") <= _lookup(ends, F.col("shard"))), "sharding-line")
-    for row in line.filter("whole").groupBy("shard").agg(F.sum("copies").alias("n")).collect():  # one row per shard
-        room[row["shard"]] -= row["n"]
-    pieces += pack([(r["hub"], r["copies"]) for r in line.filter("not whole").collect()], room)  # at most one a shard
-
-    columns = ["doc_id", "size", "text_crc32", "order", "one", "shard"]
-    placed = F.broadcast(docs.sparkSession.createDataFrame(pieces, "hub long, first long, end long, shard int"))
-    one_by_one = (running_total(nodes.join(F.broadcast(placed.select("hub").distinct()), "hub", "left_semi"),
-                                "hub", "order", "one", "doc_id")
-                  .join(placed, "hub").filter("before >= first and before < end"))
-    others = (nodes.join(F.broadcast(placed.select("hub").distinct()), "hub", "left_anti")
-              .join(line.filter("whole").select("hub", "shard"), "hub", "left"))
-    rows = saved(one_by_one.select(*columns).unionByName(others.select(*columns)), "sharding-placed")
-
+    quota = max(1, n // shards)
+    settled, left, room = propagate(linked_groups(nodes, shards, quota), quotas)
+
+    # Rows of texts above a quota, and of groups that fit nowhere, are told apart by their place in the text.
+    # Both are fewer than two a shard.
+    line = running_total(left.withColumns({"all": F.lit(0), "order": seeded(F.col("hub"), seed)}), "all", "order", "copies", "hub")
+    pieces = saved(line.select("hub", "first", "copies", "shard", F.col("before").alias("at"))
+                   .withColumn("shard", F.lit(None).cast("int"))
+                   .unionByName(settled.join(F.broadcast(settled.filter("piece > 0").unionByName(left).select("hub").distinct()), "hub", "left_semi")
+                                .select("hub", "first", "copies", "shard", F.lit(0).cast("long").alias("at"))), "sharding-pieces")
+    in_pieces = F.broadcast(pieces.select("hub").distinct())
+    columns = ["doc_id", "size", "text_crc32", "order", "one", "shard", "place"]
+    traced = (running_total(nodes.join(in_pieces, "hub", "left_semi"), "hub", "order", "one", "doc_id")
+              .join(F.broadcast(pieces), "hub").filter("before >= first and before < first + copies")
+              .withColumn("place", F.when(F.col("shard").isNull(), F.col("at") + F.col("before") - F.col("first"))))
+    others = (nodes.join(in_pieces, "hub", "left_anti").join(settled.select("hub", "shard"), "hub", "left")
+              .withColumn("place", F.lit(None).cast("long")))
+    rows = saved(traced.select(*columns).unionByName(others.select(*columns)), "sharding-placed")
+
+    divided = left.agg(F.sum("copies")).first()[0] or 0
     ends = list(accumulate(room))
     starts, kept = [0, *ends[:-1]], [q - r for q, r in zip(quotas, room)]
     linked = (running_total(rows.filter("shard is not null"), "shard", "order", "one", "doc_id")
               .withColumnRenamed("before", "slot"))
-    free = (running_total(rows.filter("shard is null").drop("shard").withColumn("all", F.lit(0)), "all", "order", "one", "doc_id", bits=16)
-            .withColumn("shard", _shard_at(ends, F.col("before")))
-            .withColumn("slot", F.col("before") - _lookup(starts, F.col("shard")) + _lookup(kept, F.col("shard"))))
+    free = running_total(rows.filter("shard is null and place is null").withColumn("all", F.lit(0)),
+                         "all", "order", "one", "doc_id", bits=16).withColumn("place", F.col("before") + divided)
+    filling = (free.select(*columns).unionByName(rows.filter("place is not null"))
+               .withColumn("shard", _shard_at(ends, F.col("place")))
+               .withColumn("slot", F.col("place") - _lookup(starts, F.col("shard")) + _lookup(kept, F.col("shard"))))
     columns = ["doc_id", "size", "text_crc32", "shard", "slot"]
-    return (linked.select(*columns).unionByName(free.select(*columns))
+    return (linked.select(*columns).unionByName(filling.select(*columns))
             .withColumns({"shard": F.col("shard").cast("int"), "slot": F.col("slot").cast("long")}))

@@ -96,6 +96,27 @@ def test_many_copies_stay_together(spark, name, sizes, cut):
     assert len(shards[0]) <= -(-sizes[0] * 40 // len(owner))
 
 
+def fewest_cut_links(sizes: tuple[int, ...], room: tuple[int, ...]) -> int:
+    """By brute force: documents apart from most of their group, over all ways to fill the shards."""
+    if not sizes:
+        return 0
+    ways = (w for w in itertools.product(*[range(min(r, sizes[0]) + 1) for r in room]) if sum(w) == sizes[0])
+    return min(sizes[0] - max(w) + fewest_cut_links(sizes[1:], tuple(r - x for r, x in zip(room, w))) for w in ways)
+
+
+@pytest.mark.parametrize("sizes, shards", [((4, 3, 3, 2), 2), ((5, 4, 1, 1, 1), 3), ((9, 2, 1), 3), ((3, 3, 3), 2)])
+def test_no_more_links_are_cut_than_needed(spark, sizes, shards):
+    from adlake.llm.sharding import assign_shards
+    owner = [i for i, size in enumerate(sizes) for _ in range(size)]
+    docs = spark.createDataFrame([(k, f"text {i}") for k, i in enumerate(owner)], "doc_id long, text string")
+    placed = defaultdict(lambda: defaultdict(int))
+    for r in assign_shards(docs, shards=shards).collect():
+        placed[owner[r["doc_id"]]][r["shard"]] += 1
+    cut = sum(sum(p.values()) - max(p.values()) for p in placed.values())
+    room = tuple(len(owner) // shards + (s < len(owner) % shards) for s in range(shards))
+    assert cut == fewest_cut_links(sizes, room)
+
+
 def fill_one_by_one(sizes: list[int], weights: list[float], budget: float, max_epochs: float) -> list[float]:
     """Targets by brute force: fill the source that is full at the lowest level, share out the rest again."""
     targets, left = [0.0] * len(sizes), [i for i, w in enumerate(weights) if w > 0]
