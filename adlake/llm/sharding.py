@@ -78,10 +78,10 @@ def propagate(groups: DataFrame, quotas: list[int]) -> tuple[DataFrame, DataFram
             return reduce(DataFrame.unionByName, settled, open_.filter("settled")), open_, room
         moving = fitting & (F.col("copies") > (largest // 2 if largest * LARGE > max(quotas) else 0))
         turn += 1
-        size_class = F.lit(63) - F.floor(F.log2("copies"))  # larger groups queue first
+        size_class = F.lit(511) - F.floor(8 * F.log2("copies"))  # 9 bits; larger groups queue first
         queue = (open_.filter(moving).withColumn("shard", _choice(room, turn))
-                 .withColumn("order", F.shiftleft(size_class, 56) + F.shiftright(seeded(F.col("hub"), turn), 6)))
-        after = saved(running_total(queue, "shard", "order", "copies", "hub")
+                 .withColumn("order", F.shiftleft(size_class, 53) + F.shiftright(seeded(F.col("hub"), turn), 9)))
+        after = saved(running_total(queue, "shard", "order", "copies", "hub", bits=16)
                       .withColumn("settled", F.col("before") + F.col("copies") <= _lookup(room, F.col("shard")))
                       .select(*columns).unionByName(open_.filter(~moving)), "sharding-round")
         for row in after.filter("settled").groupBy("shard").agg(F.sum("copies").alias("n")).collect():  # one row per shard
