@@ -8,26 +8,21 @@ conformed to the canonical type.
 
 from __future__ import annotations
 
-import io
 import json
-import sys
+from collections import defaultdict
+from collections.abc import Iterator
 from functools import reduce
+from urllib.parse import unquote
 
-import pyarrow.parquet as pq
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from adlake.schema import (COUNTER_COLUMNS, HISTORY_SCHEMA, ID_COLUMNS, MONEY,
                            MONEY_COLUMNS, RATIO_COLUMNS)
 from adlake.session import path_exists
 from adlake.sources.sheets import typed_cell
 
-# Ship this module's code with each task, so executors need no installed copy.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 _CELL_COLUMNS = {*ID_COLUMNS, *COUNTER_COLUMNS, *MONEY_COLUMNS, *RATIO_COLUMNS}
 
 
@@ -119,32 +114,34 @@ def _is_missing(err: Exception) -> bool:
     return "PATH_NOT_FOUND" in text or "UNABLE_TO_INFER_SCHEMA" in text
 
 
-def _footer_schema(footer: bytes) -> str:
-    """The Spark schema, as JSON, that a Parquet file's last bytes declare."""
-    return from_arrow_schema(pq.read_schema(io.BytesIO(b"PAR1" + footer))).json()
-
+def _agreeing(spark: SparkSession, path: str, files: list[str]) -> Iterator[tuple[T.StructType, list[str]]]:
+    """Cut ``files`` into runs whose column types agree, each with its merged schema.
 
-def file_schemas(spark: SparkSession, path: str) -> DataFrame:
-    """The schema (JSON) and path of every Parquet file under ``path``, read on the executors."""
-    size = F.conv(F.concat(*[F.hex(F.expr(f"substring(content, {i}, 1)")) for i in (-5, -6, -7, -8)]), 16, 10)
-    files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet")
-             .option("recursiveFileLookup", "true").load(path))
-    footers = files.select("path", size.cast("int").alias("size"), "content").select(
-        "path", F.expr("substring(content, -(size + 8), size + 8)").alias("footer"))
-    return footers.select("path", F.udf(_footer_schema)("footer").alias("schema"))
+    Types mostly change at a few dates, so halving the sorted files finds the changes
+    in few reads of their schemas.
+    """
+    try:
+        yield spark.read.options(mergeSchema="true", basePath=path).parquet(*files).schema, files
+    except Exception as err:
+        if "CANNOT_MERGE" not in str(err) or len(files) == 1:
+            raise
+        half = len(files) // 2
+        yield from _agreeing(spark, path, files[:half])
+        yield from _agreeing(spark, path, files[half:])
 
 
 def _scan_by_schema_group(spark: SparkSession, path: str) -> DataFrame:
-    """Read the files grouped by their own schema, then union the conformed groups.
+    """Read the files grouped by schema, then union the conformed groups.
 
     Plans grow with the number of distinct schemas, not with the number of files.
     """
-    groups = file_schemas(spark, path).groupBy("schema").agg(F.collect_list("path").alias("files")).collect()
-    parts = []
-    for group in groups:
-        schema = T.StructType.fromJson(json.loads(group["schema"]))
-        parts.append(conform(spark.read.schema(schema).option("basePath", path).parquet(*group["files"])))
-    return reduce(DataFrame.unionByName, parts)
+    files = sorted(unquote(f) for f in spark.read.schema(HISTORY_SCHEMA).parquet(path).inputFiles())
+    groups = defaultdict(list)
+    for schema, run in _agreeing(spark, path, files):
+        groups[schema.json()] += run
+    return reduce(DataFrame.unionByName, [
+        conform(spark.read.schema(T.StructType.fromJson(json.loads(schema))).option("basePath", path).parquet(*run))
+        for schema, run in groups.items()])
 
 
 # DuckDB statement of what scan_history returns for a history table ----------------

@@ -84,3 +84,14 @@ def test_files_of_one_date_may_differ_in_types_and_columns(spark, scratch):
     got = sorted((r["campaign_id"], r["clicks"], r["sales"], r["state"], r["report_date"])
                  for r in history.scan_history(spark, path).collect())
     assert got == [("007", 7, 1.5, "on", D1), ("140000000000042", 12, None, None, D1)]
+
+
+def test_types_that_change_back_and_forth_are_read_by_schema(spark, scratch):
+    path = os.path.join(scratch, "history with a space")
+    for day in range(1, 8):  # clicks are text on days 3, 4 and 6
+        kind = "string" if day in (3, 4, 6) else "long"
+        spark.createDataFrame([(str(day), str(day) if kind == "string" else day)], f"campaign_id string, clicks {kind}") \
+            .coalesce(1).write.parquet(os.path.join(path, f"report_date=2024-03-0{day}"))
+    rows = history.scan_history(spark, path)
+    assert sorted((str(r["report_date"]), r["campaign_id"], r["clicks"]) for r in rows.collect()) == \
+        [(f"2024-03-0{day}", str(day), day) for day in range(1, 8)]
