@@ -13,8 +13,9 @@ without losing or double-counting rows.  Sinks are written with
   again a small state rewritten whole each batch.
 * :func:`start_latest_entity_state` keeps, per entity key, the metrics of its
   newest row (state: one row per entity).  Only the keys a batch changed are
-  appended to the sink, one folder per batch; readers take each key's row from
-  the newest batch, see :func:`read_latest_entity_state`.
+  written to the sink, and merged with earlier ones like the carries of a binary
+  counter, so n batches leave about log2(n) folders; readers take each key's row
+  from the newest batch, see :func:`read_latest_entity_state`.
 """
 
 from __future__ import annotations
@@ -91,21 +92,34 @@ def start_latest_entity_state(rows: DataFrame, sink_path: str, checkpoint_path:
     newest = F.max(F.struct("report_date", *LATEST_METRICS)).alias("newest")
     latest = rows.groupBy(*ENTITY_KEY).agg(newest)
 
-    def append(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(sink_path, f"batch_id={batch_id}"))
+    def keep(batch: DataFrame, batch_id: int) -> None:
+        # Counting batches in binary, this one carries into ``level``: it takes over the rows of
+        # all lower levels.  What its own folder held is in a higher one already, and the lower
+        # folders stay until later batches overwrite them, so a batch can be repeated at any time.
+        level = ((batch_id + 1) & -(batch_id + 1)).bit_length() - 1
+        updates = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        if level:
+            lower = [os.path.join(sink_path, f"level={i}") for i in range(level)]
+            updates = _newest_updates(updates.unionByName(
+                batch.sparkSession.read.schema(updates.schema).parquet(*lower)))
+        updates.write.mode("overwrite").parquet(os.path.join(sink_path, f"level={level}"))
 
     writer = (latest.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint_path)
-              .foreachBatch(append))
+              .foreachBatch(keep))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
+def _newest_updates(updates: DataFrame) -> DataFrame:
+    """Each entity key's row from the newest batch that changed it."""
+    newest_batch = Window.partitionBy(*ENTITY_KEY).orderBy(F.col("batch_id").desc())
+    return updates.withColumn("_r", F.row_number().over(newest_batch)).filter("_r = 1").drop("_r")
+
+
 def read_latest_entity_state(spark: SparkSession, sink_path: str) -> DataFrame:
     """One row per entity key: its newest report date and metrics as stored."""
-    updates = spark.read.parquet(sink_path)
-    newest_batch = Window.partitionBy(*ENTITY_KEY).orderBy(F.col("batch_id").desc())
-    return (updates.withColumn("_r", F.row_number().over(newest_batch)).filter("_r = 1")
+    return (_newest_updates(spark.read.parquet(sink_path))
             .select(*ENTITY_KEY, "newest.report_date", *[f"newest.{m}" for m in LATEST_METRICS]))
 
 

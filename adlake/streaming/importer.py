@@ -41,6 +41,16 @@ def _batch_name(spark: SparkSession, checkpoint_path: str, batch_id: int) -> str
     return f"{json.loads(stream)['id']}/{batch_id}"
 
 
+def sheets_of(batch: DataFrame, sheets: DataFrame) -> DataFrame:
+    """Sheet rows within the range of the batch's file IDs.
+
+    The range reaches the scan of ``sheets``, which skips whatever earlier and later files
+    wrote.  Rows of other files inside the range may remain; the import ignores them.
+    """
+    first, last = batch.agg(F.min("file_id"), F.max("file_id")).first()
+    return sheets.filter(F.col("file_id").between(first, last))
+
+
 def start_incremental_import(listing: DataFrame, sheets: DataFrame, history_path: str,
                              manifest_path: str, checkpoint_path: str,
                              available_now: bool = True) -> StreamingQuery:
@@ -48,7 +58,7 @@ def start_incremental_import(listing: DataFrame, sheets: DataFrame, history_path
     spark = sheets.sparkSession
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        importer.bulk_import(spark, batch, sheets, history_path, manifest_path,
+        importer.bulk_import(spark, batch, sheets_of(batch, sheets), history_path, manifest_path,
                              batch=_batch_name(spark, checkpoint_path, batch_id))
 
     writer = listing.writeStream.option("checkpointLocation", checkpoint_path).foreachBatch(apply)

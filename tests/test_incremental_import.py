@@ -44,6 +44,16 @@ def test_files_applied_once_across_restarts(spark, scratch):
     assert history.scan_history(spark, store).count() == 5
 
 
+def test_a_batch_reads_only_sheets_in_its_range(spark, scratch):
+    path = os.path.join(scratch, "sheets")
+    spark.range(100).withColumnRenamed("id", "file_id").write.parquet(path)
+    batch = spark.createDataFrame([(41,), (43,), (None,)], "file_id long")
+    sheets = incremental.sheets_of(batch, spark.read.parquet(path))
+    assert sorted(r["file_id"] for r in sheets.collect()) == [41, 42, 43]
+    assert "GreaterThanOrEqual(file_id,41)" in sheets._jdf.queryExecution().toString()
+    assert incremental.sheets_of(batch.limit(0), sheets).count() == 0
+
+
 def test_workbooks_landing_in_a_folder_are_imported_once(spark, scratch):
     from test_workbook import _xlsx
     sheet = "Sponsored Products Campaigns"

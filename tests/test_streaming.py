@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from adlake.operators import latest, trend
 from adlake.plans import jobs
+from adlake.sources.history import conform
 from adlake.streaming import history as stream
 
 
@@ -69,6 +70,18 @@ def test_latest_state_stream_never_goes_back_in_time(spark, data_root, scratch):
                                         "product_targeting_id"])][0] == r["report_date"]
 
 
+def test_latest_state_sink_keeps_few_folders(spark, scratch):
+    landing, sink, cp = (os.path.join(scratch, n) for n in ("landing", "sink", "cp"))
+    for i in range(7):  # made-up rows: campaign 0 changes in every batch, campaign i only in batch i
+        rows = spark.range(2).select(F.lit("Campaign").alias("entity"), (F.col("id") * i).cast("string").alias("campaign_id"),
+                                     F.lit(i).cast("long").alias("clicks"), F.date_add(F.lit("2026-01-01").cast("date"), i).alias("report_date"))
+        conform(rows).distinct().coalesce(1).write.mode("append").parquet(landing)
+        stream.run_to_completion(stream.start_latest_entity_state(stream.snapshot_stream(spark, landing), sink, cp))
+        got = {r["campaign_id"]: r["clicks"] for r in stream.read_latest_entity_state(spark, sink).collect()}
+        assert got == {"0": i} | {str(k): k for k in range(1, i + 1)}
+    assert sorted(f for f in os.listdir(sink) if f.startswith("level=")) == ["level=0", "level=1", "level=2"]
+
+
 def test_label_count_stream_matches_batch_counts_after_a_restart(spark, data_root, scratch):
     from adlake.operators import labels
     staging, landing = os.path.join(scratch, "staging"), os.path.join(scratch, "landing")
