@@ -64,7 +64,10 @@ def host_rates(measured: DataFrame) -> DataFrame:
 
 def apply_rules(docs: DataFrame, host: str = "source", min_words: int = 50, max_repeat_share: float = 0.5,
                 max_host_failures: float = 0.6) -> DataFrame:
-    """One row per document: doc_id, host, MEASURES, base_failed, host_rate, kept."""
+    """One row per document: doc_id, host, MEASURES, base_failed, kept, host_rate.
+
+    Repeated rows are judged one by one; an empty table gives no rows.
+    """
     schema = ", ".join(["doc_id long, host string", *[f"{m} long" for m in MEASURES]])
     failed = ((F.col("n_words") < min_words)
               | (F.col("n_repeat_words") > max_repeat_share * F.col("n_words")))
@@ -73,4 +76,4 @@ def apply_rules(docs: DataFrame, host: str = "source", min_words: int = 50, max_
                      .mapInArrow(_measure_batches, schema).withColumn("base_failed", failed), "quality-rules")
     rates = host_rates(measured).select(F.col("host").alias("_host"), F.col("rate").alias("host_rate"))
     return (measured.join(rates, F.col("host").eqNullSafe(F.col("_host"))).drop("_host")
-            .withColumn("kept", ~F.col("base_failed") & (F.col("host_rate") <= max_host_failures)))
+            .select(*measured.columns, (~F.col("base_failed") & (F.col("host_rate") <= max_host_failures)).alias("kept"), "host_rate"))
