@@ -93,10 +93,19 @@ def latest_keyword_rows(history: DataFrame, columns: Sequence[str]) -> DataFrame
     return latest_rows(narrow, KEYWORD_SORT_KEYS)
 
 
+def newest_names(history: DataFrame, id_col: str, name_col: str) -> DataFrame:
+    """The newest non-empty name per ID with its report date; on a tie the first by text.
+
+    An ID has few names, so each name's newest date is found first, by hashing; only
+    those are sorted.
+    """
+    named = (history.filter(F.col(name_col).isNotNull() & (F.col(name_col) != ""))
+             .groupBy(id_col, name_col).agg(F.max("report_date").alias("report_date")))
+    return latest_rows(named, [id_col])
+
+
 def _latest_name(history: DataFrame, id_col: str, name_col: str) -> DataFrame:
-    named = (history.select("report_date", id_col, name_col)
-             .filter(F.col(name_col).isNotNull() & (F.col(name_col) != "")))
-    return latest_rows(named, [id_col]).select(id_col, name_col)
+    return newest_names(history, id_col, name_col).select(id_col, name_col)
 
 
 def latest_campaign_name(history: DataFrame) -> DataFrame:

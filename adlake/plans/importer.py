@@ -91,10 +91,25 @@ def import_manifest(queue: DataFrame, sheets: DataFrame,
     return failed.select(*columns).unionByName(changed.select(*columns))
 
 
+def sheets_of(batch: DataFrame, sheets: DataFrame) -> DataFrame:
+    """Sheet rows within the range of the batch's file IDs.
+
+    The range reaches the scan of ``sheets``, which skips whatever earlier and later files
+    wrote.  Rows of other files inside the range may remain; the import ignores them.
+    """
+    first, last = batch.agg(F.min("file_id"), F.max("file_id")).first()
+    return sheets.filter(F.col("file_id").between(first, last))
+
+
 def imported_rows(queue: DataFrame, sheets: DataFrame, entries: DataFrame) -> DataFrame:
-    """Typed report rows of the files a run imports, stamped with their report date."""
+    """Typed report rows of the files a run imports, stamped with their report date.
+
+    A file's rows mostly lie together, so they are dealt over all cores before their cells
+    are typed; else one task would type a whole report.
+    """
     imported = entries.filter(F.col("status") == IMPORTED).select("file_id", "report_date")
-    rows = scan_workbooks(sheets, queue.join(imported.select("file_id"), "file_id", "left_semi"))
+    tasks = 2 * sheets.sparkSession.sparkContext.defaultParallelism
+    rows = scan_workbooks(sheets, queue.join(imported.select("file_id"), "file_id", "left_semi"), tasks)
     return rows.join(imported, "file_id").drop("file_id", "row_num", "extras")
 
 

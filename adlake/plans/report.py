@@ -12,12 +12,14 @@ from __future__ import annotations
 import datetime
 import os
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from adlake.operators import classify, families, labels, latest, scorecards, trend
 from adlake.plans import importer
+from adlake.schema import BIDDABLE_ENTITIES
 from adlake.session import remove_own_output
 from adlake.sources import history as store
 from adlake.sources import workbook
@@ -33,6 +35,22 @@ def _write_counted(df: DataFrame, path: str) -> int:
     return int(obs.get["n"])
 
 
+def condensed(history: DataFrame) -> DataFrame:
+    """A small history from which :func:`publish_tables` computes the same tables.
+
+    Of all that is published, the keyword tables need each keyword's newest row and the
+    newest names, and the trend needs the Campaign rows.  Joined with the rows of other
+    report dates, the result still stands for the whole history.
+    """
+    keywords = latest.latest_keyword_rows(history, latest.DETAIL_SOURCE_COLUMNS)
+    parts = [keywords.withColumn("entity", F.lit(BIDDABLE_ENTITIES[0])),
+             latest.newest_names(history, "campaign_id", "campaign_name"),
+             latest.newest_names(history, "ad_group_id", "ad_group_name"),
+             history.filter(F.col("entity") == "Campaign")
+             .select("report_date", "entity", "spend", "sales", "clicks", "orders")]
+    return reduce(DataFrame.unionByName, [store.conform(part) for part in parts])
+
+
 def publish_tables(spark: SparkSession, history: DataFrame, current: DataFrame,
                    out_dir: str) -> DataFrame:
     """Compute and publish every result table; returns (table_name, n_rows) of the

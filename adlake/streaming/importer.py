@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from adlake.plans import importer
+from adlake.plans.importer import sheets_of
 from adlake.schema import QUEUE_SCHEMA
 from adlake.sources import history as store
 from adlake.sources import workbook
@@ -41,16 +42,6 @@ def _batch_name(spark: SparkSession, checkpoint_path: str, batch_id: int) -> str
     return f"{json.loads(stream)['id']}/{batch_id}"
 
 
-def sheets_of(batch: DataFrame, sheets: DataFrame) -> DataFrame:
-    """Sheet rows within the range of the batch's file IDs.
-
-    The range reaches the scan of ``sheets``, which skips whatever earlier and later files
-    wrote.  Rows of other files inside the range may remain; the import ignores them.
-    """
-    first, last = batch.agg(F.min("file_id"), F.max("file_id")).first()
-    return sheets.filter(F.col("file_id").between(first, last))
-
-
 def start_incremental_import(listing: DataFrame, sheets: DataFrame, history_path: str,
                              manifest_path: str, checkpoint_path: str,
                              available_now: bool = True) -> StreamingQuery:

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import datetime
 import os
+import random
 
 from pyspark.sql import functions as F
 
-from adlake.plans import daily_runs, importer
+from adlake.operators import latest, scorecards, trend
+from adlake.plans import daily_runs, importer, report
 from adlake.schema import SHEET_ROWS_SCHEMA, WORKBOOK_FILES_SCHEMA
 from adlake.sources import history
 from rows import history_rows
@@ -79,6 +81,34 @@ def test_daily_runs_end_where_one_import_of_all_files_does(spark, scratch):
     assert daily_runs.open_days(spark, queue.union(late), places[0], places[2]) == [_day(1)]
 
 
+def test_the_cells_of_one_report_are_typed_in_several_tasks(spark, scratch):
+    queue, _ = _inputs(spark)
+    cells = [(1, SHEET, 1, ["Campaign ID"]), *[(1, SHEET, n, [f"c{n}"]) for n in range(2, 66)]]
+    spark.createDataFrame([(1, _day(1), "imported")], "file_id long, report_date date, status string").write.parquet(f"{scratch}/entries")
+    rows = importer.imported_rows(queue, spark.createDataFrame(cells, SHEET_ROWS_SCHEMA).coalesce(1),
+                                  spark.read.parquet(f"{scratch}/entries"))
+    tasks = [r["task"] for r in rows.select(F.spark_partition_id().alias("task")).collect()]
+    assert len(tasks) == 64 and len(set(tasks)) > 1
+
+
+def test_a_condensed_history_stands_for_its_dates(spark):
+    rnd = random.Random(5)
+    pick = {"entity": ["Campaign", "Keyword", "Product Targeting", "Ad Group", None], "campaign_id": ["1", "2", None],
+            "ad_group_id": ["7", "8", None], "keyword_id": ["k", "l", "m", None], "campaign_name": ["b", "a", "", None],
+            "ad_group_name": ["x", "y", "", None], "clicks": [0, 3, None], "orders": [0, 1], "spend": [0.5, 2.005, None],
+            "sales": [float("nan"), 9.0, 0.0]}
+    rows = history_rows(spark, [{"report_date": _day(rnd.randint(1, 6)), **{c: rnd.choice(v) for c, v in pick.items()}}
+                                for _ in range(600)]).localCheckpoint()
+    old = F.col("report_date") < _day(5)
+    short = report.condensed(rows.filter(old)).localCheckpoint()
+    assert short.count() < rows.filter(old).count() / 2
+
+    def tables(history):
+        keywords = latest.latest_keyword_rows(history, latest.DETAIL_SOURCE_COLUMNS)
+        return [sorted(map(str, t.collect())) for t in (scorecards.keyword_detail(keywords, history), trend.daily_trend(history))]
+    assert tables(short.unionByName(rows.filter(~old))) == tables(rows)
+
+
 def test_a_file_without_a_header_row_is_stored_as_its_manifest_says(spark, scratch):
     queue, _ = _inputs(spark)
     sheets = spark.createDataFrame([(1, SHEET, n, ["Campaign"]) for n in (2, 3)], SHEET_ROWS_SCHEMA)
