@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from adlake.operators.latest import latest_rows
+from adlake.operators.latest import first_rows
 from adlake.schema import ENTITY_KEY, HISTORY_COLUMNS
 
 TRACKED_SETTINGS = ["state", "daily_budget", "bidding_strategy", "targeting_type"]
@@ -30,7 +30,7 @@ def campaign_setting_changes(history: DataFrame) -> DataFrame:
     campaigns = (history.filter((F.col("entity") == "Campaign") & F.col("campaign_id").isNotNull())
                  .select("campaign_id", "report_date", *TRACKED_SETTINGS))
     # One shuffle by campaign serves both windows (per date, then across dates).
-    one_per_date = latest_rows(campaigns.repartition("campaign_id"), ["campaign_id", "report_date"],
+    one_per_date = first_rows(campaigns.repartition("campaign_id"), ["campaign_id", "report_date"],
                                date_col="report_date")
     by_date = Window.partitionBy("campaign_id").orderBy("report_date")
     with_prev = one_per_date.select(
@@ -65,7 +65,7 @@ def keyword_bid_changes(history: DataFrame) -> DataFrame:
     targets = (history.filter(F.col("entity").isin("Keyword", "Product Targeting"))
                .select(*ENTITY_KEY, "report_date", "bid", *BID_METRICS))
     # One shuffle by target serves both windows (per date, then across dates).
-    one_per_date = latest_rows(targets.repartition(*ENTITY_KEY), [*ENTITY_KEY, "report_date"],
+    one_per_date = first_rows(targets.repartition(*ENTITY_KEY), [*ENTITY_KEY, "report_date"],
                                date_col="report_date")
     by_date = Window.partitionBy(*ENTITY_KEY).orderBy("report_date")
     previous = [F.lag(c).over(by_date).alias(f"previous_{c}") for c in ["report_date", "bid", *BID_METRICS]]

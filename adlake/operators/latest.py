@@ -1,11 +1,19 @@
 """Newest-row-per-key views of the snapshot history.
 
 Snapshots restate every entity's settings and counters, so "the state of X" is
-the row of X with the greatest report date.  Each view is a ``row_number() = 1``
-filter over a window; Spark plans it as a partial ``WindowGroupLimit`` before
-the shuffle and a final one after it, so even a key with a huge number of rows
-(for example all product ads of one hot ad group) ships at most one row per key
-and input partition across the network.
+the row of X with the greatest report date.  Most stored rows are superseded, so
+whole rows are moved and sorted only after a screen:
+
+1. Each key's greatest date is found by hashing, from the key columns alone.
+2. These pairs of key and date set bits in a filter of fixed size.  A row whose
+   bits are not all set is older than its key's newest row and is left out.
+3. The rows that pass are dealt out evenly, so a task sorts a bounded share of
+   them however the history is stored.  ``row_number() = 1`` then picks one row
+   per key; Spark limits the rows per key before it brings a key together, so a
+   key with very many rows on one date (for example all product ads of one hot
+   ad group) does not land in one task.
+
+A row that passes by chance only costs its transport.
 
 Rows that tie on the greatest date are ordered by every remaining column, so
 the same input always gives the same answer.
@@ -28,6 +36,10 @@ from adlake.schema import BIDDABLE_ENTITIES, ENTITY_KEY, HISTORY_COLUMNS, KEYWOR
 ENTITY_SORT_KEYS = ["ad_group_id", "keyword_id", "product_targeting_id", "campaign_id", "entity"]
 KEYWORD_SORT_KEYS = ["keyword_id", "ad_group_id", "campaign_id"]
 
+# Words of 64 bits in the filter that tells newest rows from older ones (a power of two).
+# Some ten million keys let 1 in 20 older rows pass; more keys let more pass.
+FILTER_WORDS = 1 << 20
+
 
 def _tiebreak(columns: Sequence[str]) -> list[Column]:
     return [F.col(c).asc_nulls_first() for c in columns]
@@ -35,6 +47,12 @@ def _tiebreak(columns: Sequence[str]) -> list[Column]:
 
 def latest_rows(df: DataFrame, keys: Sequence[str], date_col: str = "report_date") -> DataFrame:
     """The row with the greatest ``date_col`` per key; null key parts group together."""
+    return first_rows(maybe_newest(df, keys, date_col), keys, date_col)
+
+
+def first_rows(df: DataFrame, keys: Sequence[str], date_col: str = "report_date") -> DataFrame:
+    """What ``latest_rows`` returns, by sorting all rows: for few or narrow rows, and where
+    ``date_col`` is also a key."""
     others = [c for c in df.columns if c != date_col and c not in keys]
     w = Window.partitionBy(*keys).orderBy(F.col(date_col).desc_nulls_last(), *_tiebreak(others))
     return (df.withColumn("_latest_rank", F.row_number().over(w))
@@ -42,6 +60,21 @@ def latest_rows(df: DataFrame, keys: Sequence[str], date_col: str = "report_date
             .drop("_latest_rank"))
 
 
+def maybe_newest(df: DataFrame, keys: Sequence[str], date_col: str) -> DataFrame:
+    """All rows with their key's greatest date, and few others, in partitions of even size."""
+    def marked(rows: DataFrame) -> DataFrame:
+        """Add the filter word of a row's key and date, and its three bits there."""
+        bits = " | ".join(f"shiftleft(1L, cast(shiftright(_hash, {at}) & 63 as int))" for at in (0, 6, 12))
+        return (rows.withColumn("_hash", F.xxhash64(*keys, date_col))
+                .withColumns({"_word": F.expr(f"shiftright(_hash, 20) & {FILTER_WORDS - 1}L"), "_bits": F.expr(bits)}))
+
+    newest = df.groupBy(*keys).agg(F.max(date_col).alias(date_col))
+    words = marked(newest).groupBy("_word").agg(F.bit_or("_bits").alias("_set"))
+    return (marked(df).join(F.broadcast(words), "_word")
+            .filter(F.col("_set").bitwiseAND(F.col("_bits")) == F.col("_bits"))
+            .hint("rebalance", "_hash").select(*df.columns))
+
+
 def merged_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key (null parts are equal): the greatest non-null value of every other
     column, where NaN counts as null and texts compare by code point.
@@ -101,7 +134,7 @@ def newest_names(history: DataFrame, id_col: str, name_col: str) -> DataFrame:
     """
     named = (history.filter(F.col(name_col).isNotNull() & (F.col(name_col) != ""))
              .groupBy(id_col, name_col).agg(F.max("report_date").alias("report_date")))
-    return latest_rows(named, [id_col])
+    return first_rows(named, [id_col])
 
 
 def _latest_name(history: DataFrame, id_col: str, name_col: str) -> DataFrame:

@@ -37,6 +37,17 @@ def test_sibling_product_ads_collapse_the_same_way_every_time(spark):
     assert latest.latest_entity_state(frame.repartition(3)).collect() == first
 
 
+def test_a_full_filter_only_costs_transport(spark, monkeypatch):
+    rows = [{"report_date": D1 if i % 3 else day, "entity": "Campaign", "campaign_id": str(i) if i else None,
+             "clicks": day.day} for i in range(300) for day in (D1, D2)]
+    want = {(str(i) if i else None, 1 if i % 3 else 2) for i in range(300)}
+    for words in (1, 1 << 20):
+        monkeypatch.setattr(latest, "FILTER_WORDS", words)
+        got = latest.latest_entity_state(history_rows(spark, rows)).collect()
+        assert len(got) == 300
+        assert {(r["campaign_id"], r["report_date"].day) for r in got} == want
+
+
 def test_writing_a_date_twice_replaces_only_that_date(spark, scratch):
     path = os.path.join(scratch, "history")
     two = history_rows(spark, [{"report_date": D1, "campaign_id": "123", "clicks": 10},

@@ -28,6 +28,13 @@ def test_latest_rows_are_limited_before_the_shuffle(spark, data_root):
     assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
+@pytest.mark.parametrize("name", ["latest_entity_state", "latest_keyword_state", "keyword_detail"])
+def test_whole_splits_are_not_sorted_for_the_newest_rows(spark, data_root, name):
+    plan = _plan(getattr(jobs, name)(spark, os.path.join(data_root, "sf0.001")))
+    sorted_later, read_first = plan.split("FileScan")[0].rsplit("Exchange", 1)
+    assert " Sort [" in sorted_later and " Sort [" not in read_first
+
+
 def test_trend_scan_reads_only_needed_columns(spark, data_root):
     plan = _plan(jobs.daily_trend(spark, os.path.join(data_root, "sf0.001")))
     read_schema = plan.split("ReadSchema:")[1].split("\n")[0]
