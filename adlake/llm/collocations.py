@@ -1,15 +1,16 @@
 """Find word sequences that occur far more often than their parts suggest.
 
-The texts are read twice.  The first time only hashes of phrases are counted, in numpy and up
-to the wanted number, to screen out what is not frequent.  What passes travels to the tasks
-as a bitmap of fixed size; a false hit only costs a count.  The second time, the phrases that
-pass are counted exactly.
-
-Each task counts in a HAT-trie: a shallow trie over word numbers whose leaves are hash
-containers, which burst into nodes when they grow.  When a task holds too many phrases, it
-spills the trie's largest subtrees as sorted runs.  Spark brings the runs together by the
-first two words of a phrase and merges them; a frequent first word is thus spread out.
-Within a task, words are told apart by 64-bit hashes.
+The texts are read twice.  The first time single words are counted; the frequent ones are
+numbered, the most frequent first, and only they can be part of a frequent phrase.  The second
+time, each word starts one window: the numbers of the frequent words from there on, up to the
+longest phrase or the end of the piece.  Windows travel in sorted runs to the part that owns
+their first three words, so all occurrences of a phrase meet in one place.  At most two
+windows are sent for a word, whatever the number of tasks or of frequent phrases.
+
+Each part merges its runs and gathers its frequent phrases in a HAT-trie: a shallow trie over
+word numbers whose leaves are hash containers, which burst into nodes when they grow.  Pairs
+are sent apart from longer windows, so a pair such as "of the" does not draw all that follows
+it into one part.  Words are told apart by 64-bit hashes.
 
 Null texts count as empty and a null language as ``und``; empty tables give no phrases.
 Rows that repeat a document count again.  Other columns are not read.
@@ -22,14 +23,14 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adlake.llm.rows import saved, slices
 from adlake.llm.shingles import mix
-from adlake.llm.spans import SpanHasher, bitmap, has_bit, joined
+from adlake.llm.spans import SpanHasher, joined
 
-BITS = 1 << 26  # an 8 MB bitmap
 _FOLD = np.arange(256)
 _FOLD[65:91] += 32
 _BREAK = np.isin(np.arange(256), list(b".,;:!?\n\x0b\x0c\r"))
@@ -89,159 +90,181 @@ class PhraseTrie:
 
 
 class Tokens:
-    """The words of many texts in one language, and for each length the phrases' keys and
-    whether a phrase lies in one piece."""
+    """The words of many texts in one language as hashes, and the piece in which each lies."""
 
-    def __init__(self, hasher: SpanHasher, texts: pa.Array, lang: str, longest: int) -> None:
+    def __init__(self, hasher: SpanHasher, texts: pa.Array, lang: str) -> None:
         self.text, _ = joined(texts, b"\n")
         inside = np.zeros(len(self.text) + 1, np.int8)
         inside[1:] = ~_BETWEEN[self.text]  # the last byte is a gap
         edges = np.flatnonzero(np.diff(inside))
         self.starts, self.ends = edges[::2], edges[1::2]
         self.words = mix(hasher.hashes(self.text, self.starts, self.ends) ^ np.uint64(zlib.crc32(lang.encode())))
-        together = np.diff(np.cumsum(_BREAK[self.text])[self.starts]) == 0
-        self.keys, self.whole = [self.words], [np.ones(len(self.words), bool)]
-        for n in range(1, longest):
-            self.keys.append(pair_keys(self.keys[-1][:-1], self.words[n:]))
-            self.whole.append(self.whole[-1][:-1] & together[n - 1:])
-
-    def word(self, i: int) -> str:
-        return _FOLD.astype(np.uint8)[self.text[self.starts[i]:self.ends[i]]].tobytes().decode("utf-8", "replace")
+        self.pieces = np.cumsum(_BREAK[self.text])[self.starts]
 
+    def spelt(self, places: np.ndarray) -> pa.Array:
+        """The words at some places, with small letters for A-Z."""
+        edges = np.append(np.column_stack([self.starts, self.ends]).ravel(), len(self.text)).astype(np.int64)
+        folded = _FOLD.astype(np.uint8)[self.text]
+        return pa.Array.from_buffers(pa.large_string(), len(edges) - 1,  # words and gaps in turn
+                                     [None, pa.py_buffer(edges), pa.py_buffer(folded)]).take(pa.array(2 * places)).cast(pa.string())
 
-def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    return mix(first * np.uint64(3) + mix(second))
 
-
-def by_language(batches: Iterator[pa.RecordBatch], longest: int) -> Iterator[tuple[str, Tokens]]:
+def by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Tokens]]:
     hasher = SpanHasher(_FOLD)
-    for batch in slices(batches):
+    for batch in slices(batches, 2 << 20):
         langs = batch.column("lang").to_numpy(zero_copy_only=False)
         for lang in sorted(set(langs)):
-            tokens = Tokens(hasher, batch.column("text").filter(pa.array(langs == lang)), lang, longest)
+            tokens = Tokens(hasher, batch.column("text").filter(pa.array(langs == lang)), lang)
             if len(tokens.words):
                 yield lang, tokens
 
 
-def count_keys(longest: int, parts: int, least: int, room: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """How often a task sees each phrase's key, up to ``least``, dealt to parts by key."""
-    def packed(found: list[np.ndarray]) -> pa.RecordBatch:
-        keys, counts = np.unique(np.concatenate(found), return_counts=True)
-        part = ((keys >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
-        low, counts = keys.astype(np.uint32), np.minimum(counts, least).astype(_count_type(least))
-        cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(keys)]
-        rows = [(int(part[a]), low[a:b].tobytes(), counts[a:b].tobytes()) for a, b in zip(cuts, cuts[1:])]
-        return pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=["part", "keys", "counts"])
+def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each word occurs in a few texts: lang, word, n.  The empty word counts them all."""
+    for lang, tokens in by_language(batches):
+        _, first, counts = np.unique(tokens.words, return_index=True, return_counts=True)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([lang] * (len(first) + 1)), pa.concat_arrays([tokens.spelt(first), pa.array([""])]),
+             pa.array(np.append(counts, len(tokens.words)))], names=["lang", "word", "n"])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: list[np.ndarray] = []
-        for _, tokens in by_language(batches, longest):
-            found += [keys[whole] for keys, whole in zip(tokens.keys, tokens.whole)]
-            if sum(map(len, found)) > 10 * room:
-                yield packed(found)
-                found = []
-        if found:
-            yield packed(found)
-    return run
 
+def word_keys(words: pa.Table) -> np.ndarray:
+    """The hashes that words have in texts of their language."""
+    keys, langs = np.zeros(len(words), np.uint64), words.column("lang").to_numpy()
+    for lang in set(langs):
+        keys[langs == lang] = Tokens(SpanHasher(_FOLD), words.column("word").filter(pa.array(langs == lang)), lang).words
+    return keys
 
-def _count_type(least: int) -> type:
-    return np.uint8 if least < 256 else np.uint32
 
+def windows(tokens: Tokens, known: np.ndarray, numbers: np.ndarray, longest: int) -> np.ndarray:
+    """A row for each word that starts a phrase: the numbers of its frequent words, then zeros.
+
+    ``known`` holds the sorted hashes of the frequent words and ``numbers`` their numbers.
+    Windows of three words or more come a second time, cut to their first two.
+    """
+    at = np.minimum(np.searchsorted(known, tokens.words), len(known) - 1)
+    ids = np.where(known[at] == tokens.words, numbers[at], 0).astype(np.uint32)
+    found = np.zeros((len(ids), max(longest, 3)), np.uint32)
+    found[:, 0] = ids
+    for n in range(1, min(longest, len(ids))):
+        together = (tokens.pieces[n:] == tokens.pieces[:-n]) & (found[:-n, n - 1] > 0)
+        found[:-n, n] = np.where(together, ids[n:], 0)
+    found = found[found[:, 1] > 0]
+    pairs = found.copy()
+    pairs[:, 2:] = 0
+    return np.concatenate([found[found[:, 2] > 0], pairs])
+
+
+def in_order(rows: np.ndarray) -> np.ndarray:
+    """The order that sorts rows of numbers by their first column, then the second, and so on."""
+    width = rows.shape[1]
+    keys = [rows[:, i].astype(np.uint64) << np.uint64(32) | rows[:, i + 1] for i in range(0, width - 1, 2)]
+    return np.lexsort([*([rows[:, -1]] if width % 2 else []), *keys[::-1]])
 
-def frequent_keys(least: int) -> Callable[[pa.Table], pa.Table]:
-    """The bits of a part's keys that all tasks together have seen ``least`` times."""
-    def run(rows: pa.Table) -> pa.Table:
-        keys = np.frombuffer(b"".join(rows.column("keys").to_pylist()), np.uint32)
-        counts = np.frombuffer(b"".join(rows.column("counts").to_pylist()), _count_type(least))
-        order = np.argsort(keys, kind="stable")
-        keys, counts = keys[order], counts[order]
-        starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-        often = np.add.reduceat(counts, starts, dtype=np.int64) >= least
-        return pa.table({"bit": _bits(keys[starts[often]])})
-    return run
 
+def starts_of(rows: np.ndarray) -> np.ndarray:
+    """Where each run of equal rows starts."""
+    return np.flatnonzero(np.append(True, (rows[1:] != rows[:-1]).any(axis=1)))
 
-def _bits(keys: np.ndarray) -> np.ndarray:
-    return (keys & keys.dtype.type(BITS - 1)).astype(np.int64)
 
+def squeezed(rows: np.ndarray) -> bytes:
+    """Sorted rows of numbers, compressed: all first bytes, then all second bytes, and so on."""
+    return pa.compress(np.ascontiguousarray(rows).view(np.uint8).tobytes("F"), "zstd", asbytes=True)
 
-def count_phrases(longest: int, frequent: np.ndarray, room: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Counts of the phrases that passed the screen, as sorted runs: lang, prefix, phrase,
-    n_words, n.  The empty phrase counts all words."""
+
+def unsqueezed(data: bytes, n: int, width: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(data, 4 * n * width, "zstd"), np.uint8).reshape(4 * width, n)
+    return np.ascontiguousarray(planes.T).view(np.uint32)
+
+
+def sorted_runs(known: np.ndarray, numbers: np.ndarray, longest: int, parts: int,
+                room: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The windows of a task's texts in sorted runs, one for each part: part, windows, counts.
+
+    A task holds about ``room`` windows before it sends them.
+    """
+    def packed(found: list[np.ndarray]) -> pa.RecordBatch:
+        rows = np.concatenate(found)
+        rows = rows[in_order(rows)]
+        starts = starts_of(rows)
+        rows, counts = rows[starts], np.diff(np.append(starts, len(rows))).astype(np.uint32)
+        key = np.zeros(len(rows), np.uint64)
+        for column in rows[:, :3].T:
+            key = mix(key * np.uint64(3) + column)
+        part = (key % np.uint64(parts)).astype(np.int64)
+        order = np.argsort(part, kind="stable")
+        rows, counts, part = rows[order], counts[order], part[order]
+        cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(part)]
+        runs = [(int(part[a]), squeezed(rows[a:b]), counts[a:b].tobytes()) for a, b in zip(cuts, cuts[1:])]
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*runs)], names=["part", "windows", "counts"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tries: dict[str, PhraseTrie] = {}
-        totals: dict[str, int] = {}
-        numbers: dict[int, int] = {}
-        words: list[str] = []
-        keys: list[int] = []
-
-        def batch_of(lang: str, text: list, prefix: np.ndarray, sizes: list, n: list) -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays(
-                [pa.array([lang] * len(text)), pa.array(prefix.astype(np.int64)), pa.array(text), pa.array(sizes, pa.int32()),
-                 pa.array(n, pa.int64())], names=["lang", "prefix", "phrase", "n_words", "n"])
-
-        def spill(lang: str, keep: int) -> Iterator[pa.RecordBatch]:
-            found = sorted((" ".join([words[w] for w in p]), p, n) for p, n in tries[lang].spill(keep))
-            for at in range(0, len(found), 100_000):
-                text, phrase, n = zip(*found[at:at + 100_000])
-                first, second = [np.array([keys[p[min(j, len(p) - 1)]] for p in phrase], np.uint64) for j in (0, 1)]
-                yield batch_of(lang, text, pair_keys(first, second), [len(p) for p in phrase], n)
-
-        def number(tokens: Tokens, used: np.ndarray) -> np.ndarray:
-            """Task-wide numbers of the words at the places ``used``; others get none."""
-            different, first, place = np.unique(tokens.words[used], return_index=True, return_inverse=True)
-            known = []
-            for h, i in zip(different.tolist(), used[first].tolist()):
-                if h not in numbers:
-                    numbers[h] = len(words)
-                    words.append(tokens.word(i))
-                    keys.append(h)
-                known.append(numbers[h])
-            out = np.full(len(tokens.words), -1, np.int64)
-            out[used] = np.array(known, np.int64)[place]
-            return out
-
-        for lang, tokens in by_language(batches, longest):
-            trie = tries.setdefault(lang, PhraseTrie())
-            totals[lang] = totals.get(lang, 0) + len(tokens.words)
-            often = [has_bit(frequent, _bits(keys)) & whole for keys, whole in zip(tokens.keys, tokens.whole)]
-            for n in range(1, longest):  # a frequent phrase has frequent parts
-                often[n] &= often[n - 1][:-1] & often[n - 1][1:]
-            ids = number(tokens, np.flatnonzero(often[0]))
-            for n, (keys_n, chosen) in enumerate(zip(tokens.keys, often), 1):
-                at = np.flatnonzero(chosen)
-                _, first, counts = np.unique(keys_n[at], return_index=True, return_counts=True)
-                for phrase, count in zip(ids[at[first][:, None] + np.arange(n)].tolist(), counts.tolist()):
+        found: list[np.ndarray] = []
+        for _, tokens in by_language(batches):
+            rows = windows(tokens, known, numbers, longest)
+            if len(rows):
+                found.append(rows)
+            if sum(map(len, found)) > room:
+                yield packed(found)
+                found = []
+        if found:
+            yield packed(found)
+    return run
+
+
+def merged_runs(words: pa.Table, longest: int, least: int) -> Callable[[pa.Table], pa.Table]:
+    """The phrases of a part that occur ``least`` times: lang, phrase, n_words, f."""
+    def run(runs: pa.Table) -> pa.Table:
+        width = max(longest, 3)
+        rows = np.concatenate([unsqueezed(w, len(c) // 4, width) for w, c in
+                               zip(runs.column("windows").to_pylist(), runs.column("counts").to_pylist())])
+        counts = np.frombuffer(b"".join(runs.column("counts").to_pylist()), np.uint32)
+        order = in_order(rows)
+        rows, counts = rows[order], counts[order]
+        trie = PhraseTrie()
+        for n in range(2, longest + 1):
+            chosen = rows[:, 2] == 0 if n == 2 else rows[:, n - 1] > 0
+            phrases, times = rows[chosen, :n], counts[chosen]
+            if len(phrases):
+                starts = starts_of(phrases)
+                f = np.add.reduceat(times, starts, dtype=np.int64)
+                for phrase, count in zip(phrases[starts[f >= least]].tolist(), f[f >= least].tolist()):
                     trie.add(tuple(phrase), count)
-            if sum(t.size for t in tries.values()) > room:
-                for full in tries:
-                    yield from spill(full, tries[full].size // 2)
-            if len(words) > 4 * room:  # start the word numbers anew, so memory stays bounded
-                for full in tries:
-                    yield from spill(full, 0)
-                tries, numbers, words, keys = {}, {}, [], []
-        for lang in tries:
-            yield from spill(lang, 0)
-        for lang, n in totals.items():
-            yield batch_of(lang, [""], np.zeros(1), [0], [n])
+        found = list(trie.spill(0))
+        lang, text = words.column("lang"), words.column("word")
+        used = sorted({w for phrase, _ in found for w in phrase})
+        at = pa.array(used, pa.int64())
+        spelt = dict(zip(used, text.take(pc.subtract(at, 1)).to_pylist()))
+        langs = lang.take(pa.array([p[0] - 1 for p, _ in found], pa.int64()))
+        return pa.table({"lang": langs, "phrase": pa.array([" ".join([spelt[w] for w in p]) for p, _ in found], pa.string()),
+                         "n_words": pa.array([len(p) for p, _ in found], pa.int32()),
+                         "f": pa.array([n for _, n in found], pa.int64())})
     return run
 
 
-def phrase_counts(docs: DataFrame, least: int = 100, longest: int = 5, room: int = 400_000,
+def phrase_counts(docs: DataFrame, least: int = 100, longest: int = 5, room: int = 1_000_000,
                   part_bytes: int = 4 << 20) -> tuple[DataFrame, DataFrame]:
     """Words and phrases of up to ``longest`` words that occur ``least`` times in a language
-    (lang, phrase, n_words, f), and all word occurrences per language (lang, n)."""
+    (lang, phrase, n_words, f), and all word occurrences per language (lang, n).
+
+    The frequent words, but no phrases, pass the driver and are sent to every task.
+    """
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
     parts = 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // part_bytes
-    keys = (texts.mapInArrow(count_keys(longest, parts, least, room), "part long, keys binary, counts binary")
-            .groupBy("part").applyInArrow(frequent_keys(least), "bit long"))
-    runs = texts.mapInArrow(count_phrases(longest, bitmap(keys, F.col("bit"), BITS), room),
-                            "lang string, prefix long, phrase string, n_words int, n long")
-    counts = saved(runs.repartition("prefix").groupBy("prefix", "lang", "phrase", "n_words")
-                   .agg(F.sum("n").alias("f")).filter((F.col("f") >= least) | (F.col("n_words") == 0)).drop("prefix"), "phrases")
-    return counts.filter("n_words > 0"), counts.filter("n_words = 0").select("lang", F.col("f").alias("n"))
+    words = saved(texts.mapInArrow(count_words, "lang string, word string, n long")
+                  .groupBy("lang", "word").agg(F.sum("n").alias("f"))
+                  .filter((F.col("f") >= least) | (F.col("word") == "")), "words")
+    frequent = words.filter("word <> ''")
+    table = frequent.toArrow().sort_by([("f", "descending"), ("word", "ascending")])
+    keys = word_keys(table)
+    order = np.argsort(keys)
+    counts = frequent.select("lang", F.col("word").alias("phrase"), F.lit(1).alias("n_words"), "f")
+    if len(keys):
+        runs = texts.mapInArrow(sorted_runs(keys[order], order + 1, longest, parts, room), "part long, windows binary, counts binary")
+        counts = counts.unionByName(saved(
+            runs.groupBy("part").applyInArrow(merged_runs(table.select(["lang", "word"]), longest, least),
+                                              "lang string, phrase string, n_words int, f long"), "phrases"))
+    return counts, words.filter("word = ''").select("lang", F.col("f").alias("n"))
 
 
 def collocations(docs: DataFrame, least: int = 100, longest: int = 5, top: int = 2000) -> DataFrame:

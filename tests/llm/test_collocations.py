@@ -69,3 +69,23 @@ def test_spilled_runs_add_up(spark):
             got[phrase] += n
         assert trie.size <= keep
     assert got == want
+
+
+def test_a_phrase_leaves_one_part_once_whatever_the_number_of_tasks():
+    """Tasks send at most two windows for a word, not every frequent phrase they have seen."""
+    import numpy as np
+    import pyarrow as pa
+    from adlake.llm.collocations import count_words, merged_runs, sorted_runs, word_keys
+    tasks = [pa.RecordBatch.from_pylist([{"lang": lang or "und", "text": text} for lang, text in made_up_texts(seed)])
+             for seed in range(4, 10)]
+    rows = pa.Table.from_batches(list(count_words(iter(tasks))))
+    n_words = sum(r["n"] for r in rows.to_pylist() if r["word"] == "")
+    words = rows.filter(pa.compute.not_equal(rows["word"], "")).group_by(["lang", "word"]).aggregate([("n", "sum")])
+    keys = word_keys(words)
+    order = np.argsort(keys)
+    runs = pa.Table.from_batches([run for task in tasks for run in sorted_runs(keys[order], order + 1, 5, 3, 500)(iter([task]))])
+    windows = sum(int(np.frombuffer(c, np.uint32).sum()) for c in runs["counts"].to_pylist())
+    assert n_words < windows <= 2 * n_words
+    parts = [merged_runs(words, 5, 20)(runs.filter(pa.compute.equal(runs["part"], part))).to_pylist() for part in range(3)]
+    found = [(r["lang"], r["phrase"]) for part in parts for r in part]
+    assert all(parts) and len(found) == len(set(found)) > 500
